@@ -1,0 +1,2 @@
+-- One row per tender and bidder code.
+SELECT DISTINCT id_procedimiento, codigo_proveedor FROM raw_proponentes
