@@ -23,7 +23,11 @@ def _same(got: object, expected: object) -> bool:
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The frame has exactly the expected rows, in any order."""
-    got_rows = sorted(map(tuple, frame.collect()), key=_order)
+    assert_same_rows(frame.collect(), expected)
+
+
+def assert_same_rows(rows: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    got_rows = sorted(map(tuple, rows), key=_order)
     expected_rows = sorted(map(tuple, expected), key=_order)
     for got, wanted in zip(got_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from veedor.functions.expressions import named
 from veedor.operators.rows import derive, distinct_by_content
 from veedor.sources.datasets import Dataset
 
@@ -24,6 +25,9 @@ class Cleaning:
         It reads only the raw columns behind them, so it is the cheaper choice for a job that
         repeated rows cannot affect.
         """
+        if not columns:
+            # Whole rows go straight to a table, with no filter to keep off the expressions.
+            return raw.select(*named(**self._expressions(columns)))
         return derive(raw, **self._expressions(columns))
 
     def clean(self, raw: DataFrame, *columns: str) -> DataFrame:

@@ -77,10 +77,9 @@ CONTRACT_ROWS = Cleaning(
 )
 
 
-def contract_table(raw: DataFrame, buyers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """All clean contract columns, with the canonical names of both masters embedded."""
-    contracts = with_supplier_name(with_buyer_name(CONTRACT_ROWS.clean(raw), buyers), suppliers)
-    return contracts.selectExpr(
+def contract_table(contracts: DataFrame, buyers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Whole clean contracts with the canonical names of both masters embedded."""
+    return with_supplier_name(with_buyer_name(contracts, buyers), suppliers).selectExpr(
         *_FACTS,
         "nombre_entidad",
         "nombre_entidad_canonico",

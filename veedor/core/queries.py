@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from veedor.core import audit, legacy, masters, names, participants
 from veedor.core.contracts import CONTRACT_ROWS, contract_table, expose_unique_contracts
 from veedor.core.purchase_plans import latest_plan_lines
-from veedor.core.tenders import tender_table
 from veedor.core.versions import latest_rows
 from veedor.functions.catalog import register_rules
+from veedor.operators.staging import staging
 from veedor.plans import transform
+from veedor.session import each_together
 from veedor.snapshot import Snapshot
 from veedor.sources import datasets
 from veedor.sources.store import Store
@@ -39,15 +40,21 @@ def supplier_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Contracts without exact repeats, typed, with both parties identified and named."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
-    raw = data.raw("contratos")
-    buyer_master, supplier_master = transform.write_masters(store, raw, data.raw("procesos"))
-    return store.write(transform.CONTRACTS, contract_table(raw, buyer_master, supplier_master))
+    clean = (data.contracts(), data.tenders(*masters.BUYER_TENDER_INPUTS))
+    with staging() as stage:
+        contracts, tenders = each_together(stage, clean)
+        parties = transform.write_masters(store, contracts, tenders)
+        return store.write(transform.CONTRACTS, contract_table(contracts, *parties))
 
 
 def clean_tenders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Tenders without exact repeats, typed, with the buyer identified and named."""
-    raw, store = Snapshot(spark, data_dir).raw("procesos"), Store(spark, root)
-    return store.write(transform.TENDERS, tender_table(raw, buyers(spark, data_dir, store.root)))
+    data, store = Snapshot(spark, data_dir), Store(spark, root)
+    clean = (data.contracts(*masters.BUYER_CONTRACT_INPUTS), data.tenders())
+    with staging() as stage:
+        contracts, tenders = each_together(stage, clean)
+        master = store.write(transform.BUYERS, masters.buyer_master(contracts, tenders))
+        return store.write(transform.TENDERS, masters.with_buyer_name(tenders, master))
 
 
 def buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,9 +1,6 @@
 """Tenders of the current platform, awarded or not."""
 
-from pyspark.sql import DataFrame
-
 from veedor.core.cleaning import Cleaning
-from veedor.core.masters import with_buyer_name
 from veedor.functions.identity import canonical_nit, digits
 from veedor.functions.published import (
     as_amount,
@@ -68,8 +65,3 @@ _AWARD = {
 }
 
 TENDER_ROWS = Cleaning(datasets.TENDERS, columns=_COLUMNS, rules=_NOTICE | _AWARD)
-
-
-def tender_table(raw: DataFrame, buyers: DataFrame) -> DataFrame:
-    """All clean tender columns, with the buyer's canonical name embedded."""
-    return with_buyer_name(TENDER_ROWS.clean(raw), buyers)

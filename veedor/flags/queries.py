@@ -136,14 +136,14 @@ def young_company_wins(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """Large contracts won within a year of the company's entry in the business register."""
     data = Snapshot(spark, data_dir)
     founded = newcomers.founding_days(data.raw("matriculas"), as_of)
-    return newcomers.young_company_wins(data.contracts(*newcomers.INPUTS), founded)
+    return newcomers.young_company_wins(materialize(data.contracts(*newcomers.INPUTS)), founded)
 
 
 def newcomer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that win large contracts within a year of their first public contract."""
     data = Snapshot(spark, data_dir)
     legacy = data.legacy_contracts(*newcomers.SIGNATURE_INPUTS)
-    return newcomers.newcomer_wins(data.contracts(*newcomers.INPUTS), legacy)
+    return newcomers.newcomer_wins(materialize(data.contracts(*newcomers.INPUTS)), legacy)
 
 
 def sanctioned_parties(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def canonical_document(document_type: str, document: str) -> str:
     """
     number = digits(document)
     return rf"""CASE
-        WHEN {_ends_in_check_digit(number)} AND {is_company(document_type)}
+        WHEN {is_company(document_type)} AND {_ends_in_check_digit(number)}
             THEN substr({number}, 1, 9)
         WHEN {is_company(document_type)} THEN {_unless_blank(number)}
         WHEN {is_placeholder(document)} THEN NULL

@@ -22,8 +22,9 @@ from veedor.metrics import (
 from veedor.metrics.calibration import Floors
 from veedor.metrics.thresholds import ROW_SCHEMA, latest_versions, threshold_rows
 from veedor.operators.joins import lookup, side_by_side
-from veedor.operators.staging import staging
+from veedor.operators.staging import materialize, staging
 from veedor.plans import metrics as tables
+from veedor.session import each_together
 from veedor.snapshot import Snapshot
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
@@ -31,12 +32,13 @@ from veedor.sources.store import Store
 
 def _indicator_inputs(
     data: Snapshot, contract_columns: Sequence[str] = (), tender_columns: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Clean contracts and tenders with what the indicators and the buyer's level need, or more."""
-    return (
+) -> list[DataFrame]:
+    """Contracts and tenders, cleaned once for all the indicators and the buyer's level."""
+    clean = (
         data.contracts("orden", *indicators.CONTRACT_INPUTS, *contract_columns),
         data.tenders("ordenentidad", *indicators.TENDER_INPUTS, *tender_columns),
     )
+    return each_together(materialize, clean)
 
 
 def _indicators(contracts: DataFrame, tenders: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from veedor.session import run_together
 from veedor.sources.csv import read_exports
 from veedor.sources.datasets import DATASETS
 from veedor.sources.store import Store
-from veedor.streaming.load import PAGE_SIZE, load_dataset, load_state
+from veedor.streaming.load import PAGE_SIZE, load_dataset
+from veedor.streaming.load_log import Load, load_state
 
 # The datasets that the clean layer is built from.
 MAIN_DATASETS = ("contratos", "procesos")
@@ -44,6 +45,9 @@ def contract_scope(department: str, signed_since: date) -> str:
 def load_exports(store: Store, name: str, folder: str, name_pattern: str = "*.csv") -> DataFrame:
     """Replace a raw table with a folder of bulk exports, whose headers may differ."""
     dataset = DATASETS[name]
-    return store.write(
-        dataset.table, read_exports(store.spark, folder, dataset.columns, name_pattern)
-    )
+    rows = read_exports(store.spark, folder, dataset.columns, name_pattern)
+    stored = store.write(dataset.table, rows)
+    load = Load.begin(store, dataset)
+    load.note_batch(0, stored.count())
+    load.finish()
+    return stored

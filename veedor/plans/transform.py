@@ -11,11 +11,11 @@ from veedor.core.contracts import (
     contract_table,
     expose_unique_contracts,
 )
-from veedor.core.tenders import TENDER_ROWS, tender_table
+from veedor.core.tenders import TENDER_ROWS
 from veedor.functions.expressions import literal, named
 from veedor.operators.rows import union_all
 from veedor.operators.staging import staging
-from veedor.session import run_together
+from veedor.session import each_together, run_together
 from veedor.sources import datasets
 from veedor.sources.store import Store
 
@@ -33,37 +33,32 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def write_masters(
-    store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Store the buyer and the supplier master, from one narrow cleaning pass over each table."""
-    shared = masters.SUPPLIER_INPUTS + masters.BUYER_CONTRACT_INPUTS
-    with staging() as stage:
-        contracts, tenders = run_together(
-            store.spark,
-            lambda: stage(CONTRACT_ROWS.clean(raw_contracts, *shared)),
-            lambda: stage(TENDER_ROWS.clean(raw_tenders, *masters.BUYER_TENDER_INPUTS)),
-        )
-        buyers, suppliers = run_together(
-            store.spark,
-            lambda: store.write(BUYERS, masters.buyer_master(contracts, tenders)),
-            lambda: store.write(SUPPLIERS, masters.supplier_master(contracts)),
-        )
-    return buyers, suppliers
+def write_masters(store: Store, contracts: DataFrame, tenders: DataFrame) -> list[DataFrame]:
+    """Store the buyer master and the supplier master of clean rows, and return them as stored.
+
+    Spark then knows their size, and broadcasts one that is small instead of shuffling wide rows.
+    """
+    return run_together(
+        store.spark,
+        lambda: store.write(BUYERS, masters.buyer_master(contracts, tenders)),
+        lambda: store.write(SUPPLIERS, masters.supplier_master(contracts)),
+    )
 
 
 def build_core(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
     """Replace the four clean tables, expose the view of unique contracts, and count their rows.
 
-    The masters are stored first. Spark then knows their size, and broadcasts one that is small
-    instead of shuffling the wide rows once more.
+    Each raw table is read and cleaned once, into a staging table that is removed at the end.
     """
-    buyers, suppliers = write_masters(store, raw_contracts, raw_tenders)
-    contracts, tenders = run_together(
-        store.spark,
-        lambda: store.write(CONTRACTS, contract_table(raw_contracts, buyers, suppliers)),
-        lambda: store.write(TENDERS, tender_table(raw_tenders, buyers)),
-    )
+    clean = (CONTRACT_ROWS.clean(raw_contracts), TENDER_ROWS.clean(raw_tenders))
+    with staging() as stage:
+        contract_rows, tender_rows = each_together(stage, clean)
+        buyers, suppliers = write_masters(store, contract_rows, tender_rows)
+        contracts, tenders = run_together(
+            store.spark,
+            lambda: store.write(CONTRACTS, contract_table(contract_rows, buyers, suppliers)),
+            lambda: store.write(TENDERS, masters.with_buyer_name(tender_rows, buyers)),
+        )
     return row_counts(
         {
             CONTRACTS: contracts,

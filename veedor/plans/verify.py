@@ -14,7 +14,7 @@ from veedor.sources.datasets import CONTRACTS, DATASETS, TENDERS
 from veedor.sources.literals import literal_table
 from veedor.sources.reports import publish, records
 from veedor.sources.store import Store
-from veedor.streaming.load import load_state
+from veedor.streaming.load_log import load_state
 
 REPORT = "verification"
 NOT_LOADED = "not loaded"

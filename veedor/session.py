@@ -1,15 +1,18 @@
 """Spark session set-up and the settings that the jobs rely on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     # Split the partition of a dominant buyer or supplier even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the cleaning of a wide table can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never forget a row, so their state must live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,3 +49,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def each_together(action: Callable[[DataFrame], Any], frames: Sequence[DataFrame]) -> list[Any]:
+    """Like ``run_together``, for one action on each of several frames."""
+    return run_together(frames[0].sparkSession, *(partial(action, frame) for frame in frames))

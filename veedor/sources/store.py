@@ -53,11 +53,12 @@ class Store:
         return self._save(rows, self._numbered(table, prefix))
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of the table."""
+        """The current rows of the table, in the columns that it was created with."""
         folders = self.current_folders(table)
         if not folders:
             raise FileNotFoundError(f"the store at {self.root} has no table {table}")
-        return self.spark.read.parquet(*folders)
+        base = self.spark.read.parquet(folders[0])
+        return self.spark.read.schema(base.schema).parquet(*folders) if folders[1:] else base
 
     def exists(self, table: str) -> bool:
         return bool(self._committed(table))

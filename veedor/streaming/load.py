@@ -9,25 +9,21 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from veedor.functions.expressions import literal, named
+from veedor.functions.expressions import named
 from veedor.sources.csv import PAGE_OPTIONS, page_header
 from veedor.sources.datasets import Dataset, text_schema
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
+from veedor.streaming.load_log import Load
 from veedor.streaming.runner import NEVER_TOO_OLD, catch_up
 
-LOAD_LOG = "raw/load_log"
 PAGE_SIZE = 50_000
 COMMIT_ROWS = 200_000_000
 
-_LOG_SCHEMA = """dataset STRING, table_version STRING, where_sql STRING, batch BIGINT,
-    n_rows BIGINT, last_id STRING, complete BOOLEAN, logged_at TIMESTAMP"""
-
 logger = logging.getLogger(__name__)
 
 
@@ -43,44 +39,22 @@ class Progress:
     rows_loaded: int
     rows_per_second: float
 
-
-def log_progress(progress: Progress) -> None:
-    logger.info(
-        "%s: %d rows loaded, %.0f rows/s",
-        progress.dataset,
-        progress.rows_loaded,
-        progress.rows_per_second,
-    )
+    def __str__(self) -> str:
+        return f"{self.dataset}: {self.rows_loaded} rows loaded, {self.rows_per_second:.0f} rows/s"
 
 
-def load_state(store: Store) -> DataFrame:
-    """One row per dataset for its latest load: filter, position, rows, completeness and times."""
-    stored = store.exists(LOAD_LOG)
-    log = store.read(LOAD_LOG) if stored else literal_table(store.spark, [], _LOG_SCHEMA)
-    summary = {
-        "where_sql": "max(where_sql)",
-        "last_id": "max_by(last_id, batch) FILTER (WHERE n_rows > 0)",
-        "rows_loaded": "sum(n_rows)",
-        "complete": "bool_or(complete)",
-        "started_at": "min(logged_at)",
-        "updated_at": "max(logged_at)",
-    }
-    return (
-        log.repartition("dataset")
-        .groupBy("dataset", "table_version")
-        .agg(*named(**summary))
-        .groupBy("dataset")
-        .agg(*named(latest=f"max(struct(table_version, {', '.join(summary)}))"))
-        .select("dataset", "latest.*")
+def _append_pages(load: Load, dataset: Dataset, pages: DataFrame, batch: int) -> int:
+    """Store and note a batch's rows in scope, counting them while they are written."""
+    seen = Observation()
+    last_id = f"max_by({dataset.row_id}, struct(page, line))"
+    in_scope = (
+        pages.withColumn("line", F.monotonically_increasing_id())
+        .where(load.where or "true")
+        .observe(seen, *named(n_rows="count(*)", last_id=last_id))
     )
-
-
-def _unfinished_load(store: Store, dataset: Dataset) -> Row | None:
-    if not store.exists(dataset.table):
-        return None
-    this_table = f"table_version = {literal(store.version(dataset.table))}"
-    state = load_state(store).where(f"dataset = {literal(dataset.name)}")
-    return state.where(f"{this_table} AND NOT complete").first()
+    load.store.append(dataset.table, dataset.pinned(in_scope), batch)
+    load.note_batch(batch, **seen.get)
+    return seen.get["n_rows"]
 
 
 def load_dataset(
@@ -91,7 +65,7 @@ def load_dataset(
     page_size: int = PAGE_SIZE,
     restart: bool = False,
     commit_rows: int = COMMIT_ROWS,
-    on_progress: Callable[[Progress], None] = log_progress,
+    on_progress: Callable[[Progress], None] = logger.info,
 ) -> None:
     """Load the rows of the folder ``pages`` that match the SQL condition ``where``.
 
@@ -102,44 +76,28 @@ def load_dataset(
     spark = store.spark
     header = text_schema(page_header(spark, dataset, pages))
     # A missing column or a mistyped filter must fail before the old table is replaced.
-    no_rows = dataset.pinned(literal_table(spark, [], header)).where(where or "true")
+    no_rows = dataset.pinned(literal_table(spark, [], header).where(where or "true"))
 
-    resumed = None if restart else _unfinished_load(store, dataset)
-    if resumed and resumed.where_sql != where:
+    load = None if restart else Load.unfinished(store, dataset)
+    if load is None:
+        store.write(dataset.table, no_rows)
+        load = Load.begin(store, dataset, where)
+    elif load.where != where:
         raise FilterConflict(
-            f"the unfinished load of {dataset.name} has the filter {resumed.where_sql!r};"
+            f"the unfinished load of {dataset.name} has the filter {load.where!r};"
             " finish it under that filter, or restart"
         )
-    if not resumed:
-        store.write(dataset.table, no_rows)
-    version = store.version(dataset.table)
 
-    def note(step: str, batch: int = -1, n_rows: int = 0, last_id: str | None = None) -> None:
-        now = datetime.now(UTC)
-        entry = (dataset.name, version, where, batch, n_rows, last_id, step == "end", now)
-        name = f"{dataset.name}-{version}-{step}"
-        store.append(LOAD_LOG, literal_table(spark, [entry], _LOG_SCHEMA), name)
-
-    rows_before = resumed.rows_loaded if resumed else 0
-    rows_this_run, started = 0, time.monotonic()
+    rows_before, rows_this_run, started = None, 0, time.monotonic()
 
     def commit(rows: DataFrame, batch: int) -> None:
-        nonlocal rows_this_run
-        seen = Observation()
-        last_id = f"max_by({dataset.row_id}, struct(page, line))"
-        in_scope = (
-            rows.withColumn("line", F.monotonically_increasing_id())
-            .where(where or "true")
-            .observe(seen, *named(n_rows="count(*)", last_id=last_id))
-        )
-        store.append(dataset.table, dataset.pinned(in_scope), batch)
-        note(str(batch), batch, **seen.get)
-        rows_this_run += seen.get["n_rows"]
+        nonlocal rows_before, rows_this_run
+        if rows_before is None:
+            rows_before = load.rows_before(batch) if batch else 0
+        rows_this_run += _append_pages(load, dataset, rows, batch)
         speed = rows_this_run / (time.monotonic() - started)
         on_progress(Progress(dataset.name, rows_before + rows_this_run, speed))
 
-    if not resumed:
-        note("start")
     stream = (
         spark.readStream.schema(header)
         .options(**PAGE_OPTIONS, **NEVER_TOO_OLD)
@@ -148,4 +106,4 @@ def load_dataset(
         .selectExpr("*", "struct(_metadata.file_modification_time, _metadata.file_path) AS page")
     )
     catch_up(stream.writeStream.foreachBatch(commit), store.stream_checkpoint(dataset.table))
-    note("end")
+    load.finish()
