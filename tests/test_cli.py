@@ -34,7 +34,7 @@ def _figures(anchors):
     return {row["anchor"]: row["got"] for row in anchors}
 
 
-def test_a_whole_build_and_then_a_later_stage_alone(spark, store, run, landing, tmp_path):
+def test_a_whole_build_and_then_a_stage_and_a_job_alone(spark, store, run, landing, tmp_path):
     thresholds = LOW_THRESHOLDS.write(spark, str(tmp_path / "low.json"))
     report = run("build", "--landing", landing, "--thresholds", thresholds)
     assert [(row["n_local"], row["diff"]) for row in report["row_counts"]] == [(3, 0), (3, 0)]
@@ -47,6 +47,9 @@ def test_a_whole_build_and_then_a_later_stage_alone(spark, store, run, landing,
     calibrated = files.read_text(spark, store.path(metrics.THRESHOLDS_FILE))
     assert store.read(metrics.BUILD_RECORD).first().umbrales == calibrated != LOW_THRESHOLDS.text
 
+    result = run("run", "metrics.tender_metrics")
+    assert result["rows"] == spark.read.parquet(*result["folders"]).count() == 3
+
 
 def test_a_scoped_load_is_verified_under_its_own_filter(run, landing):
     scope = "as_date(fecha_de_firma) >= '2022-01-01'"

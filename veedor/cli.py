@@ -1,13 +1,16 @@
 """The command line: each stage of a build as a command on one store."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
+from importlib import import_module
 from typing import Any
 
 from veedor.functions.catalog import register_rules
 from veedor.metrics.calibration import Floors
+from veedor.metrics.thresholds import THRESHOLDS_FILE
 from veedor.plans import build, ingest, metrics, transform, verify
 from veedor.session import build_session
 from veedor.sources.datasets import DATASETS
@@ -17,7 +20,7 @@ from veedor.streaming.load import PAGE_SIZE, FilterConflict
 
 
 def _thresholds_path(store: Store, options: argparse.Namespace) -> str:
-    return options.thresholds or store.path(metrics.THRESHOLDS_FILE)
+    return options.thresholds or store.path(THRESHOLDS_FILE)
 
 
 def _load(store: Store, options: argparse.Namespace) -> Any:
@@ -53,7 +56,19 @@ def _build(store: Store, options: argparse.Namespace) -> Any:
     return store.read_report(verify.REPORT)
 
 
+def _run(store: Store, options: argparse.Namespace) -> Any:
+    """Run one job on the raw tables, and store its result with whatever else it writes."""
+    package, _, name = options.job.partition(".")
+    job = getattr(import_module(f"veedor.{package}.queries"), name)
+    output = Store(store.spark, store.path(f"jobs/{options.job}"))
+    extras = {"root": output.root} if "root" in inspect.signature(job).parameters else {}
+    result = output.write("result", job(store.spark, options.data or store.root, **extras))
+    return {"rows": result.count(), "folders": output.current_folders("result")}
+
+
 _OPTIONS = {
+    "job": {"help": "package and function in its queries module, such as flags.split_purchases"},
+    "--data": {"help": "folder of raw Parquet tables to read instead of the store's own"},
     "--landing": {"required": True, "help": "folder with one subfolder of CSV pages per dataset"},
     "--dataset": {
         "action": "append",
@@ -63,7 +78,7 @@ _OPTIONS = {
     "--where": {"default": "", "help": "SQL condition on the raw columns, such as as_date(...)"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "rows in one page"},
     "--restart": {"action": "store_true", "help": "abandon an unfinished load"},
-    "--thresholds": {"help": f"JSON file; by default {metrics.THRESHOLDS_FILE} in the store"},
+    "--thresholds": {"help": f"JSON file; by default {THRESHOLDS_FILE} in the store"},
     "--calibrate": {"action": "store_true", "help": "first derive and save new thresholds"},
     "--floors": {
         "type": int,
@@ -79,6 +94,7 @@ _COMMANDS = {
     "metrics": (_metrics, "--thresholds", "--calibrate", "--floors"),
     "verify": (_verify, "--landing"),
     "build": (_build, "--landing", "--thresholds", "--page-size"),
+    "run": (_run, "job", "--data"),
 }
 
 

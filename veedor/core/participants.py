@@ -6,7 +6,7 @@ from veedor.functions.expressions import named, ratio
 from veedor.functions.identity import canonical_nit
 from veedor.functions.published import as_amount
 from veedor.operators.joins import lookup, mark_present
-from veedor.operators.rows import derive
+from veedor.operators.rows import derive, union_all
 
 BID_KEYS = ("id_procedimiento", "codigo_proveedor")
 
@@ -28,21 +28,23 @@ def bidder_list(
         .groupBy(*BID_KEYS)
         .agg(*named(offered="min(nit)"))
     )
-    register = (
-        derive(raw_register, codigo_proveedor="codigo", nit=canonical_nit("nit"))
+    register = derive(raw_register, codigo_proveedor="codigo", nit=canonical_nit("nit"))
+    consortia = raw_consortia.selectExpr("codigo_grupo AS codigo_proveedor", "true AS is_group")
+    suppliers = (
+        union_all([register, consortia])
         .groupBy("codigo_proveedor")
-        .agg(*named(registered="min(nit)"))
+        .agg(*named(registered="min(nit)", is_group="bool_or(is_group)"))
     )
-    identified = lookup(bids, register, "codigo_proveedor").select(
+    identified = lookup(bids, suppliers, "codigo_proveedor").select(
         *BID_KEYS,
         *named(
             nit="coalesce(registered, offered)",
             nit_origen="nvl2(registered, 'registro', nvl2(offered, 'oferta', NULL))",
+            es_grupo="is_group IS TRUE",
         ),
     )
-    consortia = raw_consortia.selectExpr("codigo_grupo AS codigo_proveedor")
     tenders = raw_tenders.selectExpr("id_del_proceso AS id_procedimiento")
-    return mark_present(mark_present(identified, consortia, "es_grupo"), tenders, "en_procesos")
+    return mark_present(identified, tenders, "en_procesos")
 
 
 def memberships(raw_consortia: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from veedor.operators.ordering import first_row
+from veedor.operators.ordering import greatest_row
 from veedor.operators.rows import union_all
 from veedor.sources.datasets import Dataset
 
 RECEIVED = "recibido_en"
 
 # The time of change decides, not the time of arrival; the rest only breaks ties.
-NEWEST_FIRST = f"socrata_updated_at DESC, socrata_id DESC, {RECEIVED} DESC NULLS LAST"
+RECENCY = ("socrata_updated_at", "socrata_id", RECEIVED)
 
 
 def with_arrival_time(raw: DataFrame) -> DataFrame:
@@ -22,4 +22,4 @@ def with_arrival_time(raw: DataFrame) -> DataFrame:
 def latest_rows(dataset: Dataset, *deliveries: DataFrame) -> DataFrame:
     """The newest raw row of each non-null natural key in a snapshot and any pulls."""
     versions = union_all(map(with_arrival_time, deliveries)).dropna(subset=dataset.natural_key)
-    return dataset.pinned(first_row(versions, [dataset.natural_key], NEWEST_FIRST))
+    return dataset.pinned(greatest_row(versions, [dataset.natural_key], RECENCY))

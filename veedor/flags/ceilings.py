@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from veedor.functions.expressions import literal, named, ratio, total
 from veedor.functions.procurement import IS_COMPETITIVE, IS_DIRECT, SMALL_PURCHASE, is_priced
 from veedor.metrics.indicators import KEYS
-from veedor.operators.ordering import cumulative_counts, first_row, over
+from veedor.operators.ordering import cumulative_counts, greatest_row, over
 
 CEILING = 40_000_000
 SPLIT_CONTRACTS = 3
@@ -132,7 +132,7 @@ def inferred_ceilings(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     wages = ", ".join(f"{year}, {wage}L" for year, wage in MINIMUM_WAGES.items())
     wage = f"try_element_at(map({wages}), anio)"
     steps = (f"WHEN techo_estimado <= {step} * {wage} THEN {step}" for step in CEILING_STEPS)
-    return first_row(cuts, KEYS, "n_discordantes, techo_estimado").select(
+    return greatest_row(cuts, KEYS, ["-n_discordantes", "-techo_estimado"]).select(
         "*",
         *named(
             salarios_minimos=f"CASE {' '.join(steps)} END",

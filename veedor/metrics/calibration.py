@@ -10,7 +10,7 @@ from veedor.metrics.indicators import BASELINE_MONTHS, RUSH_MONTHS
 from veedor.metrics.tender_flags import DAYS_TO_AWARD, PEER_GROUP
 from veedor.metrics.thresholds import Thresholds
 from veedor.operators.ordering import exact_percentiles
-from veedor.operators.rows import labelled, union_all
+from veedor.operators.rows import labelled
 
 # The clean columns that the per-row cutoffs read.
 TENDER_INPUTS = ("modalidad_de_contratacion", "fecha_de_publicacion", "fecha_adjudicacion")
@@ -63,28 +63,31 @@ _FORMULAS = {
 }
 
 
-def _samples(rows: DataFrame, group: str, **indicators: str) -> DataFrame:
-    values = {name: f"CAST({value} AS DOUBLE)" for name, value in indicators.items()}
-    stacked = rows.selectExpr(f"{group} AS grupo", labelled(values, "indicator", "measured"))
-    return stacked.where("grupo IS NOT NULL")
+def _samples(rows: DataFrame, **indicators: tuple[str, str]) -> DataFrame:
+    """One row per input row and indicator, each of which is given as its peer group and value."""
+    samples = {
+        name: f"struct({group} AS grupo, CAST({value} AS DOUBLE) AS measured)"
+        for name, (group, value) in indicators.items()
+    }
+    stacked = rows.selectExpr(labelled(samples, "indicator", "sample"))
+    return stacked.select("indicator", "sample.*").where("grupo IS NOT NULL")
 
 
-def _buyer_samples(indicators: DataFrame, floors: Floors) -> DataFrame:
-    active = f"n_contratos >= {floors.contracts}"
-    return _samples(
-        indicators,
-        "orden",
-        rf01_share=f"IF(rf01_n_competitivos >= {floors.tenders}, rf01_share, NULL)",
-        rf02_pct_directa_valor=f"IF({active}, rf02_pct_directa_valor, NULL)",
-        rf08_pct_diciembre=f"IF({active}, rf08_pct_diciembre, NULL)",
-        rf08_ratio_preelectoral="rf08_ratio_preelectoral",
-    )
+def _by_level(floors: Floors) -> dict[str, tuple[str, str]]:
+    """The buyer-year indicators that are judged by level, where there is enough evidence."""
+    eligibility = {
+        "rf01_share": f"rf01_n_competitivos >= {floors.tenders}",
+        "rf02_pct_directa_valor": f"n_contratos >= {floors.contracts}",
+        "rf08_pct_diciembre": f"n_contratos >= {floors.contracts}",
+        "rf08_ratio_preelectoral": "true",
+    }
+    return {name: ("orden", f"IF({enough}, {name}, NULL)") for name, enough in eligibility.items()}
 
 
 def _row_samples(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     with_buyer = contracts.where("nit_entidad IS NOT NULL")
-    extensions = _samples(with_buyer, "tipo_de_contrato", rf11_pct_prorroga=EXTENSION)
-    return extensions.union(_samples(tenders, PEER_GROUP, rf07_dias=DAYS_TO_AWARD))
+    extensions = _samples(with_buyer, rf11_pct_prorroga=("tipo_de_contrato", EXTENSION))
+    return extensions.union(_samples(tenders, rf07_dias=(PEER_GROUP, DAYS_TO_AWARD)))
 
 
 def _cutoffs(samples: DataFrame, floors: Floors) -> DataFrame:
@@ -107,7 +110,7 @@ def buyer_cutoffs(indicators: DataFrame, floors: Floors = Floors()) -> DataFrame
     ``en_techo`` warns that a cutoff sits at the indicator's ceiling, where its flag cannot fire.
     """
     ceiling = f"IF(umbral = 'rf08_preelectoral_p90', {BASELINE_MONTHS / RUSH_MONTHS}, 1)"
-    cutoffs = _cutoffs(_buyer_samples(indicators, floors), floors)
+    cutoffs = _cutoffs(_samples(indicators, **_by_level(floors)), floors)
     return cutoffs.select("*", *named(en_techo=f"valor >= {ceiling} - {literal(NOISE)}"))
 
 
@@ -120,13 +123,8 @@ def calibrate(
     indicators: DataFrame, contracts: DataFrame, tenders: DataFrame, floors: Floors = Floors()
 ) -> Thresholds:
     """A complete thresholds file. Groups under the floor get no entry, so their flags stay null."""
-    samples = union_all(
-        [
-            _buyer_samples(indicators, floors),
-            _samples(indicators, "''", rf19_score="rf19_score"),
-            _row_samples(contracts, tenders),
-        ]
-    )
+    buyer_samples = _samples(indicators, **_by_level(floors), rf19_score=("''", "rf19_score"))
+    samples = buyer_samples.union(_row_samples(contracts, tenders))
     published = _cutoffs(samples, floors).where("publicado OR umbral = 'rf19_no_evaluable'")
     measured = published.take(MAX_FILE_ENTRIES + 1)
     if len(measured) > MAX_FILE_ENTRIES:

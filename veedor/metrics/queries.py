@@ -20,7 +20,7 @@ from veedor.metrics import (
     tender_flags,
 )
 from veedor.metrics.calibration import Floors
-from veedor.metrics.thresholds import ROW_SCHEMA, latest_versions, threshold_rows
+from veedor.metrics.thresholds import ROW_SCHEMA, THRESHOLDS_FILE, latest_versions, threshold_rows
 from veedor.operators.joins import lookup, side_by_side
 from veedor.operators.staging import materialize, staging
 from veedor.plans import metrics as tables
@@ -176,7 +176,7 @@ def calibrated_thresholds(
         Snapshot(spark, data_dir), calibration.CONTRACT_INPUTS, calibration.TENDER_INPUTS
     )
     thresholds = calibration.calibrate(_indicators(contracts, tenders), contracts, tenders, floors)
-    thresholds.write(spark, Store(spark, root).path(tables.THRESHOLDS_FILE))
+    thresholds.write(spark, Store(spark, root).path(THRESHOLDS_FILE))
     return literal_table(spark, thresholds.rows(), ROW_SCHEMA)
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from veedor.functions.expressions import named, ratio
 from veedor.functions.procurement import IS_COMPETITIVE
 from veedor.operators.joins import lookup, mark_present
-from veedor.operators.ordering import over
-from veedor.operators.staging import materialize
+from veedor.operators.ordering import in_blocks, over
 
 WIN_COLUMNS = ("nit_entidad", "fecha_de_firma", "id_contrato", "codigo_proveedor")
 
@@ -37,30 +36,27 @@ def cluster_cobidding(bids: DataFrame, clusters: DataFrame, tenders: DataFrame)
 def winner_rotation(contracts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per buyer and cluster, how often one competitive win and the next go to different members.
 
-    Wins are put in order within each day, and then the days among themselves, so that no task has
-    to sort all the wins of a dominant buyer.
+    Changes are counted within blocks of wins and then between blocks, so that no task has to sort
+    all the wins of a dominant buyer.
     """
+    ring, sequence = ["nit_entidad", "cluster_id"], WIN_COLUMNS[1:]
     competitive = contracts.where(IS_COMPETITIVE).select(*WIN_COLUMNS).dropna()
-    wins = materialize(_of_related_suppliers(competitive, clusters).distinct())
-    ring = ["nit_entidad", "cluster_id"]
-    day = [*ring, "fecha_de_firma"]
-    order = "id_contrato, codigo_proveedor"
-    days = (
-        wins.select("*", *named(earlier=f"lag(codigo_proveedor) {over(day, order)}"))
-        .groupBy(*day)
+    wins = in_blocks(_of_related_suppliers(competitive, clusters).distinct(), *ring, *sequence)
+    block, order = [*ring, "block"], ", ".join(sequence)
+    turns = (
+        wins.select("*", *named(earlier=f"lag(codigo_proveedor) {over(block, order)}"))
+        .groupBy(*block)
         .agg(
             *named(
                 wins="count(*)",
-                changes="count_if(earlier <> codigo_proveedor)",
+                inside="count_if(earlier <> codigo_proveedor)",
                 opener=f"min(struct({order})).codigo_proveedor",
                 closer=f"max(struct({order})).codigo_proveedor",
             )
         )
-    )
-    turns = (
-        days.select("*", *named(earlier=f"lag(closer) {over(ring, 'fecha_de_firma')}"))
+        .select("*", *named(at_the_seam=f"opener <> lag(closer) {over(ring, 'block')}"))
         .groupBy(*ring)
-        .agg(*named(n_contratos="sum(wins)", n_cambios="sum(changes) + count_if(earlier <> opener)"))
+        .agg(*named(n_contratos="sum(wins)", n_cambios="sum(inside) + count_if(at_the_seam)"))
         .where("n_cambios > 0")
     )
     winners = wins.groupBy(*ring).agg(*named(n_ganadores="count(DISTINCT codigo_proveedor)"))

@@ -22,19 +22,26 @@ class Division:
 
 
 def _contracted(links: DataFrame, a: str, b: str) -> DataFrame:
-    """The share of all weight between each two communities, and within each."""
+    """The weight between each two communities, and within each."""
     ends = named(a=f"least({a}, {b})", b=f"greatest({a}, {b})")
-    return links.groupBy(*ends).agg(*named(share="sum(share)"))
+    return links.groupBy(*ends).agg(*named(weight="sum(weight)"))
 
 
-def _volumes(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("explode(array(a, b)) AS community", "share", "a = b AS is_inside")
+def _volumes(links: DataFrame, total_weight: int) -> DataFrame:
+    """The share of all edge ends that lie in each community, and that stay inside it.
+
+    Whole weights are summed before dividing, so a recomputed task breaks ties the same way.
+    """
+    ends = links.selectExpr("explode(array(a, b)) AS community", "weight", "a = b AS is_inside")
     return ends.groupBy("community").agg(
-        *named(volume="sum(share) / 2", inside="sum(IF(is_inside, share, 0)) / 2")
+        *named(
+            volume=f"sum(weight) / {2 * total_weight}",
+            inside=f"sum(IF(is_inside, weight, 0)) / {2 * total_weight}",
+        )
     )
 
 
-def _merges(links: DataFrame) -> DataFrame:
+def _merges(links: DataFrame, total_weight: int) -> DataFrame:
     """Merges of a ``guest`` into a ``host`` that raise modularity even when all happen at once.
 
     Each community picks the merge that gains it most, in which the smaller side is the guest. A
@@ -42,14 +49,14 @@ def _merges(links: DataFrame) -> DataFrame:
     them, so all but the best must gain more than their part of what that could cost. The best
     merge of all is always among the result.
     """
-    volumes = _volumes(links).select("community", "volume")
+    volumes = _volumes(links, total_weight).select("community", "volume")
     sized = lookup(lookup(links, volumes.toDF("a", "of_a"), "a"), volumes.toDF("b", "of_b"), "b")
     merge = """struct(
         gain, IF(of_a < of_b, a, b) AS guest, IF(of_a < of_b, b, a) AS host,
         least(of_a, of_b) AS volume
     )"""
     picks = (
-        sized.selectExpr("*", "share - 2 * of_a * of_b AS gain")
+        sized.selectExpr("*", f"weight / {total_weight} - 2 * of_a * of_b AS gain")
         .where("a <> b AND gain > 0")
         .selectExpr("*", "explode(array(a, b)) AS community")
         .groupBy("community")
@@ -57,10 +64,7 @@ def _merges(links: DataFrame) -> DataFrame:
         .select("community", "best.*")
     )
     hosts = picks.groupBy("host").agg(
-        *named(
-            favourite="max(IF(community = host, guest, NULL))",
-            crowd="sum(volume)",
-        )
+        *named(favourite="max(IF(community = host, guest, NULL))", crowd="sum(volume)")
     )
     return (
         lookup(picks.where("community = guest"), hosts, "host")
@@ -79,18 +83,17 @@ def _moved(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.001) -> Division:
     """Divide the graph, until all the merges of a pass would together gain at most ``min_gain``.
 
-    ``edges`` has one row per pair: left node, right node and a positive weight.
+    ``edges`` has one row per pair: left node, right node and a positive whole weight.
     """
     with staging() as stage:
         edges = stage(edges.toDF("node", "other", "weight"))
         total_weight = edges.selectExpr("sum(weight)").first()[0] or 1
         homes = stage(edges.groupBy("other").agg(*named(home="min(struct(-weight, node)).node")))
-        shares = edges.join(homes, "other").selectExpr("*", f"weight / {total_weight} AS share")
-        links = stage(_contracted(shares, "node", "home"))
+        links = stage(_contracted(edges.join(homes, "other"), "node", "home"))
 
         history = []
         while True:
-            merges = stage(_merges(links))
+            merges = stage(_merges(links, total_weight))
             if (merges.selectExpr("sum(gain)").first()[0] or 0) <= min_gain:
                 break
             history.append(merges)
@@ -104,5 +107,5 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.001) -> Division
         left = lookup(placed, names, "place").selectExpr("true AS is_left", "node", "community")
         right = homes.toDF("other", "node").join(left, "node")
         members = materialize(left.union(right.selectExpr("false", "other", "community")))
-        modularity = _volumes(links).selectExpr("sum(inside - volume * volume)").first()[0]
-    return Division(members, modularity or 0.0)
+        modularity = _volumes(links, total_weight).selectExpr("sum(inside - volume * volume)")
+        return Division(members, modularity.first()[0] or 0.0)

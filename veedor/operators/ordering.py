@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from veedor.functions.expressions import named
 from veedor.operators.joins import lookup
+from veedor.operators.staging import materialize
 
 # Up to this many rows per group, Spark trims each map task's output before the shuffle.
 _MAP_SIDE_LIMIT = 1000
-_SALTS = 512
+
+# Beyond it, a group is narrowed down in this many salted parts at a time.
+_FUNNEL = (512, 8)
 
 # Values are cut into bands about 0.4 percent wide; even all doubles fill under 400,000 of them.
 _BANDS_PER_LOG_UNIT = 256
@@ -44,13 +47,31 @@ def first_rows(
         return numbered.where(f"{position} <= {count}")
 
     if count > _MAP_SIDE_LIMIT:
-        rows = trimmed(rows, [*keys, f"pmod(xxhash64({', '.join(rows.columns)}), {_SALTS})"])
+        salt = f"xxhash64({', '.join(rows.columns)})"
+        for parts in _FUNNEL:
+            rows = trimmed(rows, [*keys, f"pmod({salt}, {parts})"])
     return trimmed(rows, keys)
 
 
-def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each group by ``order``."""
-    return first_rows(rows, keys, order, 1, "place_in_group").drop("place_in_group")
+def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The row of each group that is greatest in the expressions ``by``; null is least.
+
+    Unlike a window, this aggregate reduces a dominant key before the shuffle wherever it stands in
+    a plan. Remaining ties are settled by the other columns, so the choice is repeatable.
+    """
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    greatest = f"max(struct(struct({', '.join(by)}), struct({others}) AS rest)).rest"
+    chosen = rows.groupBy(*keys).agg(*named(rest=greatest))
+    return chosen.select(*keys, "rest.*").selectExpr(*rows.columns)
+
+
+def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``block``, which cuts the rows, taken in ``order``, into stretches of even size.
+
+    A window can then work within blocks, and a second one across them. The cuts come from a
+    sample, so the result is stored to keep them fixed.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
 def rank_descending(
@@ -78,13 +99,8 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, **counts
     """
     band = f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
     banded = [*keys, "band"]
-    histogram = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(*named(**counts))
-        .withColumn("band", F.expr(band))
-        .repartition(*banded)
-    )
+    distinct = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value)
+    histogram = materialize(distinct.agg(*named(**counts, band=band)))
     offsets, running = {}, {}
     for name in counts:
         offsets[f"{name}_before"] = f"sum(sum({name})) {over(keys, 'band')} - sum({name})"

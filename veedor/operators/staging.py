@@ -5,35 +5,28 @@ optimiser a true size by which to choose between a broadcast and a shuffle.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 
 from veedor.sources.files import ScratchFolder
 
 
-def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. Like a checkpoint, the files stay for as long as a reader may come."""
-    return _written(rows, ScratchFolder(rows.sparkSession))
+    """Compute ``rows`` once, into files that stay until the application ends."""
+    folder = ScratchFolder(rows.sparkSession)
+    stored = _written(rows, folder.path)
+    folder.remove_on_exit()
+    return stored
 
 
 @contextmanager
 def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function like ``materialize`` whose files are removed when the block ends."""
-    folders: list[ScratchFolder] = []
-
-    def stage(rows: DataFrame) -> DataFrame:
-        folder = ScratchFolder(rows.sparkSession)
-        folders.append(folder)
-        return _written(rows, folder)
-
-    try:
-        yield stage
-    finally:
-        for folder in folders:
-            folder.remove()
+    with ExitStack() as folders:
+        yield lambda rows: _written(rows, folders.enter_context(ScratchFolder(rows.sparkSession)))

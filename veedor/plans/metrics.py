@@ -26,7 +26,6 @@ CONTRACTS = "metrics/contratos"
 BUYER_YEARS = "metrics/entidad_anio"
 SUPPLIER_SHARES = "metrics/entidad_contratista_12m"
 BUILD_RECORD = "metrics/build_info"
-THRESHOLDS_FILE = "umbrales.json"
 
 _RECORD_SCHEMA = """built_at TIMESTAMP, umbrales STRING, tolerancia DOUBLE,
     n_contratos BIGINT, n_procesos BIGINT"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veedor.metrics import contract_flags, tender_flags
 from veedor.metrics.calibration import Floors
+from veedor.metrics.thresholds import THRESHOLDS_FILE
 from veedor.plans import metrics
 from veedor.plans.transform import build_core
 from veedor.plans.verify import report_metrics_anchors
@@ -24,7 +25,7 @@ def rebuild_core(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def rebuild_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the clean layer, then the metrics with the current thresholds; report row counts."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
-    thresholds_path = data.thresholds().write(spark, store.path(metrics.THRESHOLDS_FILE))
+    thresholds_path = data.thresholds().write(spark, store.path(THRESHOLDS_FILE))
     _build_core(store, data)
     return metrics.build_metrics(store, thresholds_path)
 
@@ -35,7 +36,7 @@ def recalibrate_and_rebuild(
     """Rebuild the metrics with freshly calibrated thresholds; report how often each flag fires."""
     store = Store(spark, root)
     _build_core(store, Snapshot(spark, data_dir))
-    metrics.recalibrate(store, store.path(metrics.THRESHOLDS_FILE), floors)
+    metrics.recalibrate(store, store.path(THRESHOLDS_FILE), floors)
     return metrics.flag_frequencies(store)
 
 

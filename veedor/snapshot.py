@@ -1,4 +1,4 @@
-"""A folder of raw Parquet tables, with shortcuts to clean rows for one-off queries."""
+"""A folder of raw tables, with shortcuts to clean rows for jobs that run on their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,28 +8,33 @@ from veedor.core.tenders import TENDER_ROWS
 from veedor.core.versions import latest_rows
 from veedor.functions.procurement import IS_COMPETITIVE
 from veedor.functions.published import as_boolean
-from veedor.metrics.thresholds import Thresholds, latest_versions
-from veedor.session import apply_job_settings
+from veedor.metrics.thresholds import THRESHOLDS_FILE, Thresholds, latest_versions
+from veedor.sources import files
 from veedor.sources.datasets import DATASETS, TENDERS
+from veedor.sources.store import Store
 
 
 class Snapshot:
-    """The tables ``raw_<dataset>.parquet``, ``delta_contratos.parquet`` and ``umbrales.parquet``.
+    """Raw data in one folder: a store that a load has filled, or plain Parquet tables.
 
-    The methods for clean rows take the columns that a query needs, so that only those are parsed
-    and shuffled.
+    Plain tables are named ``raw_<dataset>.parquet``, with the daily pulls in
+    ``delta_contratos.parquet`` and the versions of the thresholds in ``umbrales.parquet``. The
+    methods for clean rows take the columns that a job needs, so only those are parsed and shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_job_settings(spark)
-        self.folder = str(folder).rstrip("/")
+        self.spark = spark
+        self._store = Store(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._store.path(f"{name}.parquet"))
 
-    def raw(self, dataset: str) -> DataFrame:
+    def raw(self, name: str) -> DataFrame:
         """A dataset as published; fails if a pinned column is missing."""
-        return DATASETS[dataset].pinned(self.table(f"raw_{dataset}"))
+        dataset = DATASETS[name]
+        if self._store.exists(dataset.table):
+            return dataset.pinned(self._store.read(dataset.table))
+        return dataset.pinned(self.table(f"raw_{name}"))
 
     def contracts(self, *columns: str, where: str = "true") -> DataFrame:
         """Clean contracts. ``where`` is a condition on the raw columns, applied at the scan."""
@@ -56,8 +61,11 @@ class Snapshot:
         return legacy_contracts(self.raw("legado"), *columns)
 
     def thresholds(self) -> Thresholds:
-        """The current thresholds: the version with the greatest id."""
+        """The current thresholds: a store's own file, or the version with the greatest id."""
+        own_file = self._store.path(THRESHOLDS_FILE)
+        if files.matching(self.spark, own_file):
+            return Thresholds.read(self.spark, own_file)
         newest = latest_versions(self.table("umbrales"), 1)
         if not newest:
-            raise ValueError(f"{self.folder} holds no version of the thresholds")
+            raise ValueError(f"{self._store.root} holds no version of the thresholds")
         return newest[0]

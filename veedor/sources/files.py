@@ -55,7 +55,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A folder of a new, random name under the shared root; the only kind that is ever removed."""
+    """A folder of a new, random name under the shared root; the only kind that is ever removed.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -65,6 +68,14 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def remove(self) -> None:
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *failure: object) -> None:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        system, location = _locate(self._spark, self._path)
+        system.deleteOnExit(location)

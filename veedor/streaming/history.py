@@ -8,13 +8,13 @@ repeated deliveries and repeated runs all lead to the same tables.
 from pyspark.sql import DataFrame
 
 from veedor.core.contracts import CONTRACT_ROWS
-from veedor.core.versions import NEWEST_FIRST, RECEIVED, with_arrival_time
+from veedor.core.versions import RECEIVED, RECENCY, with_arrival_time
 from veedor.functions.expressions import named
 from veedor.functions.procurement import addition_fraction, addition_grade, is_priced
 from veedor.metrics import supplier_share
 from veedor.metrics.thresholds import Thresholds
 from veedor.operators.joins import lookup
-from veedor.operators.ordering import first_row
+from veedor.operators.ordering import greatest_row
 from veedor.operators.staging import staging
 from veedor.sources.datasets import CONTRACTS
 from veedor.sources.store import Store
@@ -55,7 +55,7 @@ def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def contract_additions(history: DataFrame) -> DataFrame:
     """Value and days added between the first and last version of each contract that changed."""
-    versions = first_row(history, [_ID, "socrata_updated_at"], NEWEST_FIRST)
+    versions = greatest_row(history, [_ID, "socrata_updated_at"], RECENCY)
     terms = "struct(socrata_updated_at, valor_del_contrato, coalesce(dias_adicionados, 0L) AS days)"
     ends = versions.groupBy(_ID).agg(
         *named(
@@ -93,14 +93,14 @@ def track_additions(store: Store, raw_contracts: DataFrame, pulls: DataFrame) ->
         store.write(ADDITIONS, stamped(start_history(store, raw_contracts), -1))
     writer = contract_versions(pulls).writeStream.foreachBatch(save)
     catch_up(writer, store.stream_checkpoint(ADDITIONS))
-    return first_row(store.read(ADDITIONS), [_ID], "lote DESC").drop("lote")
+    return greatest_row(store.read(ADDITIONS), [_ID], ["lote"]).drop("lote")
 
 
 def build_supplier_shares(
     store: Store, raw_contracts: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
     """Store the trailing supplier shares of every contract's newest version."""
-    current = first_row(start_history(store, raw_contracts), [_ID], NEWEST_FIRST)
+    current = greatest_row(start_history(store, raw_contracts), [_ID], RECENCY)
     return store.write(SUPPLIER_SHARES, supplier_share.supplier_share_metrics(current, thresholds))
 
 
@@ -117,7 +117,7 @@ def refresh_supplier_shares(
     with staging() as stage:
         buyers = stage(_having(history, _ID, pulled).select("nit_entidad").dropna().distinct())
         ever_theirs = _having(history, _ID, history.join(buyers, "nit_entidad", "left_semi"))
-        newest = first_row(ever_theirs, [_ID], NEWEST_FIRST).select(*supplier_share.INPUTS)
+        newest = greatest_row(ever_theirs, [_ID], RECENCY).select(*supplier_share.INPUTS)
         theirs = stage(newest.join(buyers, "nit_entidad", "left_semi"))
         untouched = store.read(SUPPLIER_SHARES).join(buyers, "nit_entidad", "left_anti")
         recomputed = supplier_share.supplier_share_metrics(theirs, thresholds)

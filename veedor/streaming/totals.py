@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.functions.expressions import named, total_or_zero
 from veedor.functions.procurement import IS_DIRECT, sane
-from veedor.operators.ordering import first_row
+from veedor.operators.ordering import greatest_row
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 from veedor.streaming.runner import catch_up
@@ -63,4 +63,4 @@ def update_monthly_totals(store: Store, raw_contracts: DataFrame) -> DataFrame:
 
 def current_monthly_totals(store: Store) -> DataFrame:
     """The stored totals as of the last committed batch."""
-    return first_row(store.read(TOTALS), _KEYS, "lote DESC").drop("lote")
+    return greatest_row(store.read(TOTALS), _KEYS, ["lote"]).drop("lote")
