@@ -28,7 +28,7 @@ def core(spark, tmp_path_factory):
         _named("undated", "22", "A", None),
         _named("older", "22", "B", "2020-01-01"),
         _named("newer", "22", "C", "2021-01-01"),
-        contract("giant", nit_entidad="8001972684", documento_proveedor="0", valor_del_contrato=2e15),
+        contract("giant", nit_entidad="8001972684", documento_proveedor=0, valor_del_contrato=2e15),
         contract("edited", nit_entidad=None, valor_del_contrato=5e11),
         contract("edited", nit_entidad=None, valor_del_contrato=5e11, saldo_cdp=""),
     ]
@@ -81,14 +81,12 @@ def test_the_commonest_spelling_wins_and_then_the_latest(core):
 
 
 def test_buyers_come_from_contracts_and_tenders(core):
-    activity = core.read(transform.BUYERS).drop("nombre_canonico", "departamento", "orden", "sector")
-    assert_rows(
-        activity,
-        [
-            ("800197268", ["Villa Sur", "VILLA SUR"], 7, 1, 600, date(2020, 1, 1), date(2025, 1, 1)),
-            ("7", None, 0, 1, None, None, None),
-        ],
-    )
+    buyers = keyed(core.read(transform.BUYERS), "nit_entidad")
+    assert buyers["800197268"].nombres_vistos == ["Villa Sur", "VILLA SUR"]
+    assert {nit: row[-5:] for nit, row in buyers.items()} == {
+        "800197268": (7, 1, 600, date(2020, 1, 1), date(2025, 1, 1)),
+        "7": (0, 1, None, None, None),
+    }
 
 
 def test_the_store_holds_only_the_four_tables(spark, core):

@@ -38,9 +38,8 @@ def test_split_purchases_look_back_ninety_days(spark):
     rows = [contract(number, fecha_de_firma=day) for number, day in signed]
     rows.append(contract("large", fecha_de_firma="2024-04-01", valor_del_contrato="100.01"))
     found = ceilings.split_purchases(_contracts(spark, rows, *ceilings.SPLIT_INPUTS), ceiling=100)
-    assert_rows(
-        found.drop("nit_entidad", "contratista_key"), [(date(2024, 3, 31), 3, 300, date(2024, 1, 1))]
-    )
+    periods = found.drop("nit_entidad", "contratista_key")
+    assert_rows(periods, [(date(2024, 3, 31), 3, 300, date(2024, 1, 1))])
 
 
 def test_a_stray_amount_does_not_raise_the_inferred_ceiling(spark):
@@ -75,7 +74,8 @@ def test_plan_lines_cover_amounts_from_half_to_twice_theirs(spark):
         latest_plan_lines(raw_table(spark, datasets.PURCHASE_PLANS, lines)),
     )
     unplanned = sum(x for x in amounts if not any(x / 2 <= line <= 2 * x for line in expected))
-    assert_rows(spend.select("valor_contratado", "valor_sin_plan"), [(sum(amounts) + 100, unplanned)])
+    sums = spend.select("valor_contratado", "valor_sin_plan")
+    assert_rows(sums, [(sum(amounts) + 100, unplanned)])
 
 
 def test_a_sanction_runs_from_the_day_after_its_start_through_its_end(spark):

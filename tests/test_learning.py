@@ -38,8 +38,8 @@ def test_weights_are_those_of_a_regression_on_all_rows(spark, data_dir, store):
 
 def test_signs_on_their_bounds(spark):
     rows = [
-        tender("a", precio_base=0, fecha_de_recepcion_de="2024-03-05", fecha_adjudicacion="2024-3-6"),
-        tender("b", precio_base=9, fecha_de_recepcion_de="2024-03-06", fecha_adjudicacion="2025-1-1"),
+        tender("a", precio_base=0, fecha_de_recepcion_de="2024-3-5", fecha_adjudicacion="2024-3-6"),
+        tender("b", precio_base=9, fecha_de_recepcion_de="2024-3-6", fecha_adjudicacion="2025-1-1"),
         tender("c", modalidad_de_contratacion="Mínima cuantía"),
     ]
     assert_rows(

@@ -142,14 +142,16 @@ def test_concentration(years):
 
 
 def test_december_share(years):
-    assert (years[SEASONAL, 2024].rf08_pct_diciembre, years[SEASONAL, 2024].rf08_flag) == (0.6, True)
-    assert (years[MAIN, 2024].rf08_pct_diciembre, years[MAIN, 2024].rf08_flag) == (0.0, False)
+    seasonal, steady = years[SEASONAL, 2024], years[MAIN, 2024]
+    assert (seasonal.rf08_pct_diciembre, seasonal.rf08_flag) == (0.6, True)
+    assert (steady.rf08_pct_diciembre, steady.rf08_flag) == (0.0, False)
 
 
 def test_a_rush_lands_on_the_election_year_even_without_contracts_in_it(years):
     row = years[RUSHING, 2022]
     assert row.rf08_ratio_preelectoral == approx((500 / 2) / (720 / 12))
-    assert (row.rf08_flag_preelectoral, row.n_contratos, row.rf19_no_evaluable) == (True, None, False)
+    assert row.rf08_flag_preelectoral is True
+    assert (row.n_contratos, row.rf19_no_evaluable) == (None, False)
 
 
 def test_an_opaque_buyer_is_not_evaluable(years):

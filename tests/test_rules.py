@@ -142,6 +142,7 @@ def test_working_days_agree_with_a_business_calendar(spark):
 
 
 def test_additions_on_a_bound_take_the_milder_grade(spark):
-    grades = {"20.00": "ninguno", "20.01": "suave", "45": "suave", "50": "fuerte", "50.01": "irregular"}
+    grades = {"20": "ninguno", "45": "suave", "50": "fuerte"}
+    grades |= {"20.01": "suave", "45.01": "fuerte", "50.01": "irregular"}
     graded = spark.range(1).selectExpr(*(procurement.addition_grade(x, "100") for x in grades))
     assert list(graded.first()) == list(grades.values())

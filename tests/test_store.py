@@ -75,7 +75,8 @@ def test_text_comes_back_from_csv_unchanged(spark, tmp_path):
     folder = str(tmp_path / "pages")
     write_csv(raw_table(spark, CONTRACTS, rows).coalesce(1), folder, page_size=4)
     assert len(files.matching(spark, f"{folder}/*.csv")) == 3
-    for table in read_pages(spark, CONTRACTS, folder), read_exports(spark, folder, CONTRACTS.columns):
+    as_pages = read_pages(spark, CONTRACTS, folder)
+    for table in as_pages, read_exports(spark, folder, CONTRACTS.columns):
         assert_rows(table.select("objeto_del_contrato"), zip([*AWKWARD_TEXTS, None]))
 
 

@@ -26,7 +26,9 @@ def supplier_suggestions(
     unresolved = contracts.where("NOT contratista_resuelto").select("nombre_contratista").distinct()
     sought = derive(unresolved, "nombre_contratista", left_text=folded_name("nombre_contratista"))
     registered = derive(raw_register, "codigo", right_text=folded_name("nombre"))
-    alike = similar_texts(sought.select("left_text"), registered.select("right_text"), min_similarity)
+    alike = similar_texts(
+        sought.select("left_text"), registered.select("right_text"), min_similarity
+    )
     return (
         lookup(registered, alike.join(sought, "left_text"), "right_text", "inner")
         .groupBy("nombre_contratista", "codigo")

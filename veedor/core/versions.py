@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from veedor.operators.ordering import greatest_row
+from veedor.operators.ordering import first_rows
 from veedor.operators.rows import union_all
 from veedor.sources.datasets import Dataset
 
@@ -22,4 +22,5 @@ def with_arrival_time(raw: DataFrame) -> DataFrame:
 def latest_rows(dataset: Dataset, *deliveries: DataFrame) -> DataFrame:
     """The newest raw row of each non-null natural key in a snapshot and any pulls."""
     versions = union_all(map(with_arrival_time, deliveries)).dropna(subset=dataset.natural_key)
-    return dataset.pinned(greatest_row(versions, [dataset.natural_key], RECENCY))
+    newest_first = ", ".join(f"{column} DESC" for column in RECENCY)
+    return dataset.pinned(first_rows(versions, [dataset.natural_key], newest_first, 1, "place"))

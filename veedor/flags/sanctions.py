@@ -61,7 +61,7 @@ def unreadable_sanctions(sanctions: DataFrame) -> DataFrame:
 def _with_record(parties: DataFrame, events: DataFrame, **aggregates: str) -> DataFrame:
     """The distinct parties that have any event, with aggregates over those before the signature."""
     on_record = events.select("documento").distinct()
-    suspects = lookup(parties.dropna(subset="fecha_de_firma"), on_record, "documento", "left_semi")
+    suspects = lookup(parties.dropna(subset="fecha_de_firma"), on_record, "documento", "semi")
     return with_earlier_events(
         materialize(suspects.distinct()), events, ["documento"], "fecha_de_firma", **aggregates
     )

@@ -45,7 +45,8 @@ class SignModel:
         """Each sign's coefficient relative to the greatest; 0 if it does not raise the risk."""
         greatest = max(self.coefficients.values())
         return {
-            sign: value / greatest if value > 0 else 0.0 for sign, value in self.coefficients.items()
+            sign: value / greatest if value > 0 else 0.0
+            for sign, value in self.coefficients.items()
         }
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -88,7 +89,8 @@ def fit_signs(signs: DataFrame) -> SignModel:
     )
     counts = np.array(patterns, dtype=float).reshape(-1, len(SIGNS) + 2)
     shown, trials, hits = counts[:, :-2], counts[:, -2], counts[:, -1]
-    intercept, *coefficients = _ridge_logistic(np.insert(shown, 0, 1, axis=1), trials, hits).tolist()
+    design = np.insert(shown, 0, 1, axis=1)
+    intercept, *coefficients = _ridge_logistic(design, trials, hits).tolist()
     return SignModel(
         intercept,
         dict(zip(SIGNS, coefficients, strict=True)),

@@ -107,9 +107,10 @@ class Thresholds:
     def attach(self, rows: DataFrame, group: str, **maps: str) -> DataFrame:
         """Add one column per keyword: the named map's entry for the row's group, or null."""
         entries = [self.cutoffs.get(name, {}) for name in maps.values()]
+        peer_groups = sorted(set().union(*entries))
         table = literal_table(
             rows.sparkSession,
-            [(key, *(entry.get(key) for entry in entries)) for key in sorted(set().union(*entries))],
+            [(key, *(entry.get(key) for entry in entries)) for key in peer_groups],
             ", ".join(["peer_group STRING", *(f"{column} DOUBLE" for column in maps)]),
         )
         return rows.join(table, F.expr(f"{group} = peer_group"), "left").drop("peer_group")

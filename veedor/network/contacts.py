@@ -67,6 +67,6 @@ def distances_to_sanctioned(
         "explode(array(codigo_grupo, codigo_participante)) AS node",
         "to_json(array(codigo_grupo, codigo_participante)) AS hub",
     )
-    sources = lookup(in_charge, sanctioned.distinct(), "person", "left_semi")
+    sources = lookup(in_charge, sanctioned.distinct(), "person", "semi")
     reached = nearest_sources(by_contact.union(by_consortium), sources)
     return reached.selectExpr("node AS codigo", "hops AS saltos", "origin AS origen")

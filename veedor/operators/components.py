@@ -41,9 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the two ends as its two columns, in either order.
     """
-    links = edges.toDF("a", "b").where("a <> b")
+    ends = edges.toDF("a", "b").where("a <> b")
     with staging() as stage:
-        links = stage(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+        links = stage(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
         while not _are_stars(links):
             links = stage(_unite_parents(_skip_to_grandparents(links)))
         members = links.selectExpr("explode(array(node, parent)) AS node", "parent AS component")

@@ -29,7 +29,7 @@ def _by_neighbours(busy_links: DataFrame, links: DataFrame) -> DataFrame:
         .selectExpr("least(item, busy_item) a", "greatest(item, busy_item) b", "is_first", "link")
     )
     ways = meetings.groupBy("a", "b").agg(*named(in_both="min(is_first) < max(is_first)"))
-    return lookup(meetings, ways.where("in_both"), ["a", "b"], "left_semi")
+    return lookup(meetings, ways.where("in_both"), ["a", "b"], "semi")
 
 
 def doubly_linked_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def pairs_that_meet(pairs: DataFrame, links: DataFrame) -> DataFrame:
     sized = pairs.toDF("a", "b").where("a <> b")
     for end in ("a", "b"):
         sized = lookup(sized, degrees.toDF(end, f"of_{end}"), end, "inner")
-    oriented = sized.selectExpr("a", "b", "IF(of_a < of_b, a, b) item", "IF(of_a < of_b, b, a) mate")
+    oriented = sized.select(
+        "a", "b", *named(item="IF(of_a < of_b, a, b)", mate="IF(of_a < of_b, b, a)")
+    )
     tried = lookup(links, oriented, "item", "inner")
-    met = lookup(tried, links.toDF("mate", "link"), ["mate", "link"], "left_semi")
+    met = lookup(tried, links.toDF("mate", "link"), ["mate", "link"], "semi")
     return met.select("a", "b", "link")

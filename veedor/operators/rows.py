@@ -53,4 +53,5 @@ def distinct_by_content(rows: DataFrame, content: Sequence[str], kept: Sequence[
     """
     hashes = fingerprint(content)
     marked = rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in hashes.items()))
-    return marked.distinct().drop(*hashes)
+    # A stream keeps its whole key as state; a table groups faster with every column in the key.
+    return marked.dropDuplicates(list(hashes) if rows.isStreaming else None).drop(*hashes)

@@ -23,7 +23,8 @@ def _numbered(texts: DataFrame) -> DataFrame:
 
 
 def _buckets(texts: DataFrame, bands: int) -> DataFrame:
-    minima = {f"min_{seed}": f"min(xxhash64(gram, band, {seed}))" for seed in range(_HASHES_PER_BAND)}
+    seeds = range(_HASHES_PER_BAND)
+    minima = {f"min_{seed}": f"min(xxhash64(gram, band, {seed}))" for seed in seeds}
     return (
         texts.selectExpr("id", f"explode({_trigrams('text')}) AS trigram")
         .selectExpr("id", "xxhash64(trigram) AS gram")

@@ -62,7 +62,7 @@ def read_exports(
     cells = [f"cell_{index}" for index in range(len(columns) + max_unknown_columns + 1)]
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_file, positions = None, {}
+        open_file, positions = None, []
         for batch in batches:
             runs = pc.run_end_encode(batch.column("file"))
             ends = runs.run_ends.to_pylist()
@@ -71,11 +71,12 @@ def read_exports(
                     header = [batch.column(cell)[start].as_py() for cell in cells]
                     if header[-1] is not None:
                         raise ValueError(f"{file} has more than {len(cells) - 1} columns")
-                    positions = {aliases.get(name, name): at for at, name in enumerate(header)}
+                    found = {aliases.get(name, name): at for at, name in enumerate(header)}
+                    positions = [found.get(name) for name in columns]
                     open_file, start = file, start + 1
                 rows = batch.slice(start, end - start)
                 absent = pa.nulls(len(rows), rows.column(0).type)
-                arrays = [rows[positions[name]] if name in positions else absent for name in columns]
+                arrays = [absent if at is None else rows[at] for at in positions]
                 yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
     reader = spark.read.schema(text_schema(cells)).options(

@@ -1,42 +1,41 @@
-"""Alerts for contracts whose tender drew a single bid, whichever of the two arrives first."""
+"""Alerts for contracts whose tender drew a single bid, whichever of the two arrives first.
+
+The stream only drops what it has seen before. Each batch is then joined with the stored mentions
+of earlier ones as a table, because Spark splits a table's join when one notice, such as a framework
+agreement, has a great many contracts, and never splits a join of two streams.
+"""
 
 from pyspark.sql import DataFrame
 
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.core.tenders import TENDER_ROWS
 from veedor.metrics.tender_flags import SINGLE_BID, SINGLE_BID_INPUTS
-from veedor.sources.literals import literal_table
+from veedor.operators.rows import union_all
+from veedor.sources.datasets import text_schema
 from veedor.sources.store import Store
-from veedor.streaming.runner import catch_up
+from veedor.streaming.runner import BATCH, catch_up, create_if_absent, stamped
 
 ALERTS = "live/alertas_oferta_unica"
+MENTIONS = "live/menciones_de_avisos"
 
-# Part of the stream's state: changing it needs a new alerts table.
-_SALTS = 16
-
+_ALERT = ("id_contrato", "id_del_proceso", "notice_uid")
 
-def single_bid_alerts(raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
-    """Each distinct contract and single-bid tender that share a notice, of tables or of streams.
 
-    Spark does not split a stream's join for skew. So the contracts of one notice, such as the
-    orders under a framework agreement, are spread over salts, and the few tenders go to each.
-    """
-    contracts = (
-        CONTRACT_ROWS.typed(raw_contracts, "id_contrato", "notice_uid")
-        .dropna()
-        .selectExpr("*", f"pmod(hash(id_contrato), {_SALTS}) AS salt")
-        .dropDuplicates()
-    )
+def _mentions(raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
+    """Each notice with, once, every contract and every single-bid tender that names it."""
+    contracts = CONTRACT_ROWS.typed(raw_contracts, "id_contrato", "notice_uid")
     tenders = (
         TENDER_ROWS.typed(raw_tenders, "id_del_proceso", "notice_uid", *SINGLE_BID_INPUTS)
         .where(SINGLE_BID)
-        .select("id_del_proceso", "notice_uid")
-        .dropna()
-        .dropDuplicates()
-        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        .drop(*SINGLE_BID_INPUTS)
     )
-    matched = contracts.join(tenders, ["notice_uid", "salt"])
-    return matched.select("id_contrato", "id_del_proceso", "notice_uid")
+    return union_all([contracts.dropna(), tenders.dropna()]).dropDuplicates()
+
+
+def _matched(of_contracts: DataFrame, of_tenders: DataFrame) -> DataFrame:
+    contracts = of_contracts.select("id_contrato", "notice_uid").dropna()
+    tenders = of_tenders.select("id_del_proceso", "notice_uid").dropna()
+    return contracts.join(tenders, "notice_uid").select(*_ALERT)
 
 
 def update_alerts(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
@@ -44,12 +43,14 @@ def update_alerts(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame
 
     There is no watermark, because either side may arrive months after the other.
     """
-    alerts = single_bid_alerts(raw_contracts, raw_tenders)
 
-    def save(raised: DataFrame, batch: int) -> None:
-        store.append(ALERTS, raised, batch)
+    def save(mentions: DataFrame, batch: int) -> None:
+        new = store.append(MENTIONS, stamped(mentions, batch), batch)
+        known = store.read(MENTIONS).where(f"{BATCH} <= {batch}")
+        earlier = known.where(f"{BATCH} < {batch}")
+        store.append(ALERTS, _matched(new, known).union(_matched(earlier, new)), batch)
 
-    if not store.exists(ALERTS):
-        store.write(ALERTS, literal_table(store.spark, [], alerts.schema))
-    catch_up(alerts.writeStream.foreachBatch(save), store.stream_checkpoint(ALERTS))
+    create_if_absent(store, ALERTS, text_schema(_ALERT))
+    writer = _mentions(raw_contracts, raw_tenders).writeStream.foreachBatch(save)
+    catch_up(writer, store.stream_checkpoint(ALERTS))
     return store.read(ALERTS)

@@ -18,7 +18,7 @@ from veedor.operators.ordering import greatest_row
 from veedor.operators.staging import staging
 from veedor.sources.datasets import CONTRACTS
 from veedor.sources.store import Store
-from veedor.streaming.runner import catch_up
+from veedor.streaming.runner import catch_up, latest_changes, stamped
 
 HISTORY = "live/versiones_contratos"
 ADDITIONS = "live/adiciones"
@@ -49,8 +49,8 @@ def start_history(store: Store, raw_contracts: DataFrame) -> DataFrame:
     return store.write(HISTORY, contract_versions(raw_contracts))
 
 
-def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+def _of_the_same_contracts(history: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(history, rows.select(_ID).distinct(), _ID, "semi")
 
 
 def contract_additions(history: DataFrame) -> DataFrame:
@@ -82,18 +82,16 @@ def contract_additions(history: DataFrame) -> DataFrame:
 def track_additions(store: Store, raw_contracts: DataFrame, pulls: DataFrame) -> DataFrame:
     """Take in the new rows of the stream ``pulls`` and return the current additions."""
 
-    def stamped(history: DataFrame, batch: int) -> DataFrame:
-        return contract_additions(history).selectExpr("*", f"{batch}L AS lote")
-
     def save(versions: DataFrame, batch: int) -> None:
         pulled = store.append(HISTORY, versions, f"stream-{batch}")
-        store.append(ADDITIONS, stamped(_having(store.read(HISTORY), _ID, pulled), batch), batch)
+        changed = contract_additions(_of_the_same_contracts(store.read(HISTORY), pulled))
+        store.append(ADDITIONS, stamped(changed, batch), batch)
 
     if not store.exists(ADDITIONS):
-        store.write(ADDITIONS, stamped(start_history(store, raw_contracts), -1))
+        store.write(ADDITIONS, stamped(contract_additions(start_history(store, raw_contracts))))
     writer = contract_versions(pulls).writeStream.foreachBatch(save)
     catch_up(writer, store.stream_checkpoint(ADDITIONS))
-    return greatest_row(store.read(ADDITIONS), [_ID], ["lote"]).drop("lote")
+    return latest_changes(store.read(ADDITIONS), [_ID])
 
 
 def build_supplier_shares(
@@ -115,10 +113,10 @@ def refresh_supplier_shares(
     pulled = store.append(HISTORY, contract_versions(pulls), f"run-{run}")
     history = store.read(HISTORY)
     with staging() as stage:
-        buyers = stage(_having(history, _ID, pulled).select("nit_entidad").dropna().distinct())
-        ever_theirs = _having(history, _ID, history.join(buyers, "nit_entidad", "left_semi"))
-        newest = greatest_row(ever_theirs, [_ID], RECENCY).select(*supplier_share.INPUTS)
-        theirs = stage(newest.join(buyers, "nit_entidad", "left_semi"))
-        untouched = store.read(SUPPLIER_SHARES).join(buyers, "nit_entidad", "left_anti")
+        buyers = stage(_of_the_same_contracts(history, pulled).select("nit_entidad").distinct())
+        ever_theirs = history.join(buyers, "nit_entidad", "semi")
+        newest = greatest_row(_of_the_same_contracts(history, ever_theirs), [_ID], RECENCY)
+        theirs = stage(newest.select(*supplier_share.INPUTS).join(buyers, "nit_entidad", "semi"))
+        untouched = store.read(SUPPLIER_SHARES).join(buyers, "nit_entidad", "anti")
         recomputed = supplier_share.supplier_share_metrics(theirs, thresholds)
         return store.write(SUPPLIER_SHARES, untouched.unionByName(recomputed))

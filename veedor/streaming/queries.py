@@ -19,7 +19,7 @@ def _in_runs(pulls: DataFrame, runs: int) -> list[DataFrame]:
 def refreshed_supplier_shares(
     spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Store the trailing supplier shares under ``root``, and refresh them after each run of pulls."""
+    """Store the trailing supplier shares under ``root``; refresh them after each run of pulls."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
     thresholds = data.thresholds()
     shares = history.build_supplier_shares(store, data.raw("contratos"), thresholds)

@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.functions.expressions import named, total_or_zero
 from veedor.functions.procurement import IS_DIRECT, sane
-from veedor.operators.ordering import greatest_row
-from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
-from veedor.streaming.runner import catch_up
+from veedor.streaming.runner import catch_up, create_if_absent, latest_changes, stamped
 
 TOTALS = "live/totales_mensuales"
 _KEYS = ("nit_entidad", "mes")
@@ -43,19 +41,14 @@ def update_monthly_totals(store: Store, raw_contracts: DataFrame) -> DataFrame:
     """Take in the stream's new contracts and return the current totals.
 
     A copy may arrive any time after its original, so there is no watermark: the state holds a
-    fingerprint and a few short fields of every distinct row. Each batch stores only the totals
-    that it changed.
+    fingerprint of every distinct row. Each batch stores only the totals that it changed.
     """
     totals = monthly_totals(raw_contracts)
 
-    def stamped(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.selectExpr("*", f"{batch}L AS lote")
-
     def save(changed: DataFrame, batch: int) -> None:
         store.append(TOTALS, stamped(changed, batch), batch)
 
-    if not store.exists(TOTALS):
-        store.write(TOTALS, stamped(literal_table(store.spark, [], totals.schema), -1))
+    create_if_absent(store, TOTALS, stamped(totals).schema)
     writer = totals.writeStream.outputMode("update").foreachBatch(save)
     catch_up(writer, store.stream_checkpoint(TOTALS))
     return current_monthly_totals(store)
@@ -63,4 +56,4 @@ def update_monthly_totals(store: Store, raw_contracts: DataFrame) -> DataFrame:
 
 def current_monthly_totals(store: Store) -> DataFrame:
     """The stored totals as of the last committed batch."""
-    return greatest_row(store.read(TOTALS), _KEYS, ["lote"]).drop("lote")
+    return latest_changes(store.read(TOTALS), _KEYS)
