@@ -93,7 +93,8 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
     edges = [*itertools.pairwise(chain), *((200, n) for n in range(100, 130)), (7, 7), (300, 300)]
     result = connected_components(literal_table(spark, edges * 2, "a INT, b INT"))
     linked = [*chain, *range(100, 130), 200]
-    assert_rows(result, [(node, min(_distances(edges, node))) for node in linked])
+    reach = {node: _distances(edges, node) for node in linked}
+    assert_rows(result, [(node, min(others), len(others)) for node, others in reach.items()])
 
 
 def test_nearest_sources_with_ties_and_unreachable_nodes(spark):

@@ -6,7 +6,7 @@ from veedor.core.cleaning import Cleaning
 from veedor.functions.expressions import named, one_of
 from veedor.functions.identity import canonical_document, canonical_nit, supplier_key
 from veedor.functions.procurement import is_atypical, plausible
-from veedor.functions.published import as_amount, as_date, cleaned
+from veedor.functions.published import as_amount, as_date, as_integer, cleaned
 from veedor.operators.joins import lookup
 from veedor.operators.rows import derive, union_all
 from veedor.sources import datasets
@@ -33,7 +33,15 @@ _RULES = {
     "valor_adiciones": as_amount("valor_total_de_adiciones"),
     "valor_atipico": is_atypical(as_amount("cuantia_contrato")),
 }
-LEGACY_ROWS = Cleaning(datasets.LEGACY, columns=tuple(_RULES), rules=_RULES)
+
+# Not part of the clean table, but there for a job that names them.
+_TERM_RULES = {
+    "fecha_de_inicio": plausible(as_date("fecha_ini_ejec_contrato")),
+    "fecha_de_fin": plausible(as_date("fecha_fin_ejec_contrato")),
+    "dias_adicionados": as_integer("tiempo_adiciones_en_dias"),
+    "meses_adicionados": as_integer("tiempo_adiciones_en_meses"),
+}
+LEGACY_ROWS = Cleaning(datasets.LEGACY, columns=tuple(_RULES), rules=_RULES | _TERM_RULES)
 
 
 def legacy_contracts(raw: DataFrame, *columns: str) -> DataFrame:

@@ -8,17 +8,16 @@ from veedor.functions.expressions import literal, named, ratio, total
 from veedor.functions.procurement import IS_COMPETITIVE, IS_DIRECT, SMALL_PURCHASE, is_priced
 from veedor.metrics.indicators import KEYS
 from veedor.operators.ordering import cumulative_counts, greatest_row, over
+from veedor.operators.rows import derive
 
 CEILING = 40_000_000
 SPLIT_CONTRACTS = 3
 SPLIT_DAYS = 90
-SPLIT_INPUTS = (
-    "id_contrato",
-    "nit_entidad",
-    "contratista_key",
-    "fecha_de_firma",
-    "valor_del_contrato",
-)
+
+# The clean contract columns that the two searches for split purchases read.
+_SPLIT_FACTS = ("id_contrato", "nit_entidad", "fecha_de_firma", "valor_del_contrato")
+SPLIT_INPUTS = (*_SPLIT_FACTS, "contratista_key")
+FAMILY_INPUTS = (*_SPLIT_FACTS, "codigo_de_categoria_principal", "modalidad_de_contratacion")
 
 # The legal small-purchase ceilings in monthly minimum wages; a buyer's budget decides which.
 CEILING_STEPS = (28, 45, 65, 85, 100)
@@ -46,27 +45,21 @@ IS_SMALL_PURCHASE = f"(modalidad_de_contratacion = {literal(SMALL_PURCHASE)})"
 IS_LIGHT_PROCEDURE = f"({IS_SMALL_PURCHASE} OR {IS_DIRECT})"
 
 
-def split_purchases(
-    contracts: DataFrame,
-    ceiling: int = CEILING,
-    min_contracts: int = SPLIT_CONTRACTS,
-    days: int = SPLIT_DAYS,
+def _periods_over_ceiling(
+    contracts: DataFrame, purchase: str, ceiling: int, min_contracts: int, days: int
 ) -> DataFrame:
-    """Days on which a buyer's recent small contracts with one supplier together pass the ceiling.
-
-    Contracts are reduced to days first, so a window holds at most one row per calendar day.
-    """
-    pair = ["nit_entidad", "contratista_key"]
-    period = over(pair, "unix_date(fecha)", f"RANGE BETWEEN {days} PRECEDING AND CURRENT ROW")
+    """Contracts are reduced to days first, so a window holds at most one row per calendar day."""
+    keys = ["nit_entidad", purchase]
+    period = over(keys, "unix_date(fecha)", f"RANGE BETWEEN {days} PRECEDING AND CURRENT ROW")
     return (
-        contracts.select(*SPLIT_INPUTS)
-        .dropna(subset=[*pair, "fecha_de_firma"])
+        contracts.select(purchase, *_SPLIT_FACTS)
+        .dropna(subset=[*keys, "fecha_de_firma"])
         .where(f"valor_del_contrato > 0 AND valor_del_contrato <= {ceiling}")
         .distinct()
-        .groupBy(*pair, *named(fecha="fecha_de_firma"))
+        .groupBy(*keys, *named(fecha="fecha_de_firma"))
         .agg(*named(signed="count(*)", spend=total("valor_del_contrato")))
         .select(
-            *pair,
+            *keys,
             "fecha",
             *named(
                 n_contratos=f"sum(signed) {period}",
@@ -78,6 +71,31 @@ def split_purchases(
     )
 
 
+def split_purchases(
+    contracts: DataFrame,
+    ceiling: int = CEILING,
+    min_contracts: int = SPLIT_CONTRACTS,
+    days: int = SPLIT_DAYS,
+) -> DataFrame:
+    """Days on which a buyer's recent small contracts with one supplier pass the ceiling."""
+    return _periods_over_ceiling(contracts, "contratista_key", ceiling, min_contracts, days)
+
+
+def split_purchases_by_family(
+    contracts: DataFrame,
+    ceiling: int = CEILING,
+    min_contracts: int = SPLIT_CONTRACTS,
+    days: int = SPLIT_DAYS,
+) -> DataFrame:
+    """The same for small-purchase procedures in one product family, whoever the suppliers are.
+
+    The family is the first four of a category's eight digits.
+    """
+    family = r"regexp_substr(codigo_de_categoria_principal, r'(?<!\d)\d{4}(?=\d{4}(?!\d))')"
+    small = derive(contracts.where(IS_SMALL_PURCHASE), *_SPLIT_FACTS, familia=family)
+    return _periods_over_ceiling(small, "familia", ceiling, min_contracts, days)
+
+
 def bunching(contracts: DataFrame, ceiling: int = CEILING) -> DataFrame:
     """Per buyer, light-procedure contracts just under the ceiling against the bands beside it."""
 

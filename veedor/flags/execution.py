@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import clamped, named, ratio, total
 from veedor.functions.procurement import addition_fraction, addition_grade, working_days
+from veedor.metrics.calibration import NORMATIVE
 from veedor.operators.joins import lookup
+from veedor.operators.ordering import exact_percentiles
+from veedor.operators.staging import materialize
 
 # The law allows three working days for publishing a contract.
 PUBLICATION_DAYS = 3
@@ -19,6 +22,18 @@ ADDITION_COLUMNS = (
     "valor_del_contrato",
     "valor_adiciones",
 )
+EXTENSION_INPUTS = (
+    "uid",
+    "nit_entidad",
+    "tipo_de_contrato",
+    "fecha_de_inicio",
+    "fecha_de_fin",
+    "dias_adicionados",
+    "meses_adicionados",
+)
+
+# Contract terms count a month as this many days.
+DAYS_PER_MONTH = 30
 
 
 def publication_delays(legacy: DataFrame) -> DataFrame:
@@ -62,3 +77,29 @@ def value_additions(legacy: DataFrame) -> DataFrame:
     buyers = measurable.groupBy("nit_entidad").agg(*named(pct_entidad=habit))
     suppliers = measurable.groupBy("contratista_key").agg(*named(pct_contratista=habit))
     return lookup(lookup(graded, buyers, "nit_entidad"), suppliers, "contratista_key")
+
+
+def time_additions(legacy: DataFrame) -> DataFrame:
+    """Time added to each contract against its term, flagged if large and unusual for its type.
+
+    The older platform lists additions beside the agreed dates, which are taken as the original
+    term.
+    """
+    months, days = "coalesce(meses_adicionados, 0L)", "coalesce(dias_adicionados, 0L)"
+    extended = materialize(
+        legacy.select(
+            "uid",
+            "nit_entidad",
+            "tipo_de_contrato",
+            *named(
+                plazo_dias="datediff(fecha_de_fin, fecha_de_inicio)",
+                prorroga_dias=f"{DAYS_PER_MONTH} * {months} + {days}",
+                pct_prorroga=f"IF(plazo_dias > 0, {ratio('prorroga_dias', 'plazo_dias')}, NULL)",
+            ),
+        )
+    )
+    usual = exact_percentiles(extended, ["tipo_de_contrato"], "pct_prorroga", p90_tipo=0.9)
+    cutoff = f"nvl2(p90_tipo, greatest(p90_tipo, {NORMATIVE['rf11_min_pct']}), NULL)"
+    return lookup(extended, usual.drop("n"), "tipo_de_contrato").select(
+        "*", *named(rf11_flag=f"pct_prorroga > {cutoff}")
+    )

@@ -19,10 +19,11 @@ from veedor.flags import (
     markets,
     newcomers,
     planning,
+    procedures,
     relaunches,
     sanctions,
 )
-from veedor.functions.procurement import AS_OF, IS_COMPETITIVE
+from veedor.functions.procurement import AS_OF, IS_COMPETITIVE, IS_DIRECT
 from veedor.metrics import supplier_share
 from veedor.metrics.tender_flags import SINGLE_BID_INPUTS
 from veedor.operators.staging import materialize
@@ -54,6 +55,18 @@ def sole_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     return awards.sole_bidders(tenders, data.raw("proponentes"))
 
 
+def direct_award_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legal grounds that each buyer gives for its direct awards, against the national mix."""
+    contracts = Snapshot(spark, data_dir).contracts(*procedures.GROUND_INPUTS, where=IS_DIRECT)
+    return procedures.direct_award_grounds(contracts)
+
+
+def short_bidding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competitive tenders that left unusually little time between publication and deadline."""
+    tenders = Snapshot(spark, data_dir).latest_tenders(*procedures.PERIOD_INPUTS)
+    return procedures.short_bidding_periods(tenders)
+
+
 def low_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenders with few responses for their market, and markets where that is normal."""
     tenders = Snapshot(spark, data_dir).contested_tenders(
@@ -132,6 +145,12 @@ def value_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.value_additions(legacy)
 
 
+def time_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time added to the older platform's contracts, relative to their term."""
+    legacy = Snapshot(spark, data_dir).legacy_contracts(*execution.EXTENSION_INPUTS)
+    return execution.time_additions(legacy)
+
+
 def young_company_wins(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Large contracts won within a year of the company's entry in the business register."""
     data = Snapshot(spark, data_dir)
@@ -167,6 +186,15 @@ def split_purchases(
     return ceilings.split_purchases(contracts, ceiling, min_contracts, days)
 
 
+def split_purchases_by_family(
+    spark: SparkSession, data_dir: str, ceiling: int = ceilings.CEILING
+) -> DataFrame:
+    """Small purchases of one product family that together pass the ceiling, across suppliers."""
+    raw = Snapshot(spark, data_dir).raw("contratos").where(ceilings.IS_SMALL_PURCHASE)
+    contracts = CONTRACT_ROWS.typed(raw, *ceilings.FAMILY_INPUTS)
+    return ceilings.split_purchases_by_family(contracts, ceiling)
+
+
 def ceiling_bunching(
     spark: SparkSession, data_dir: str, ceiling: int = ceilings.CEILING
 ) -> DataFrame:

@@ -45,11 +45,11 @@ def shared_contact_lists(raw_register: DataFrame) -> DataFrame:
 def supplier_clusters(raw_register: DataFrame) -> DataFrame:
     """Each registered code with the smallest code that any chain of contacts connects it to."""
     linked = connected_components(_shared_contacts(raw_register).select("codigo", "smallest"))
-    sizes = linked.groupBy("component").agg(*named(size="count(*)"))
-    sized = lookup(linked, sizes, "component").withColumnRenamed("node", "codigo")
-    return lookup(raw_register.select("codigo").distinct(), sized, "codigo").select(
-        "codigo",
-        *named(cluster_id="coalesce(component, codigo)", n_proveedores="coalesce(size, 1)"),
+    codes = raw_register.selectExpr("codigo AS node").distinct()
+    return codes.join(linked, "node", "left").selectExpr(
+        "node AS codigo",
+        "coalesce(component, node) AS cluster_id",
+        "coalesce(size, 1) AS n_proveedores",
     )
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named
-from veedor.operators.joins import lookup
+from veedor.operators.joins import lookup, relabelled
 from veedor.operators.staging import materialize, staging
 
 
@@ -73,13 +73,6 @@ def _merges(links: DataFrame, total_weight: int) -> DataFrame:
     )
 
 
-def _moved(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    moves = merges.selectExpr(f"guest AS {column}", "host")
-    return rows.join(moves, column, "left").selectExpr(
-        f"* EXCEPT ({column}, host)", f"coalesce(host, {column}) AS {column}"
-    )
-
-
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.001) -> Division:
     """Divide the graph, until all the merges of a pass would together gain at most ``min_gain``.
 
@@ -96,12 +89,12 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.001) -> Division
             merges = stage(_merges(links, total_weight))
             if (merges.selectExpr("sum(gain)").first()[0] or 0) <= min_gain:
                 break
-            history.append(merges)
-            links = stage(_contracted(_moved(_moved(links, merges, "a"), merges, "b"), "a", "b"))
+            history.append(merges.drop("gain"))
+            links = stage(_contracted(relabelled(links, history[-1], "a", "b"), "a", "b"))
 
         placed = edges.selectExpr("node", "node AS place").distinct()
         for merges in history:
-            placed = _moved(placed, merges, "place")
+            placed = relabelled(placed, merges, "place")
         placed = stage(placed)
         names = placed.groupBy("place").agg(*named(community="min(node)"))
         left = lookup(placed, names, "place").selectExpr("true AS is_left", "node", "community")

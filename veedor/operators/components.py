@@ -1,50 +1,44 @@
-"""Connected components by alternating stars.
+"""Connected components by randomised contraction.
 
-Follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass roughly
-halves the length of a chain and never adds links, and neighbours are only ever aggregated to their
-minimum, so neither a long chain nor a giant component needs special care.
+Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass
+every node merges into whichever of itself and its neighbours has the smallest hash. That about
+halves a chain in whatever order its nodes are named, and finished components drop out, so the
+passes get ever smaller. Neighbours are only aggregated to a minimum, never gathered.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named
-from veedor.operators.joins import lookup
+from veedor.operators.joins import lookup, relabelled
 from veedor.operators.staging import materialize, staging
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(smallest="min(parent)"))
-
-
-def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return lookup(links, above, "parent").selectExpr("node", "coalesce(smallest, parent) AS parent")
+def _simple(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
 
 
-def _unite_parents(links: DataFrame) -> DataFrame:
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    a, b = (f"struct(xxhash64({seed}, {end}), {end} AS name)" for end in "ab")
     return (
-        lookup(links, _smallest_parents(links), "node")
-        .selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent")
-        .distinct()
+        links.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS candidate")
+        .groupBy("node")
+        .agg(*named(leader="min(candidate).name"))
     )
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node is either a root, or a leaf with a single parent."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    roles = ends.groupBy("node").agg(*named(is_child="bool_or(is_child)", degree="count(*)"))
-    return roles.where("is_child AND degree > 1").isEmpty()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge to another, its ``component``: the smallest node in it.
+    """For each ``node`` with an edge to another, its ``component`` and that component's ``size``.
 
-    ``edges`` has the two ends as its two columns, in either order.
+    ``edges`` has the two ends as its two columns. A component is named after its smallest node.
     """
-    ends = edges.toDF("a", "b").where("a <> b")
     with staging() as stage:
-        links = stage(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-        while not _are_stars(links):
-            links = stage(_unite_parents(_skip_to_grandparents(links)))
-        members = links.selectExpr("explode(array(node, parent)) AS node", "parent AS component")
-        return materialize(members.distinct())
+        links, passes = stage(_simple(edges.toDF("a", "b"))), []
+        while not passes or not links.isEmpty():
+            leaders = stage(_leaders(links, seed=len(passes)))
+            links = stage(_simple(relabelled(links, leaders, "a", "b")))
+            passes.append(leaders)
+        roots = stage(reduce(lambda later, first: relabelled(first, later, "leader"), passes[::-1]))
+        names = roots.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
+        return materialize(lookup(roots, names, "leader").drop("leader"))

@@ -37,6 +37,15 @@ def mark_present(rows: DataFrame, known: DataFrame, mark: str) -> DataFrame:
     return marked.withColumn(mark, F.expr(f"{mark} IS NOT NULL"))
 
 
+def relabelled(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
+    """Replace those values of the columns that ``mapping``, a table of old and new, lists."""
+    labels = mapping.toDF("old_label", "label")
+    for column in columns:
+        matched = rows.join(labels, F.expr(f"{column} = old_label"), "left")
+        rows = matched.withColumn(column, F.coalesce("label", column)).drop("old_label", "label")
+    return rows
+
+
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of frames with one row per key each, in one shuffle; null keys match."""
     stacked = union_all(frames)

@@ -17,6 +17,7 @@ from veedor.streaming.load_log import Load, load_state
 
 # The datasets that the clean layer is built from.
 MAIN_DATASETS = ("contratos", "procesos")
+LOAD_STATE = "raw/load_state"
 
 
 def load_datasets(
@@ -27,13 +28,13 @@ def load_datasets(
     page_size: int = PAGE_SIZE,
     restart: bool = False,
 ) -> DataFrame:
-    """Load each named dataset from its folder of pages under ``landing``; returns the state."""
+    """Load each named dataset from its folder of pages under ``landing``; stores the state."""
 
     def load(name: str) -> None:
         load_dataset(store, DATASETS[name], f"{landing}/{name}", where, page_size, restart)
 
     run_together(store.spark, *(partial(load, name) for name in names))
-    return load_state(store)
+    return store.write(LOAD_STATE, load_state(store))
 
 
 def contract_scope(department: str, signed_since: date) -> str:

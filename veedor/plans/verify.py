@@ -45,6 +45,11 @@ def reconcile_row_counts(store: Store, source: Source, names: Sequence[str]) ->
     return side_by_side(parts, ["dataset"]).selectExpr("*", "n_local - n_source AS diff")
 
 
+def report_row_counts(store: Store, source: Source, names: Sequence[str]) -> DataFrame:
+    """Write and return ``reconcile_row_counts`` on its own."""
+    return publish(store, "row_counts", reconcile_row_counts(store, source, names))
+
+
 def stored_raw_anchors(store: Store) -> DataFrame | None:
     """The anchors from the stored raw tables, or None if one is absent."""
     tables = (CONTRACTS.table, TENDERS.table)
