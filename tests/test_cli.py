@@ -6,6 +6,7 @@ import pytest
 
 from tests.rows import LOW_THRESHOLDS, contract, tender, write_page
 from veedor.cli import main
+from veedor.metrics.thresholds import THRESHOLDS_FILE
 from veedor.plans import metrics
 from veedor.sources import files
 from veedor.sources.datasets import CONTRACTS, TENDERS
@@ -44,7 +45,7 @@ def test_a_whole_build_and_then_a_stage_and_a_job_alone(spark, store, run, landi
 
     counts = run("metrics", "--calibrate", "--floors", 1, 1, 1)
     assert {row["tabla"]: row["n_filas"] for row in counts}["entidad_anio"] == 2
-    calibrated = files.read_text(spark, store.path(metrics.THRESHOLDS_FILE))
+    calibrated = files.read_text(spark, store.path(THRESHOLDS_FILE))
     assert store.read(metrics.BUILD_RECORD).first().umbrales == calibrated != LOW_THRESHOLDS.text
 
     result = run("run", "metrics.tender_metrics")
@@ -61,7 +62,11 @@ def test_a_scoped_load_is_verified_under_its_own_filter(run, landing):
     assert report["metrics_anchors"] == {"status": "metrics not built"}
 
 
-def test_a_stage_without_its_input_says_what_is_missing(run, capsys):
+@pytest.mark.parametrize(
+    ("command", "missing"),
+    [("transform", "raw/contratos"), ("metrics", "umbrales.json"), ("run core.x", "core.x")],
+)
+def test_a_command_without_its_input_says_what_is_missing(run, capsys, command, missing):
     with pytest.raises(SystemExit):
-        run("transform")
-    assert "raw/contratos" in capsys.readouterr().err
+        run(*command.split())
+    assert missing in capsys.readouterr().err

@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -76,6 +77,14 @@ def test_features_ignore_the_outcome(spark):
     assert one == other
 
 
+@pytest.mark.parametrize(("bids", "chance"), [(1, 1.0), (4, 0.0)])
+def test_a_history_with_one_outcome_predicts_that_outcome(spark, bids, chance):
+    raw = raw_table(spark, TENDERS, [tender(1, bids), tender(2, bids, nit_entidad="7")])
+    examples = single_bid_model.examples(TENDER_ROWS.typed(raw, *single_bid_model.INPUTS))
+    scored = single_bid_model.score(single_bid_model.train(examples), examples)
+    assert_rows(scored.select("probabilidad"), [(chance,)] * 2)
+
+
 def test_without_earlier_tenders_the_chances_are_even(spark, tiny_data_dir):
     scored = queries.single_bid_risk(spark, tiny_data_dir, scored_from=date.min)
     assert_rows(scored.select("probabilidad").distinct(), [(0.5,)])

@@ -9,6 +9,7 @@ from tests.rows import contract, raw_table, write_page
 from veedor.sources import files
 from veedor.sources.csv import read_exports, read_pages, write_csv
 from veedor.sources.datasets import COLUMN_ALIASES, CONTRACTS
+from veedor.sources.reports import MAX_REPORT_ROWS, publish
 
 # Made up for the test: text that breaks careless CSV handling.
 AWKWARD_TEXTS = [
@@ -55,6 +56,13 @@ def test_a_missing_table_is_named(store):
         store.read("core/contratos")
 
 
+def test_a_report_too_large_for_one_file_points_to_all_its_rows(spark, store):
+    n_rows = MAX_REPORT_ROWS + 5
+    assert publish(store, "large", spark.range(n_rows), cap=7).count() == n_rows
+    report = store.read_report("large")
+    assert (report["cap"], spark.read.json(report["rows_folder"]).count()) == (7, n_rows)
+
+
 def test_a_written_file_can_be_edited_by_hand(spark, tmp_path):
     path = str(tmp_path / "new" / "file.json")
     files.write_text(spark, path, "Boyacá")

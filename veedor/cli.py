@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from typing import Any
 
@@ -18,6 +18,19 @@ from veedor.sources.reports import records
 from veedor.sources.store import Store
 from veedor.streaming.load import PAGE_SIZE, FilterConflict
 
+_JOB_PACKAGES = "core flags learning metrics network plans quality streaming territory".split()
+
+
+def _jobs() -> dict[str, Callable]:
+    """The public functions of every package's ``queries`` module, as ``package.function``."""
+    found = {}
+    for package in _JOB_PACKAGES:
+        module = import_module(f"veedor.{package}.queries")
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            if job.__module__ == module.__name__ and not name.startswith("_"):
+                found[f"{package}.{name}"] = job
+    return found
+
 
 def _thresholds_path(store: Store, options: argparse.Namespace) -> str:
     return options.thresholds or store.path(THRESHOLDS_FILE)
@@ -25,6 +38,7 @@ def _thresholds_path(store: Store, options: argparse.Namespace) -> str:
 
 def _load(store: Store, options: argparse.Namespace) -> Any:
     """Load CSV pages into the raw tables; resumes an unfinished load."""
+    register_rules(store.spark)
     names = options.dataset or ingest.MAIN_DATASETS
     state = ingest.load_datasets(
         store, options.landing, names, options.where, options.page_size, options.restart
@@ -47,6 +61,7 @@ def _metrics(store: Store, options: argparse.Namespace) -> Any:
 
 def _verify(store: Store, options: argparse.Namespace) -> Any:
     """Reconcile row counts with the pages, and recompute the anchor figures."""
+    register_rules(store.spark)
     return verify.verify(store, build.landed_pages(store, options.landing), list(DATASETS))
 
 
@@ -58,8 +73,7 @@ def _build(store: Store, options: argparse.Namespace) -> Any:
 
 def _run(store: Store, options: argparse.Namespace) -> Any:
     """Run one job on the raw tables, and store its result with whatever else it writes."""
-    package, _, name = options.job.partition(".")
-    job = getattr(import_module(f"veedor.{package}.queries"), name)
+    job = _jobs()[options.job]
     output = Store(store.spark, store.path(f"jobs/{options.job}"))
     extras = {"root": output.root} if "root" in inspect.signature(job).parameters else {}
     result = output.write("result", job(store.spark, options.data or store.root, **extras))
@@ -67,7 +81,7 @@ def _run(store: Store, options: argparse.Namespace) -> Any:
 
 
 _OPTIONS = {
-    "job": {"help": "package and function in its queries module, such as flags.split_purchases"},
+    "job": {"choices": list(_jobs()), "metavar": "JOB", "help": "one of: %(choices)s"},
     "--data": {"help": "folder of raw Parquet tables to read instead of the store's own"},
     "--landing": {"required": True, "help": "folder with one subfolder of CSV pages per dataset"},
     "--dataset": {
@@ -116,10 +130,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("veedor").setLevel(logging.INFO)
-    spark = build_session()
-    register_rules(spark)
     try:
-        result = options.run(Store(spark, options.store), options)
+        result = options.run(Store(build_session(), options.store), options)
     except (FilterConflict, FileNotFoundError) as refusal:
         parser.exit(1, f"veedor: {refusal}\n")
     print(json.dumps(result, ensure_ascii=False, indent=2, default=str))

@@ -8,6 +8,7 @@ from veedor.metrics.calibration import NORMATIVE
 from veedor.metrics.tender_flags import IS_CONTESTED
 from veedor.operators.joins import lookup
 from veedor.operators.ordering import exact_percentiles
+from veedor.operators.staging import materialize
 
 MARKET = ("categoria", "departamento")
 CONTRACT_MARKET = ("codigo_de_categoria_principal", "departamento")
@@ -31,7 +32,7 @@ def _priced_by_market(contracts: DataFrame) -> DataFrame:
 def low_competition(tenders: DataFrame) -> DataFrame:
     """Competitive awarded tenders with few responses for their market, and thin markets."""
     responses = "respuestas_al_procedimiento"
-    answered = (
+    answered = materialize(
         tenders.where(f"{IS_CONTESTED} AND {responses} IS NOT NULL")
         .selectExpr(
             "id_del_proceso",

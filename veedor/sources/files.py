@@ -24,6 +24,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

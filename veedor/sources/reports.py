@@ -1,4 +1,4 @@
-"""JSON reports of small summary tables."""
+"""JSON reports of summary tables."""
 
 from typing import Any
 
@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 
-MAX_REPORT_ROWS = 100_000
+MAX_REPORT_ROWS = 10_000
 
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:
-    """The rows of a summary as dictionaries; refuses a table that is too large for a report."""
+    """The rows of a summary of fixed size as dictionaries; refuses a larger table."""
     rows = summary.take(MAX_REPORT_ROWS + 1)
     if len(rows) > MAX_REPORT_ROWS:
         raise ValueError(f"a report holds at most {MAX_REPORT_ROWS} rows; store this as a table")
@@ -19,7 +19,16 @@ def records(summary: DataFrame) -> list[dict[str, Any]]:
 
 
 def publish(store: Store, name: str, summary: DataFrame, **parameters: Any) -> DataFrame:
-    """Write a summary and the parameters behind it as a report, and return the reported rows."""
-    rows = records(summary)
-    store.write_report(name, {**parameters, "rows": rows})
-    return literal_table(store.spark, [tuple(row.values()) for row in rows], summary.schema)
+    """Write a summary and the parameters behind it as a report, and return the reported rows.
+
+    If there are too many rows for one file, Spark writes them as JSON lines, and the report names
+    their folder.
+    """
+    rows = summary.take(MAX_REPORT_ROWS + 1)
+    if len(rows) > MAX_REPORT_ROWS:
+        folder = store.next_folder(f"reports/{name}")
+        summary.write.json(folder)
+        store.write_report(name, {**parameters, "rows_folder": folder})
+        return summary
+    store.write_report(name, {**parameters, "rows": [row.asDict() for row in rows]})
+    return literal_table(store.spark, rows, summary.schema)
