@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.rows import LOW_THRESHOLDS
 from veedor.flags.queries import award_near_budget
-from veedor.metrics.queries import direct_award_share
+from veedor.metrics import supplier_share
+from veedor.snapshot import Snapshot
 from veedor.territory.queries import single_bid_by_municipality
 
 
@@ -45,5 +47,15 @@ def test_long_texts_are_fingerprinted_but_not_shuffled(plan_of):
 
 
 def test_two_uses_of_clean_contracts_share_one_scan(plan_of):
-    scans = _scans(plan_of(direct_award_share))
-    assert sum("raw_contratos" in scan for scan in scans) == 1
+    def job(session, data_dir):
+        contracts = Snapshot(session, data_dir).contracts(*supplier_share.INPUTS)
+        return supplier_share.supplier_share_metrics(contracts, LOW_THRESHOLDS)
+
+    assert len(_scans(plan_of(job))) == 1
+
+
+def test_cleaning_strips_a_tax_number_only_once(spark, tiny_data_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    Snapshot(session, tiny_data_dir).contracts("nit_entidad").explain("codegen")
+    assert capsys.readouterr().out.count(".matcher(") == 1

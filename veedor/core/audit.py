@@ -6,6 +6,7 @@ from veedor.core.contracts import CONTRACT_ROWS
 from veedor.functions.expressions import named
 from veedor.functions.identity import canonical_nit, check_digit
 from veedor.functions.published import as_amount, as_boolean, as_date, as_integer, cleaned
+from veedor.operators.rows import derive
 
 AUDITED_COLUMNS = ("fecha_de_firma", "valor_del_contrato", "dias_adicionados", "es_pyme")
 
@@ -31,32 +32,24 @@ def value_readings(raw: DataFrame, columns: tuple[str, ...] = AUDITED_COLUMNS) -
 
 def nit_readings(raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
     """Each published buyer tax number with its canonical form and that form's check digit."""
-    published = (
-        raw_contracts.selectExpr("nit_entidad AS raw_nit")
-        .union(raw_tenders.select("nit_entidad"))
-        .where("raw_nit IS NOT NULL")
-        .groupBy("raw_nit")
-        .agg(*named(n_rows="count(*)"))
-    )
-    return published.select(
-        "raw_nit",
-        *named(
-            nit=canonical_nit("raw_nit"),
-            check_digit=f"IF(length(nit) = 9, {check_digit('nit')}, NULL)",
-        ),
-        "n_rows",
+    published = raw_contracts.select("nit_entidad").union(raw_tenders.select("nit_entidad"))
+    digit = f"IF(length(nit) = 9, {check_digit('nit')}, NULL)"
+    return (
+        derive(published.dropna(), raw_nit="nit_entidad", nit=canonical_nit("nit_entidad"))
+        .groupBy("raw_nit", "nit")
+        .agg(*named(check_digit=digit, n_rows="count(*)"))
     )
 
 
 def supplier_readings(raw_contracts: DataFrame) -> DataFrame:
     """Each published pair of document type and number with the supplier that it resolves to."""
-    pair = ("tipodocproveedor", "documento_proveedor")
-    return CONTRACT_ROWS.typed(
-        raw_contracts.groupBy(*pair).agg(*named(n_rows="count(*)")),
-        *pair,
+    resolved = CONTRACT_ROWS.typed(
+        raw_contracts,
+        "tipodocproveedor",
+        "documento_proveedor",
         "tipo_documento_contratista",
         "documento_contratista",
         "contratista_resuelto",
         "contratista_key",
-        "n_rows",
     )
+    return resolved.groupBy(resolved.columns).agg(*named(n_rows="count(*)"))

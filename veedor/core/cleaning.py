@@ -10,6 +10,9 @@ from veedor.functions.expressions import named
 from veedor.operators.rows import derive, distinct_by_content
 from veedor.sources.datasets import Dataset
 
+# Rows of more columns go straight to a table, and passing them through ``derive`` only copies them.
+_WIDE = 30
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -25,10 +28,10 @@ class Cleaning:
         It reads only the raw columns behind them, so it is the cheaper choice for a job that
         repeated rows cannot affect.
         """
-        if not columns:
-            # Whole rows go straight to a table, with no filter to keep off the expressions.
-            return raw.select(*named(**self._expressions(columns)))
-        return derive(raw, **self._expressions(columns))
+        expressions = self._expressions(columns)
+        if len(expressions) > _WIDE:
+            return raw.select(*named(**expressions))
+        return derive(raw, **expressions)
 
     def clean(self, raw: DataFrame, *columns: str) -> DataFrame:
         """Like ``typed``, but rows equal in all published columns count once.
@@ -36,10 +39,13 @@ class Cleaning:
         Rows are compared before cleaning, so clean rows may still repeat. On a stream, Spark
         remembers the rows it has seen.
         """
-        words = set(re.findall(r"\w+", " ".join(self._expressions(columns).values())))
-        published = self.dataset.published
-        needed = [name for name in published if name in words or name == self.dataset.natural_key]
+        expressions, published = self._expressions(columns), self.dataset.published
+        words = {self.dataset.natural_key, *re.findall(r"\w+", " ".join(expressions.values()))}
+        needed = [name for name in published if name in words]
         distinct = distinct_by_content(self.dataset.pinned(raw), published, needed)
+        if len(expressions) <= _WIDE:
+            # Folded into the aggregation, the rules would no longer share their common parts.
+            distinct = derive(distinct, "*")
         return self.typed(distinct, *columns)
 
     def _expressions(self, columns: tuple[str, ...]) -> dict[str, str]:

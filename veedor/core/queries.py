@@ -68,7 +68,9 @@ def buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataF
 def suppliers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The supplier master."""
     contracts = Snapshot(spark, data_dir).contracts(*masters.SUPPLIER_INPUTS)
-    return Store(spark, root).write(transform.SUPPLIERS, masters.supplier_master(contracts))
+    with staging() as stage:
+        master = masters.supplier_master(stage(contracts))
+        return Store(spark, root).write(transform.SUPPLIERS, master)
 
 
 def legacy_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

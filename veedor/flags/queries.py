@@ -113,14 +113,14 @@ def beneficiary_spend(spark: SparkSession, data_dir: str, root: str | None = Non
 def beneficiary_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing twelve-month share of a buyer's spend, after splitting consortia into members."""
     data = Snapshot(spark, data_dir)
-    contracts = data.contracts(*beneficiaries.INPUTS)
+    contracts = materialize(data.contracts(*beneficiaries.INPUTS))
     return beneficiaries.trailing_shares(contracts, weighted_members(data.raw("grupos")))
 
 
 def beneficiary_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly concentration per buyer with and without splitting consortia."""
     data = Snapshot(spark, data_dir)
-    contracts = data.contracts("contratista_key", *beneficiaries.INPUTS)
+    contracts = materialize(data.contracts("contratista_key", *beneficiaries.INPUTS))
     return beneficiaries.yearly_concentration(contracts, weighted_members(data.raw("grupos")))
 
 
@@ -142,7 +142,7 @@ def late_publication(spark: SparkSession, data_dir: str, root: str | None = None
 def value_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value added to the older platform's contracts, graded against the legal cap."""
     legacy = Snapshot(spark, data_dir).legacy_contracts(*execution.ADDITION_COLUMNS)
-    return execution.value_additions(legacy)
+    return execution.value_additions(materialize(legacy))
 
 
 def time_additions(spark: SparkSession, data_dir: str) -> DataFrame:

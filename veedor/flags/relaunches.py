@@ -30,14 +30,15 @@ _ATTEMPT = (*_PURCHASE, "fecha_de_publicacion")
 def _launches(tenders: DataFrame) -> DataFrame:
     """Published tenders with their outcome, and a hash of what they set out to buy."""
     wording = f"concat_ws('|', {', '.join(folded_name(cleaned(part)) for part in _WORDING)})"
-    purchase = f"sha2(concat_ws('|', {wording}, {cleaned('codigo_principal_de_categoria')}), 256)"
+    purchase = f"sha2(concat_ws('|', wording, {cleaned('codigo_principal_de_categoria')}), 256)"
     failed = " OR ".join(one_of(state, FAILED_STATES) for state in _STATES)
+    published = tenders.where(f"estado_del_procedimiento IS DISTINCT FROM {literal(DRAFT)}")
     return derive(
-        tenders.where(f"estado_del_procedimiento IS DISTINCT FROM {literal(DRAFT)}"),
+        published.select("*", *named(wording=wording)),
         *_KEPT,
         fallido=f"({failed}) IS TRUE AND adjudicado IS NOT TRUE",
         single_bid=SINGLE_BID,
-        purchase=f"IF({wording} IN ('', '|'), NULL, {purchase})",
+        purchase=f"IF(wording IN ('', '|'), NULL, {purchase})",
     ).dropna(subset=_ATTEMPT)
 
 

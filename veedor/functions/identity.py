@@ -38,14 +38,19 @@ def _ends_in_check_digit(number: str) -> str:
     return f"length({number}) = 10 AND {_digit(number, 10)} = {check_digit(number)}"
 
 
-def _unless_blank(number: str) -> str:
-    return f"IF({number} IN ('', '0'), NULL, {number})"
+def _bare_nit(number: str) -> str:
+    return f"IF({_ends_in_check_digit(number)}, substr({number}, 1, 9), {number})"
+
+
+def _is_blank(number: str) -> str:
+    # Naming the number twice in a rule's first test makes Spark compute it once for all branches.
+    return f"({number} = '' OR {number} = '0')"
 
 
 def canonical_nit(text: str) -> str:
     """The digits of a tax number, without a tenth one that verifies as its check digit."""
     number = digits(text)
-    return f"IF({_ends_in_check_digit(number)}, substr({number}, 1, 9), {_unless_blank(number)})"
+    return f"IF({_is_blank(number)}, NULL, {_bare_nit(number)})"
 
 
 def is_company(document_type: str) -> str:
@@ -59,14 +64,13 @@ def canonical_document(document_type: str, document: str) -> str:
     Only a NIT can lose a check digit: one in ten personal ids of ten digits would verify by
     chance. Foreign documents keep their letters.
     """
-    number = digits(document)
-    return rf"""CASE
-        WHEN {is_company(document_type)} AND {_ends_in_check_digit(number)}
-            THEN substr({number}, 1, 9)
-        WHEN {is_company(document_type)} THEN {_unless_blank(number)}
-        WHEN {is_placeholder(document)} THEN NULL
-        WHEN {number} = '' OR {document} RLIKE r'[^0-9.,\s-]' THEN trim({document})
-        ELSE {number}
+    number, company = digits(document), is_company(document_type)
+    punctuated = rf"{number} <> '' AND {document} NOT RLIKE r'[^0-9.,\s-]'"
+    return f"""CASE
+        WHEN {_is_blank(number)} AND ({company} OR {is_placeholder(document)}) THEN NULL
+        WHEN {company} THEN {_bare_nit(number)}
+        WHEN {document} = {number} OR {punctuated} THEN {number}
+        ELSE trim({document})
     END"""
 
 

@@ -30,25 +30,27 @@ from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 
 
-def _indicator_inputs(
+def _with_levels(
     data: Snapshot, contract_columns: Sequence[str] = (), tender_columns: Sequence[str] = ()
-) -> list[DataFrame]:
-    """Contracts and tenders, cleaned once for all the indicators and the buyer's level."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Contracts and tenders, each cleaned once for all its uses, and each buyer's level."""
     clean = (
-        data.contracts("orden", *indicators.CONTRACT_INPUTS, *contract_columns),
-        data.tenders("ordenentidad", *indicators.TENDER_INPUTS, *tender_columns),
+        data.contracts("nit_entidad", "orden", *contract_columns),
+        data.tenders("nit_entidad", "ordenentidad", *tender_columns),
     )
-    return each_together(materialize, clean)
-
-
-def _indicators(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
-    levels = masters.buyer_levels(contracts, tenders)
-    return indicators.buyer_year_indicators(contracts, tenders, levels)
+    contracts, tenders = each_together(materialize, clean)
+    return contracts, tenders, masters.buyer_levels(contracts, tenders)
 
 
-def _contracts_and_levels(data: Snapshot) -> tuple[DataFrame, DataFrame]:
-    contracts = data.contracts("orden", *indicators.CONTRACT_INPUTS)
-    return contracts, masters.buyer_levels(contracts, data.tenders("nit_entidad", "ordenentidad"))
+def _indicator_inputs(
+    data: Snapshot, contract_columns: tuple[str, ...] = (), tender_columns: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like ``_with_levels``, with the columns of all indicators besides the given ones."""
+    return _with_levels(
+        data,
+        indicators.CONTRACT_INPUTS + contract_columns,
+        indicators.TENDER_INPUTS + tender_columns,
+    )
 
 
 def threshold_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def contract_metrics(spark: SparkSession, data_dir: str, root: str | None = None
 def supplier_shares(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each supplier's share of a buyer's spend over the trailing twelve months."""
     data = Snapshot(spark, data_dir)
-    contracts = data.contracts(*supplier_share.INPUTS)
+    contracts = materialize(data.contracts(*supplier_share.INPUTS))
     shares = supplier_share.supplier_share_metrics(contracts, data.thresholds())
     return Store(spark, root).write(tables.SUPPLIER_SHARES, shares)
 
@@ -82,7 +84,7 @@ def supplier_shares(spark: SparkSession, data_dir: str, root: str | None = None)
 def buyer_year_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Single bidding, direct awards, concentration, seasonality and opacity per buyer and year."""
     data = Snapshot(spark, data_dir)
-    contracts, tenders = _indicator_inputs(
+    contracts, tenders, _ = _indicator_inputs(
         data, masters.BUYER_CONTRACT_INPUTS, masters.BUYER_TENDER_INPUTS
     )
     buyers = masters.buyer_master(contracts, tenders)
@@ -94,8 +96,7 @@ def buyer_year_metrics(spark: SparkSession, data_dir: str, root: str | None = No
 def single_bid_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each buyer-year's competitive awarded tenders that drew one bid."""
     data = Snapshot(spark, data_dir)
-    tenders = data.tenders("ordenentidad", *indicators.TENDER_INPUTS)
-    levels = masters.buyer_levels(data.contracts("nit_entidad", "orden"), tenders)
+    _, tenders, levels = _with_levels(data, tender_columns=indicators.TENDER_INPUTS)
     shares = lookup(indicators.tender_shares(tenders), levels, "nit_entidad")
     return buyer_flags.one_flag(shares, data.thresholds(), "rf01_flag")
 
@@ -103,7 +104,7 @@ def single_bid_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_award_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each buyer-year's contracts that was awarded directly, by count and value."""
     data = Snapshot(spark, data_dir)
-    contracts, levels = _contracts_and_levels(data)
+    contracts, _, levels = _with_levels(data, indicators.CONTRACT_INPUTS)
     shares = lookup(indicators.contract_shares(contracts), levels, "nit_entidad")
     return buyer_flags.one_flag(shares, data.thresholds(), "rf02_flag", *buyer_flags.ACTIVITY)
 
@@ -118,7 +119,7 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def december_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each buyer-year's value that was signed in December."""
     data = Snapshot(spark, data_dir)
-    contracts, levels = _contracts_and_levels(data)
+    contracts, _, levels = _with_levels(data, indicators.CONTRACT_INPUTS)
     shares = lookup(indicators.contract_shares(contracts), levels, "nit_entidad")
     return buyer_flags.one_flag(shares, data.thresholds(), "rf08_flag")
 
@@ -128,7 +129,7 @@ def pre_election_spike(
 ) -> DataFrame:
     """The rush of direct awards just before the pre-election ban on them starts."""
     data = Snapshot(spark, data_dir)
-    contracts, levels = _contracts_and_levels(data)
+    contracts, _, levels = _with_levels(data, indicators.CONTRACT_INPUTS)
     ratios = lookup(indicators.pre_election_ratio(contracts, ban_starts), levels, "nit_entidad")
     return buyer_flags.one_flag(ratios, data.thresholds(), "rf08_flag_preelectoral")
 
@@ -152,13 +153,14 @@ def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "nit_entidad STRING, anio INT, bandera STRING, antes BOOLEAN, despues BOOLEAN"
         return literal_table(spark, [], schema)
     after, before = versions
-    return buyer_flags.flag_changes(_indicators(*_indicator_inputs(data)), before, after)
+    measured = indicators.buyer_year_indicators(*_indicator_inputs(data))
+    return buyer_flags.flag_changes(measured, before, after)
 
 
 def buyer_cutoffs(spark: SparkSession, data_dir: str, floors: Floors = Floors()) -> DataFrame:
     """Cutoffs of the buyer-year indicators per administrative level."""
-    contracts, tenders = _indicator_inputs(Snapshot(spark, data_dir))
-    return calibration.buyer_cutoffs(_indicators(contracts, tenders), floors)
+    measured = indicators.buyer_year_indicators(*_indicator_inputs(Snapshot(spark, data_dir)))
+    return calibration.buyer_cutoffs(measured, floors)
 
 
 def row_cutoffs(spark: SparkSession, data_dir: str, floors: Floors = Floors()) -> DataFrame:
@@ -172,10 +174,11 @@ def calibrated_thresholds(
     spark: SparkSession, data_dir: str, root: str | None = None, floors: Floors = Floors()
 ) -> DataFrame:
     """Derive and write a complete thresholds file, and return its numbers."""
-    contracts, tenders = _indicator_inputs(
+    contracts, tenders, levels = _indicator_inputs(
         Snapshot(spark, data_dir), calibration.CONTRACT_INPUTS, calibration.TENDER_INPUTS
     )
-    thresholds = calibration.calibrate(_indicators(contracts, tenders), contracts, tenders, floors)
+    measured = indicators.buyer_year_indicators(contracts, tenders, levels)
+    thresholds = calibration.calibrate(measured, contracts, tenders, floors)
     thresholds.write(spark, Store(spark, root).path(THRESHOLDS_FILE))
     return literal_table(spark, thresholds.rows(), ROW_SCHEMA)
 
@@ -184,9 +187,10 @@ def composite_risk(spark: SparkSession, data_dir: str, root: str | None = None)
     """Rank buyers each year by the share of their flags that fire; stored with its thresholds."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
     thresholds = data.thresholds()
-    contracts, tenders = _indicator_inputs(data)
+    contracts, tenders, levels = _indicator_inputs(data)
+    measured = indicators.buyer_year_indicators(contracts, tenders, levels)
     scores = composite.risk_scores(
-        buyer_flags.with_flags(_indicators(contracts, tenders), thresholds),
+        buyer_flags.with_flags(measured, thresholds),
         supplier_share.supplier_share_metrics(contracts, thresholds),
     )
     table = "metrics/ranking"

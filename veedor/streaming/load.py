@@ -46,7 +46,7 @@ class Progress:
 def _append_pages(load: Load, dataset: Dataset, pages: DataFrame, batch: int) -> int:
     """Store and note a batch's rows in scope, counting them while they are written."""
     seen = Observation()
-    last_id = f"max_by({dataset.row_id}, struct(page, line))"
+    last_id = f"max_by({dataset.row_id}, struct(landed, line))"
     in_scope = (
         pages.withColumn("line", F.monotonically_increasing_id())
         .where(load.where or "true")
@@ -103,7 +103,7 @@ def load_dataset(
         .options(**PAGE_OPTIONS, **NEVER_TOO_OLD)
         .option("maxFilesPerTrigger", max(1, commit_rows // page_size))
         .csv(pages)
-        .selectExpr("*", "struct(_metadata.file_modification_time, _metadata.file_path) AS page")
+        .selectExpr("*", "_metadata.file_modification_time AS landed")
     )
     catch_up(stream.writeStream.foreachBatch(commit), store.stream_checkpoint(dataset.table))
     load.finish()
