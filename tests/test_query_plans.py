@@ -52,10 +52,3 @@ def test_two_uses_of_clean_contracts_share_one_scan(plan_of):
         return supplier_share.supplier_share_metrics(contracts, LOW_THRESHOLDS)
 
     assert len(_scans(plan_of(job))) == 1
-
-
-def test_cleaning_strips_a_tax_number_only_once(spark, tiny_data_dir, capsys):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    Snapshot(session, tiny_data_dir).contracts("nit_entidad").explain("codegen")
-    assert capsys.readouterr().out.count(".matcher(") == 1

@@ -10,9 +10,6 @@ from veedor.functions.expressions import named
 from veedor.operators.rows import derive, distinct_by_content
 from veedor.sources.datasets import Dataset
 
-# Rows of more columns go straight to a table, and passing them through ``derive`` only copies them.
-_WIDE = 30
-
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -29,7 +26,8 @@ class Cleaning:
         repeated rows cannot affect.
         """
         expressions = self._expressions(columns)
-        if len(expressions) > _WIDE:
+        if not columns:
+            # Whole rows go straight to a table, with no filter to keep off the expressions.
             return raw.select(*named(**expressions))
         return derive(raw, **expressions)
 
@@ -43,9 +41,6 @@ class Cleaning:
         words = {self.dataset.natural_key, *re.findall(r"\w+", " ".join(expressions.values()))}
         needed = [name for name in published if name in words]
         distinct = distinct_by_content(self.dataset.pinned(raw), published, needed)
-        if len(expressions) <= _WIDE:
-            # Folded into the aggregation, the rules would no longer share their common parts.
-            distinct = derive(distinct, "*")
         return self.typed(distinct, *columns)
 
     def _expressions(self, columns: tuple[str, ...]) -> dict[str, str]:

@@ -25,7 +25,7 @@ RULES = {rule.__name__: rule for rule in _RETURN_TYPES}
 def register_rules(spark: SparkSession, *names: str) -> None:
     """Create the named rules, or all, as temporary SQL functions under their Python names.
 
-    Spark inlines SQL functions, so ``SELECT canonical_nit(nit_entidad)`` runs as generated code.
+    Spark inlines SQL functions, so ``SELECT canonical_nit(nit_entidad)`` calls no Python.
     """
     for name in names or RULES:
         rule = RULES[name]

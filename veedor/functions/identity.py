@@ -21,21 +21,21 @@ def significant_digits(text: str) -> str:
     return f"IF({text} RLIKE '[1-9]', {digits(text)}, NULL)"
 
 
-def _digit(number: str, position: int) -> str:
-    return f"(ascii(substr({number}, {position}, 1)) - {ord('0')})"
-
-
 def check_digit(number: str) -> str:
-    """The check digit of the first nine digits of a number."""
-    weighted = " + ".join(
-        f"{_digit(number, position)} * {weight}" for position, weight in enumerate(CHECK_WEIGHTS, 1)
-    )
+    """The check digit of the first nine digits of a number.
+
+    A loop over the weights measures faster than nine terms of generated code, which take long to
+    compile although few rows reach them.
+    """
+    weights = ", ".join(map(str, CHECK_WEIGHTS))
+    first_nine = f"split(substr({number}, 1, 9), '')"
+    products = f"zip_with({first_nine}, array({weights}), (a, b) -> try_cast(a AS INT) * b)"
     by_remainder = ", ".join(str(rest if rest < 2 else 11 - rest) for rest in range(11))
-    return f"get(array({by_remainder}), pmod({weighted}, 11))"
+    return f"get(array({by_remainder}), aggregate({products}, 0, (a, b) -> a + b) % 11)"
 
 
 def _ends_in_check_digit(number: str) -> str:
-    return f"length({number}) = 10 AND {_digit(number, 10)} = {check_digit(number)}"
+    return f"length({number}) = 10 AND endswith({number}, string({check_digit(number)}))"
 
 
 def _bare_nit(number: str) -> str:

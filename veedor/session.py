@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_SETTINGS = {
     # Split the partition of a dominant buyer or supplier even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and the cleaning of a wide table can exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never forget a row, so their state must live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
