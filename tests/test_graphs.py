@@ -99,7 +99,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
 
 def test_nearest_sources_with_ties_and_unreachable_nodes(spark):
     hubs = [(1, 5), (2, 5), (5, 6, 7, 8), (8, 9), (9, 10), (10, 3, 11), (20, 21)]
-    hubs += itertools.pairwise([7, *range(40, 52)])
+    hubs += [*itertools.pairwise([7, *range(40, 46)]), (6, 9, *range(60, 66)), range(65, 72)]
     sources = [2, 1, 3, 30, 1]
     memberships = [(node, hub) for hub, nodes in enumerate(hubs) for node in nodes]
     edges = [pair for nodes in hubs for pair in itertools.combinations(nodes, 2)]

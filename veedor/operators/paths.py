@@ -1,37 +1,57 @@
-"""Shortest distances in a graph that is given by what its nodes share."""
+"""Shortest distances in a graph that is given by what its nodes share.
+
+The search goes outwards one layer at a time. Each layer is stored, so Spark knows when it is small
+enough to broadcast, and a late step then costs one scan of the arcs and no shuffle of them.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veedor.functions.expressions import named
 from veedor.operators.joins import lookup
 from veedor.operators.rows import union_all
 from veedor.operators.staging import materialize, staging
 
+# Members of a hub up to this size point at each other. Those of a larger one point at the hub,
+# which takes an extra step to cross but never pairs them.
+_SMALL_HUB = 4
+
+
+def _arcs(small: DataFrame, large: DataFrame) -> DataFrame:
+    """The ways out of each ``start``: to another ``node``, or into a large ``hub``."""
+    direct = small.toDF("start", "hub").join(small, "hub").where("start <> node").drop("hub")
+    return union_all([direct, large.toDF("start", "hub")])
+
+
+def _first_reached(visits: list[DataFrame], hops: int) -> DataFrame:
+    """The nodes and hubs whose earliest visit took ``hops``, each with its smallest origin."""
+    earliest = named(hops="min(hops)", origin="min(origin)")
+    return union_all(visits).groupBy("node", "hub").agg(*earliest).where(f"hops = {hops}")
+
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each reachable ``node``, the ``hops`` to the nearest source and that ``origin``.
 
-    ``memberships`` has the columns ``node`` and ``hub``, and nodes of one hub are adjacent. The
-    search goes from nodes to hubs and back, so a hub's members are never paired. Of equally near
-    sources the smallest wins. Each step handles only the nodes found by the last, and a neighbour
-    of those can only be new or in the last two layers.
+    ``memberships`` has the columns ``node`` and ``hub``, and nodes of one hub are adjacent. Of
+    equally near sources the smallest wins.
     """
     with staging() as stage:
-        memberships = stage(memberships.select("node", "hub"))
-        starts = sources.select("node").distinct()
-        layers = [stage(starts.selectExpr("node", "0 AS hops", "node AS origin"))]
-        while not layers[-1].isEmpty():
-            hops = len(layers)
-            hubs = (
-                memberships.join(layers[-1], "node")
-                .groupBy("hub")
-                .agg(*named(hops="min(hops) + 1", origin="min(origin)"))
-            )
-            neighbours = lookup(memberships, hubs, "hub", "inner").drop("hub")
-            nearest = (
-                union_all([neighbours, *layers[-2:]])
-                .groupBy("node")
-                .agg(*named(hops="min(hops)", origin="min(origin)"))
-            )
-            layers.append(stage(nearest.where(f"hops = {hops}")))
-        return materialize(union_all(layers))
+        listed = stage(memberships.select("node", "hub"))
+        sized = stage(lookup(listed, listed.groupBy("hub").count(), "hub"))
+        large = sized.where(f"count > {_SMALL_HUB}").drop("count")
+        arcs = stage(_arcs(sized.where(f"count <= {_SMALL_HUB}").drop("count"), large))
+
+        layers = [stage(sources.selectExpr("node", "0 AS hops", "node AS origin").distinct())]
+        while True:
+            # A neighbour of the last layer is either new or in one of the last two.
+            hops, recent = len(layers), layers[-2:]
+            leaving = layers[-1].selectExpr("node AS start", "hops + 1 AS hops", "origin")
+            layer = stage(_first_reached([arcs.join(leaving, "start"), *recent], hops))
+            example = layer.orderBy(F.desc("hub")).first()
+            if example is None:
+                break
+            if example.hub is not None:
+                members = large.join(layer.drop("node"), "hub").drop("hub")
+                layer = stage(_first_reached([members, layer, *recent], hops))
+            layers.append(layer)
+        return materialize(union_all(layers).where("node IS NOT NULL").drop("hub"))
