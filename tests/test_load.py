@@ -1,17 +1,20 @@
 """Loading pages: completion, resuming, refreshing, and the guard on filters."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.comparison import assert_rows
 from tests.rows import contract, write_page
+from veedor.plans.ingest import load_exports
+from veedor.plans.transform import transform
 from veedor.plans.verify import reconcile_row_counts
 from veedor.sources.csv import read_pages
 from veedor.sources.datasets import CONTRACTS
 from veedor.streaming.load import FilterConflict, load_dataset
-from veedor.streaming.load_log import LOAD_LOG, load_state
+from veedor.streaming.load_log import LOAD_LOG, UnfinishedLoad, load_state
 
 # Row ids in the portal's order, which is not the order of their text.
 PAGES = ["zb", "ya", "c"]
@@ -52,6 +55,8 @@ def test_a_stopped_load_resumes_where_it_was(store, pages):
     _stop_after_one_page(store, pages)
     _assert_loaded(store, PAGES[0], last_id="b", complete=False)
     assert_rows(_reconciled(store, pages), [("contratos", "not loaded", None, None, None)])
+    with pytest.raises(UnfinishedLoad, match="contratos"):
+        transform(store)
 
     reports = []
     load_dataset(store, CONTRACTS, pages, on_progress=reports.append, **PAGE_BY_PAGE)
@@ -103,3 +108,11 @@ def test_a_page_that_was_cut_off_stops_the_load(store, pages):
     with pytest.raises(StreamingQueryException):
         load_dataset(store, CONTRACTS, pages)
     _assert_loaded(store, "", complete=False)
+
+
+def test_a_page_with_another_header_stops_the_load_but_is_read_as_an_export(store, pages):
+    write_page(Path(pages, "3.csv"), CONTRACTS.columns, [contract(1, socrata_id="d")])
+    with pytest.raises(StreamingQueryException):
+        load_dataset(store, CONTRACTS, pages)
+    load_exports(store, "contratos", pages)
+    _assert_loaded(store, ALL_IDS + "d", complete=True)

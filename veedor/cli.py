@@ -17,6 +17,7 @@ from veedor.sources.datasets import DATASETS
 from veedor.sources.reports import records
 from veedor.sources.store import Store
 from veedor.streaming.load import PAGE_SIZE, FilterConflict
+from veedor.streaming.load_log import UnfinishedLoad
 
 _JOB_PACKAGES = "core flags learning metrics network plans quality streaming territory".split()
 
@@ -132,6 +133,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("veedor").setLevel(logging.INFO)
     try:
         result = options.run(Store(build_session(), options.store), options)
-    except (FilterConflict, FileNotFoundError) as refusal:
+    except (FilterConflict, UnfinishedLoad, FileNotFoundError) as refusal:
         parser.exit(1, f"veedor: {refusal}\n")
     print(json.dumps(result, ensure_ascii=False, indent=2, default=str))

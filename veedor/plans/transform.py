@@ -18,6 +18,7 @@ from veedor.operators.staging import staging
 from veedor.session import each_together, run_together
 from veedor.sources import datasets
 from veedor.sources.store import Store
+from veedor.streaming.load_log import require_finished
 
 CONTRACTS = "core/contratos"
 TENDERS = "core/procesos"
@@ -71,7 +72,7 @@ def build_core(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame) -
 
 
 def transform(store: Store) -> DataFrame:
-    """Rebuild the clean layer from the store's own raw tables."""
-    return build_core(
-        store, store.read(datasets.CONTRACTS.table), store.read(datasets.TENDERS.table)
-    )
+    """Rebuild the clean layer from the store's own raw tables, unless one is half loaded."""
+    sources = (datasets.CONTRACTS, datasets.TENDERS)
+    require_finished(store, *sources)
+    return build_core(store, *(store.read(dataset.table) for dataset in sources))

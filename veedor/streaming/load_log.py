@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from veedor.functions.expressions import literal, named
+from veedor.functions.expressions import literal, named, one_of
 from veedor.sources.datasets import Dataset
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
@@ -16,6 +16,10 @@ _SCHEMA = """dataset STRING, table_version STRING, where_sql STRING, batch BIGIN
     last_id STRING, complete BOOLEAN, logged_at TIMESTAMP"""
 
 
+class UnfinishedLoad(RuntimeError):
+    """A raw table is only partly loaded."""
+
+
 def _entries(store: Store) -> DataFrame:
     if store.exists(LOAD_LOG):
         return store.read(LOAD_LOG)
@@ -47,6 +51,14 @@ def load_state(store: Store) -> DataFrame:
     )
 
 
+def require_finished(store: Store, *datasets: Dataset) -> None:
+    """Refuse to go on if the load of one of the datasets was begun and is not complete."""
+    wanted = one_of("dataset", (dataset.name for dataset in datasets))
+    unfinished = load_state(store).where(f"{wanted} AND NOT complete").first()
+    if unfinished:
+        raise UnfinishedLoad(f"the load of {unfinished.dataset} is not complete; run it again")
+
+
 @dataclass(frozen=True)
 class Load:
     """The filling of one version of a raw table. An entry noted twice replaces itself."""
