@@ -23,10 +23,15 @@ def _arcs(small: DataFrame, large: DataFrame) -> DataFrame:
     return union_all([direct, large.toDF("start", "hub")])
 
 
-def _first_reached(visits: list[DataFrame], hops: int) -> DataFrame:
-    """The nodes and hubs whose earliest visit took ``hops``, each with its smallest origin."""
-    earliest = named(hops="min(hops)", origin="min(origin)")
-    return union_all(visits).groupBy("node", "hub").agg(*earliest).where(f"hops = {hops}")
+def _newly_reached(visits: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The visited nodes and hubs that no known layer holds, each with its smallest origin."""
+    return (
+        union_all([visits.selectExpr("*", "true AS is_new"), *known])
+        .groupBy("node", "hub")
+        .agg(*named(hops="min(hops)", origin="min(origin)", is_new="count(is_new) = count(*)"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -44,14 +49,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         layers = [stage(sources.selectExpr("node", "0 AS hops", "node AS origin").distinct())]
         while True:
             # A neighbour of the last layer is either new or in one of the last two.
-            hops, recent = len(layers), layers[-2:]
+            recent = layers[-2:]
             leaving = layers[-1].selectExpr("node AS start", "hops + 1 AS hops", "origin")
-            layer = stage(_first_reached([arcs.join(leaving, "start"), *recent], hops))
+            layer = stage(_newly_reached(arcs.join(leaving, "start"), recent))
             example = layer.orderBy(F.desc("hub")).first()
             if example is None:
                 break
             if example.hub is not None:
                 members = large.join(layer.drop("node"), "hub").drop("hub")
-                layer = stage(_first_reached([members, layer, *recent], hops))
+                layer = stage(_newly_reached(union_all([members, layer]), recent))
             layers.append(layer)
         return materialize(union_all(layers).where("node IS NOT NULL").drop("hub"))
