@@ -9,7 +9,7 @@ from tests.rows import contract, raw_table, write_page
 from veedor.sources import files
 from veedor.sources.csv import read_exports, read_pages, write_csv
 from veedor.sources.datasets import COLUMN_ALIASES, CONTRACTS
-from veedor.sources.reports import MAX_REPORT_ROWS, publish
+from veedor.sources.reports import publish_table
 
 # Made up for the test: text that breaks careless CSV handling.
 AWKWARD_TEXTS = [
@@ -56,9 +56,9 @@ def test_a_missing_table_is_named(store):
         store.read("core/contratos")
 
 
-def test_a_report_too_large_for_one_file_points_to_all_its_rows(spark, store):
-    n_rows = MAX_REPORT_ROWS + 5
-    assert publish(store, "large", spark.range(n_rows), cap=7).count() == n_rows
+@pytest.mark.parametrize("n_rows", [1, 10_005])
+def test_a_report_on_a_table_has_one_layout_at_every_size(spark, store, n_rows):
+    assert publish_table(store, "large", spark.range(n_rows), cap=7).count() == n_rows
     report = store.read_report("large")
     assert (report["cap"], spark.read.json(report["rows_folder"]).count()) == (7, n_rows)
 
@@ -96,3 +96,13 @@ def test_exports_are_matched_by_their_own_headers(spark, tmp_path):
     write_page(tmp_path / "notes.txt", ["a"], [{"a": "ignored"}])
     expected = [(row["a"], "a", None) for row in many] + [("1", None, "2")]
     assert_rows(read_exports(spark, str(tmp_path), ["a", "b", "c"]), expected)
+
+
+def test_an_export_may_have_any_name_and_any_number_of_other_columns(spark, tmp_path, capsys):
+    header = ["a", *(f"extra {n}" if n % 50 else "" for n in range(200)), "b"]
+    write_page(tmp_path / "año [2019] 100%.csv", header, [{"a": "1", "b": "2"}])
+    (tmp_path / "marked.csv").write_text("\ufeffb,a\n4,3\n", encoding="utf-8")
+    table = read_exports(spark, str(tmp_path), ["a", "b"])
+    assert_rows(table, [("1", "2"), ("3", "4")])
+    table.explain()
+    assert "MapInArrow" not in capsys.readouterr().out

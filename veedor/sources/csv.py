@@ -1,11 +1,16 @@
 """CSV as the portal writes it: a header, quoted text, doubled quotes, line breaks inside values."""
 
-from collections.abc import Iterator, Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from veedor.functions.expressions import named
+from veedor.operators.rows import union_all
+from veedor.sources import files
 from veedor.sources.datasets import COLUMN_ALIASES, Dataset, text_schema
 
 _DIALECT = {
@@ -24,6 +29,8 @@ PAGE_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+_GLOB_MARK = re.compile(r"[\\*?{}\[\]]")
+
 
 def write_csv(
     rows: DataFrame, folder: str, page_size: int = 0, partition_by: Sequence[str] = ()
@@ -44,43 +51,36 @@ def read_pages(spark: SparkSession, dataset: Dataset, pages: str) -> DataFrame:
     return dataset.pinned(spark.read.options(**PAGE_OPTIONS).schema(schema).csv(pages))
 
 
+def _export_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    with files.open_lines(spark, path) as lines:
+        filled = filter(str.strip, (line.removeprefix("\ufeff") for line in lines))
+        return tuple(COLUMN_ALIASES.get(name, name) for name in next(csv.reader(filled), ()))
+
+
 def read_exports(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    name_pattern: str = "*.csv",
-    max_unknown_columns: int = 8,
+    spark: SparkSession, folder: str, columns: Sequence[str], name_pattern: str = "*.csv"
 ) -> DataFrame:
     """Read all files below a folder as one text table, matching columns by each file's header.
 
     A column that a file lacks is null for its rows, and columns that were not asked for are
-    skipped. Spark parses the files by position, header included. A file with quoted line breaks
-    is read by one task from its first line on, so that task can put the columns in order itself:
-    the data is read once and never shuffled, however many layouts there are.
+    skipped, however many there are. A file without any of the columns is refused. The files of
+    each header are one scan, which fails at a row with too few or too many cells.
     """
-    columns, aliases = list(columns), dict(COLUMN_ALIASES)
-    cells = [f"cell_{index}" for index in range(len(columns) + max_unknown_columns + 1)]
-
-    def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_file, positions = None, []
-        for batch in batches:
-            runs = pc.run_end_encode(batch.column("file"))
-            ends = runs.run_ends.to_pylist()
-            for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                if file != open_file:
-                    header = [batch.column(cell)[start].as_py() for cell in cells]
-                    if header[-1] is not None:
-                        raise ValueError(f"{file} has more than {len(cells) - 1} columns")
-                    found = {aliases.get(name, name): at for at, name in enumerate(header)}
-                    positions = [found.get(name) for name in columns]
-                    open_file, start = file, start + 1
-                rows = batch.slice(start, end - start)
-                absent = pa.nulls(len(rows), rows.column(0).type)
-                arrays = [absent if at is None else rows[at] for at in positions]
-                yield pa.RecordBatch.from_arrays(arrays, names=columns)
-
-    reader = spark.read.schema(text_schema(cells)).options(
-        **_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    by_position = reader.csv(folder).selectExpr("*", "_metadata.file_path AS file")
-    return by_position.mapInArrow(arrange, text_schema(columns))
+    listing = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    layouts = defaultdict(list)
+    for path in sorted(map(unquote, listing.inputFiles())):
+        layouts[_export_header(spark, path)].append(path)
+    if not layouts:
+        raise FileNotFoundError(f"there is no file {name_pattern} below {folder}")
+
+    def read_layout(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        if not set(header) & set(columns):
+            raise ValueError(f"the header of {paths[0]} has none of the expected columns")
+        cells = [f"cell_{place}" for place in range(len(header))]
+        reader = spark.read.schema(text_schema(cells)).options(**PAGE_OPTIONS)
+        verbatim = [_GLOB_MARK.sub(r"\\\g<0>", path) for path in paths]
+        rows = reader.csv(verbatim, enforceSchema=True)
+        found = dict(zip(header, cells))
+        return rows.select(*named(**{name: found.get(name, "string(NULL)") for name in columns}))
+
+    return union_all(read_layout(*layout) for layout in layouts.items())

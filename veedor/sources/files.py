@@ -3,6 +3,8 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found)))
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is written again."""
+    system, location = _locate(spark, path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{path}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
+
+
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a UTF-8 file, compressed or not, fetched only as far as they are asked for."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
+    stream = system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        yield iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None)
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -83,7 +107,9 @@ class ScratchFolder:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
 
-    def remove_on_exit(self) -> None:
-        """Have the folder, which must exist by now, removed when the application ends."""
+    def remove_on_exit(self) -> str:
+        """Make the folder if need be, have it removed when the application ends, and name it."""
         system, location = _locate(self._spark, self._path)
+        system.mkdirs(location)
         system.deleteOnExit(location)
+        return self._path

@@ -1,4 +1,4 @@
-"""JSON reports of summary tables."""
+"""JSON reports. A report has the same layout whatever the size of the data."""
 
 from typing import Any
 
@@ -7,28 +7,26 @@ from pyspark.sql import DataFrame
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 
-MAX_REPORT_ROWS = 10_000
-
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:
-    """The rows of a summary of fixed size as dictionaries; refuses a larger table."""
-    rows = summary.take(MAX_REPORT_ROWS + 1)
-    if len(rows) > MAX_REPORT_ROWS:
-        raise ValueError(f"a report holds at most {MAX_REPORT_ROWS} rows; store this as a table")
-    return [row.asDict() for row in rows]
+    """The rows, as dictionaries, of a summary whose size the code fixes, such as one per check."""
+    return [row.asDict() for row in summary.collect()]
 
 
 def publish(store: Store, name: str, summary: DataFrame, **parameters: Any) -> DataFrame:
-    """Write a summary and the parameters behind it as a report, and return the reported rows.
+    """Write a summary of fixed size and its parameters as one file, and return its rows."""
+    rows = records(summary)
+    store.write_report(name, {**parameters, "rows": rows})
+    return literal_table(store.spark, (row.values() for row in rows), summary.schema)
+
+
+def publish_table(store: Store, name: str, table: DataFrame, **parameters: Any) -> DataFrame:
+    """Report on a table that grows with the data, and return it as stored.
 
-    If there are too many rows for one file, Spark writes them as JSON lines, and the report names
-    their folder.
+    Spark writes the rows as JSON lines, and the report names their folder beside the parameters.
     """
-    rows = summary.take(MAX_REPORT_ROWS + 1)
-    if len(rows) > MAX_REPORT_ROWS:
-        folder = store.next_folder(f"reports/{name}")
-        summary.write.json(folder)
-        store.write_report(name, {**parameters, "rows_folder": folder})
-        return summary
-    store.write_report(name, {**parameters, "rows": [row.asDict() for row in rows]})
-    return literal_table(store.spark, rows, summary.schema)
+    stored = store.write(f"reports/{name}", table)
+    folder = store.next_folder(f"reports/{name}_json")
+    stored.write.json(folder, ignoreNullFields=False)
+    store.write_report(name, {**parameters, "rows_folder": folder})
+    return stored

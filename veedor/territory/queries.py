@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veedor.functions.procurement import AMOUNT_CAP
 from veedor.snapshot import Snapshot
-from veedor.sources.reports import publish
+from veedor.sources.reports import publish_table
 from veedor.sources.store import Store
 from veedor.territory import single_bids, spending
 from veedor.territory.scope import CANDIDATES, PILOT, SINCE
@@ -23,7 +23,7 @@ def department_comparison(
     """Compare the departments, and write a report with its parameters under ``root``."""
     data = Snapshot(spark, data_dir)
     compared = spending.compare_departments(data.raw("contratos"), data.raw("procesos"), since, cap)
-    return publish(Store(spark, root), "territories", compared, since=since, cap=cap)
+    return publish_table(Store(spark, root), "territories", compared, since=since, cap=cap)
 
 
 def modality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
