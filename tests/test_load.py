@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.comparison import assert_rows
 from tests.rows import contract, write_page
-from veedor.plans.ingest import load_exports
+from veedor.plans.ingest import load_datasets, load_exports
 from veedor.plans.transform import transform
 from veedor.plans.verify import reconcile_row_counts
 from veedor.sources.csv import read_pages
@@ -19,7 +19,7 @@ from veedor.streaming.load_log import LOAD_LOG, UnfinishedLoad, load_state
 # Row ids in the portal's order, which is not the order of their text.
 PAGES = ["zb", "ya", "c"]
 ALL_IDS = "".join(PAGES)
-PAGE_BY_PAGE = {"page_size": 2, "commit_rows": 2}
+PAGE_BY_PAGE = {"page_size": 2, "pages_per_commit": 1}
 
 
 @pytest.fixture
@@ -106,7 +106,7 @@ def test_a_page_that_was_cut_off_stops_the_load(store, pages):
     last_page = os.path.join(pages, "2.csv")
     os.truncate(last_page, os.path.getsize(last_page) - 40)
     with pytest.raises(StreamingQueryException):
-        load_dataset(store, CONTRACTS, pages)
+        load_dataset(store, CONTRACTS, pages, pages_per_commit=len(PAGES))
     _assert_loaded(store, "", complete=False)
 
 
@@ -116,3 +116,39 @@ def test_a_page_with_another_header_stops_the_load_but_is_read_as_an_export(stor
         load_dataset(store, CONTRACTS, pages)
     load_exports(store, "contratos", pages)
     _assert_loaded(store, ALL_IDS + "d", complete=True)
+
+
+def test_the_default_load_reports_as_it_goes_and_never_rereads_a_page(spark, store, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    paths = [tmp_path / "landing" / "contratos" / f"{n}.csv" for n in range(2 * cores + 1)]
+    for number, path in enumerate(paths):
+        write_page(path, CONTRACTS.columns, [contract(1, socrata_id=number)])
+        os.utime(path, (0, 10**6 + number))
+    reports = []
+
+    def stop_at_the_second(progress):
+        reports.append(progress.rows_loaded)
+        if len(reports) == 2:
+            raise ConnectionError
+
+    arguments = (store, str(tmp_path / "landing"), ["contratos"])
+    with pytest.raises(StreamingQueryException):
+        load_datasets(*arguments, on_progress=stop_at_the_second)
+    for path in paths[:cores]:
+        path.write_text("spoilt on purpose: reading this page again would fail")
+    load_datasets(*arguments, on_progress=stop_at_the_second)
+    assert reports == [cores, 2 * cores, 2 * cores, len(paths)]
+    _assert_loaded(store, [path.stem for path in paths], complete=True)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [('id_contrato,valor_del_contrato,rama\n"a","123', "MALFORMED"), ("x,y\n1,2\n", "none of")],
+    ids=["cut off", "foreign header"],
+)
+def test_a_damaged_export_fails_and_leaves_the_old_table(store, pages, content, complaint):
+    load_exports(store, "contratos", pages)
+    Path(pages, "damaged.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        load_exports(store, "contratos", pages)
+    _assert_loaded(store, ALL_IDS, complete=True)

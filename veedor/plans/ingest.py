@@ -1,6 +1,6 @@
 """Stage one: from CSV pages to the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from veedor.session import run_together
 from veedor.sources.csv import read_exports
 from veedor.sources.datasets import DATASETS
 from veedor.sources.store import Store
-from veedor.streaming.load import PAGE_SIZE, load_dataset
+from veedor.streaming.load import PAGE_SIZE, Progress, load_dataset, logger
 from veedor.streaming.load_log import Load, load_state
 
 # The datasets that the clean layer is built from.
@@ -27,11 +27,17 @@ def load_datasets(
     where: str = "",
     page_size: int = PAGE_SIZE,
     restart: bool = False,
+    pages_per_commit: int | None = None,
+    on_progress: Callable[[Progress], None] = logger.info,
 ) -> DataFrame:
-    """Load each named dataset from its folder of pages under ``landing``; stores the state."""
+    """Load each named dataset from its folder of pages under ``landing``; stores the state.
+
+    ``load_dataset`` describes the other parameters.
+    """
+    settings = (where, page_size, restart, pages_per_commit, on_progress)
 
     def load(name: str) -> None:
-        load_dataset(store, DATASETS[name], f"{landing}/{name}", where, page_size, restart)
+        load_dataset(store, DATASETS[name], f"{landing}/{name}", *settings)
 
     run_together(store.spark, *(partial(load, name) for name in names))
     return store.write(LOAD_STATE, load_state(store))

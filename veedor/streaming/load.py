@@ -22,7 +22,6 @@ from veedor.streaming.load_log import Load
 from veedor.streaming.runner import NEVER_TOO_OLD, catch_up
 
 PAGE_SIZE = 50_000
-COMMIT_ROWS = 200_000_000
 
 logger = logging.getLogger(__name__)
 
@@ -33,14 +32,16 @@ class FilterConflict(ValueError):
 
 @dataclass(frozen=True)
 class Progress:
-    """Rows committed so far, and the speed of the current run."""
+    """Rows committed so far, the most that the pages can hold, and the speed of this run."""
 
     dataset: str
     rows_loaded: int
+    rows_at_most: int
     rows_per_second: float
 
     def __str__(self) -> str:
-        return f"{self.dataset}: {self.rows_loaded} rows loaded, {self.rows_per_second:.0f} rows/s"
+        done = f"{self.rows_loaded} of at most {self.rows_at_most} rows loaded"
+        return f"{self.dataset}: {done}, {self.rows_per_second:.0f} rows/s"
 
 
 def _append_pages(load: Load, dataset: Dataset, pages: DataFrame, batch: int) -> int:
@@ -64,14 +65,15 @@ def load_dataset(
     where: str = "",
     page_size: int = PAGE_SIZE,
     restart: bool = False,
-    commit_rows: int = COMMIT_ROWS,
+    pages_per_commit: int | None = None,
     on_progress: Callable[[Progress], None] = logger.info,
 ) -> None:
     """Load the rows of the folder ``pages`` that match the SQL condition ``where``.
 
     An unfinished load is resumed, but only under its own filter. After a complete load, or with
-    ``restart``, the raw table starts empty again. ``page_size`` is the number of rows in a page;
-    as many pages as hold ``commit_rows`` are read in parallel and committed together.
+    ``restart``, the raw table starts empty again. ``page_size`` is the number of rows in a full
+    page. ``pages_per_commit`` pages, by default one per core of the cluster, are read in parallel
+    and committed together, and ``on_progress`` hears of every commit.
     """
     spark = store.spark
     header = text_schema(page_header(spark, dataset, pages))
@@ -88,6 +90,7 @@ def load_dataset(
             " finish it under that filter, or restart"
         )
 
+    at_most = page_size * len(spark.read.text(pages).inputFiles())
     rows_before, rows_this_run, started = None, 0, time.monotonic()
 
     def commit(rows: DataFrame, batch: int) -> None:
@@ -96,12 +99,12 @@ def load_dataset(
             rows_before = load.rows_before(batch) if batch else 0
         rows_this_run += _append_pages(load, dataset, rows, batch)
         speed = rows_this_run / (time.monotonic() - started)
-        on_progress(Progress(dataset.name, rows_before + rows_this_run, speed))
+        on_progress(Progress(dataset.name, rows_before + rows_this_run, at_most, speed))
 
     stream = (
         spark.readStream.schema(header)
         .options(**PAGE_OPTIONS, **NEVER_TOO_OLD)
-        .option("maxFilesPerTrigger", max(1, commit_rows // page_size))
+        .option("maxFilesPerTrigger", pages_per_commit or spark.sparkContext.defaultParallelism)
         .csv(pages)
         .selectExpr("*", "_metadata.file_modification_time AS landed")
     )
