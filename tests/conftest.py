@@ -28,16 +28,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A snapshot of a few thousand contracts and tenders, with all their usual dirt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
     """A snapshot of a few hundred contracts and tenders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture

@@ -1,15 +1,22 @@
-"""Builders for small inputs. All names, documents and amounts in the tests are made up."""
+"""Builders for small inputs, and the thresholds of the golden cases.
+
+The nine-digit tax numbers are those of real organisations, because their check digits are known.
+Everything that the tests say about them is made up.
+"""
 
 import csv
 import itertools
 import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from veedor.metrics.thresholds import Thresholds
-from veedor.sources.datasets import Dataset
+from veedor.sources.datasets import DATASETS, Dataset
 from veedor.sources.literals import literal_table
 
 TENDER = "Licitación pública"
@@ -59,14 +66,30 @@ def tender(number: object, bids: object = 3, **fields: object) -> dict:
     return _with_portal_fields(usual | fields)
 
 
+def _cells(dataset: Dataset, row: dict) -> list[str | None]:
+    assert set(row) <= set(dataset.columns), set(row) - set(dataset.columns)
+    return [None if value is None else str(value) for value in map(row.get, dataset.columns)]
+
+
 def raw_table(spark: SparkSession, dataset: Dataset, rows: Iterable[dict]) -> DataFrame:
     """The rows at the dataset's full width, with every value as text and the rest null."""
-    cells = []
-    for row in rows:
-        assert set(row) <= set(dataset.columns), set(row) - set(dataset.columns)
-        values = map(row.get, dataset.columns)
-        cells.append([None if value is None else str(value) for value in values])
-    return literal_table(spark, cells, dataset.schema)
+    return literal_table(spark, [_cells(dataset, row) for row in rows], dataset.schema)
+
+
+def write_snapshot(folder: Path, thresholds: Sequence[str] = (), **tables: Iterable[dict]) -> str:
+    """A folder of plain raw tables, empty but for those given, with versions of the thresholds."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, dataset in DATASETS.items():
+        rows = [dict(zip(dataset.columns, _cells(dataset, row))) for row in tables.pop(name, ())]
+        schema = pa.schema(dict.fromkeys(dataset.columns, pa.string()))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"raw_{name}.parquet")
+    assert not tables
+    versions = [
+        {"version_id": number, "guardado_en": datetime(2026, 1, number), "contenido": text}
+        for number, text in enumerate(thresholds or [LOW_THRESHOLDS.text], 1)
+    ]
+    pq.write_table(pa.Table.from_pylist(versions), folder / "umbrales.parquet")
+    return str(folder)
 
 
 def write_page(path: Path, columns: Sequence[str], rows: Iterable[dict]) -> None:

@@ -1,4 +1,7 @@
-"""The row-level rules, on deliberately odd text that is made up for the test."""
+"""The row-level rules, on deliberately odd text that is made up for the test.
+
+The golden cases for check digits are the tax numbers of real organisations.
+"""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -51,7 +54,8 @@ CASES = {
         "+.005": Decimal("0.01"),
         "-1.005": Decimal("-1.01"),
         "5.": Decimal("5"),
-        "1e-400": Decimal("0"),
+        **dict.fromkeys(["1e-400", "1e-10000", "-9.5E-9999999999", "0e50", ".0e99999"], Decimal(0)),
+        **dict.fromkeys(["e5", ".e5", "1e10000", "0e"]),
         "9" * 22: Decimal("9" * 22),
         **dict.fromkeys(["9" * 23, "1e400", "1.500.000", "$ 5", "1_000", "NaN", "5d", "", None]),
     },
@@ -61,6 +65,7 @@ CASES = {
         "-2.5": -3,
         "2.4999": 2,
         "1e3": 1000,
+        "0e50": 0,
         "2147483647.4": 2147483647,
         **dict.fromkeys(["2147483647.5", "1e10", "No Definido", None]),
     },

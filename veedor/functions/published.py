@@ -8,6 +8,7 @@ PLACEHOLDERS = ("", "0", "No Definido", "No Aplica")
 _DAY = r"(?!0000)\d{4}([-/])\d\d?\1\d\d?"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?"
+_VANISHING = r"[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d+|\d{0,9000}+(?:\.\d*)?[eE]-0*[1-9]\d{4,})"
 _NOTICE = r"CO1\.NTC\.[0-9]+"
 
 
@@ -57,8 +58,14 @@ def as_compact_date(text: str) -> str:
 
 
 def as_decimal(text: str, precision: int, scale: int) -> str:
-    """A number with optional sign, point and exponent, rounded half away from zero."""
-    return f"IF({matches(text, _NUMBER)}, try_cast({text} AS DECIMAL({precision}, {scale})), NULL)"
+    """A number with optional sign, point and exponent, rounded half away from zero.
+
+    The cast fails or stalls on extreme exponents. Those that give 0 are known by their pattern,
+    which is only tried on text that could not be read otherwise.
+    """
+    kind = f"DECIMAL({precision}, {scale})"
+    usual = f"IF({matches(text, _NUMBER)}, try_cast({text} AS {kind}), NULL)"
+    return f"coalesce({usual}, IF({matches(text, _VANISHING)}, CAST(0 AS {kind}), NULL))"
 
 
 def as_amount(text: str) -> str:

@@ -37,10 +37,10 @@ def labelled(expressions: Mapping[str, str], label: str, value: str) -> str:
 def fingerprint(columns: Sequence[str]) -> dict[str, str]:
     """Two hash columns, 128 bits together, that stand in for the exact content of ``columns``.
 
-    Spark's hash skips nulls. The constant after each column pins every value to its position, so
-    that (null, 'a') differs from ('a', null).
+    Spark's hash skips nulls. Hashing after each column whether it is null pins every value to its
+    position, so that (null, 'a') differs from ('a', null).
     """
-    content = ", ".join(f"{column}, 0" for column in columns)
+    content = ", ".join(f"{column}, {column} IS NULL" for column in columns)
     return {f"fingerprint_{seed}": f"xxhash64({seed}, {content})" for seed in (1, 2)}
 
 
