@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, run_sql
 from veedor.network import queries
+from veedor.operators import staging
 from veedor.operators.communities import bipartite_communities
 from veedor.operators.components import connected_components
 from veedor.operators.pagerank import bipartite_pagerank
-from veedor.operators.pairs import doubly_linked_pairs, pairs_that_meet
+from veedor.operators.pairs import doubly_linked_pairs, link_combinations, pairs_that_meet
 from veedor.operators.paths import nearest_sources
 from veedor.plain_sql import statement
 from veedor.sources.literals import literal_table
@@ -88,16 +90,18 @@ def _check_communities(edges, community, reported):
         assert _modularity(edges, merged) <= reported + 0.001
 
 
-def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [0, 20, 1000])
+def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark, task_edges):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*itertools.pairwise(chain), *((200, n) for n in range(100, 130)), (7, 7), (300, 300)]
-    result = connected_components(literal_table(spark, edges * 2, "a INT, b INT"))
+    result = connected_components(literal_table(spark, edges * 2, "a INT, b INT"), task_edges)
     linked = [*chain, *range(100, 130), 200]
     reach = {node: _distances(edges, node) for node in linked}
     assert_rows(result, [(node, min(others), len(others)) for node, others in reach.items()])
 
 
-def test_nearest_sources_with_ties_and_unreachable_nodes(spark):
+@pytest.mark.parametrize("task_memberships", [1000, 10], ids=["by task", "by layers at first"])
+def test_nearest_sources_with_ties_and_unreachable_nodes(spark, task_memberships):
     hubs = [(1, 5), (2, 5), (5, 6, 7, 8), (8, 9), (9, 10), (10, 3, 11), (20, 21)]
     hubs += [*itertools.pairwise([7, *range(40, 46)]), (6, 9, *range(60, 66)), range(65, 72)]
     sources = [2, 1, 3, 30, 1]
@@ -110,10 +114,30 @@ def test_nearest_sources_with_ties_and_unreachable_nodes(spark):
     result = nearest_sources(
         literal_table(spark, memberships, "node INT, hub INT"),
         literal_table(spark, zip(sources), "node INT"),
+        task_memberships,
     )
     assert_rows(result, [(node, *min(ways)) for node, ways in found.items()])
 
 
+def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, monkeypatch):
+    steps, write = [], staging._written
+    monkeypatch.setattr(staging, "_written", lambda *step: steps.append(1) or write(*step))
+    chain = [(node + end, node) for node in range(199) for end in (0, 1)]
+    memberships = literal_table(spark, chain, "node INT, hub INT")
+    result = nearest_sources(memberships, literal_table(spark, [(0,)], "node INT"))
+    assert_rows(result, [(node, node, 0) for node in range(200)])
+    assert len(steps) < 40
+
+
+def test_the_combinations_of_one_busy_item_spread_over_tasks(spark):
+    links = spark.range(2000).selectExpr(
+        "0 AS item", "id AS link", "id < 1000 AS is_first", "1000L AS firsts", "1e6 AS combinations"
+    )
+    sizes = link_combinations(links).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 10**6
+    assert max(size for _, size in sizes) < 10**6 / 4
+
+
 def test_doubly_linked_pairs_by_both_routes(spark):
     generator = random.Random(5)
     items = range(25)

@@ -3,17 +3,22 @@
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass
 every node merges into whichever of itself and its neighbours has the smallest hash. That about
 halves a chain in whatever order its nodes are named, and finished components drop out, so the
-passes get ever smaller. Neighbours are only aggregated to a minimum, never gathered.
+passes get ever smaller. Neighbours are only aggregated to a minimum, never gathered. The last
+passes would be all overhead, so one task finishes a graph that has shrunk to a bounded size.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named
 from veedor.operators.joins import lookup, relabelled
 from veedor.operators.staging import materialize, staging
 
+TASK_EDGES = 200_000
+
 
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
@@ -28,17 +33,42 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _union_find(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a small graph with the smallest that it can reach, as ``leader``."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted(map(root, ends))
+                parents[high] = low
+        if parents:
+            found = {"node": list(parents), "leader": list(map(root, parents))}
+            yield pa.record_batch(found, pa.schema(dict.fromkeys(found, batch["a"].type)))
+
+    name = links.schema["a"].dataType.simpleString()
+    return links.coalesce(1).mapInArrow(lead, f"node {name}, leader {name}")
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each ``node`` with an edge to another, its ``component`` and that component's ``size``.
 
     ``edges`` has the two ends as its two columns. A component is named after its smallest node.
+    Contraction stops at ``task_edges`` edges; with 0, only Spark's built-in functions are used.
     """
     with staging() as stage:
         links, passes = stage(_simple(edges.toDF("a", "b"))), []
-        while not passes or not links.isEmpty():
+        while (remaining := links.count()) > task_edges:
             leaders = stage(_leaders(links, seed=len(passes)))
             links = stage(_simple(relabelled(links, leaders, "a", "b")))
             passes.append(leaders)
+        passes.append(_union_find(links) if remaining else links.toDF("node", "leader"))
         roots = stage(reduce(lambda later, first: relabelled(first, later, "leader"), passes[::-1]))
         names = roots.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
         return materialize(lookup(roots, names, "leader").drop("leader"))

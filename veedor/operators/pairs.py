@@ -7,11 +7,35 @@ from veedor.operators.joins import lookup
 from veedor.operators.staging import materialize
 
 
+# A join that multiplies rows is cut into parts of about this many rows of output.
+PART_ROWS = 10_000
+
+
+def _spread_join(split: DataFrame, copied: DataFrame, keys: list[str]) -> DataFrame:
+    """A join whose output, not its input, is skewed, which adaptive execution cannot see.
+
+    Both sides say in how many ``parts`` their key is joined. Rows of ``split`` go to one part each,
+    and those of ``copied`` to all. The number of partitions is stated so that Spark does not merge
+    them for being small.
+    """
+    tasks = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = split.selectExpr("* EXCEPT (parts)", "pmod(xxhash64(*), parts) AS part")
+    copies = copied.selectExpr("* EXCEPT (parts)", "explode(sequence(0L, parts - 1)) AS part")
+    keys = [*keys, "part"]
+    return dealt.repartition(tasks, *keys).join(copies.repartition(tasks, *keys), keys).drop("part")
+
+
+def link_combinations(links: DataFrame) -> DataFrame:
+    """Every first link of each item with every second one; ``combinations`` is their number."""
+    parts = f"least(ceil(combinations / {PART_ROWS}), firsts) AS parts"
+    firsts = links.where("is_first").selectExpr("item", "link AS first_link", parts)
+    seconds = links.where("NOT is_first").selectExpr("item", "link AS second_link", parts)
+    return _spread_join(firsts, seconds, ["item"])
+
+
 def _by_combination(links: DataFrame) -> DataFrame:
     """Items meet on a first and a second link together, so every pair that forms is a result."""
-    firsts = links.where("is_first").selectExpr("item", "link AS first_link")
-    seconds = links.where("NOT is_first").selectExpr("item", "link AS second_link")
-    combinations = firsts.join(seconds, "item")
+    combinations = link_combinations(links)
     return (
         combinations.withColumnRenamed("item", "a")
         .join(combinations.withColumnRenamed("item", "b"), ["first_link", "second_link"])
@@ -22,9 +46,10 @@ def _by_combination(links: DataFrame) -> DataFrame:
 
 def _by_neighbours(busy_links: DataFrame, links: DataFrame) -> DataFrame:
     """A busy item lists its neighbours in either way, and keeps those that turn up in both."""
+    link, parts = ["is_first", "link"], f"ceil(size / sqrt({PART_ROWS})) AS parts"
+    visitors = busy_links.selectExpr("item AS busy_item", *link, parts)
     meetings = (
-        busy_links.selectExpr("item AS busy_item", "is_first", "link")
-        .join(links, ["is_first", "link"])
+        _spread_join(links.selectExpr("item", *link, parts), visitors, link)
         .where("item <> busy_item")
         .selectExpr("least(item, busy_item) a", "greatest(item, busy_item) b", "is_first", "link")
     )
@@ -51,14 +76,15 @@ def doubly_linked_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
         shared.groupBy("item")
         .agg(
             *named(
+                firsts="count_if(is_first)",
                 combinations="double(count_if(is_first)) * count_if(NOT is_first)",
                 neighbours="sum(size)",
             )
         )
         .where("combinations > 0")
-        .selectExpr("item", "neighbours < combinations AS is_busy")
+        .selectExpr("*", "neighbours < combinations AS is_busy")
     )
-    routed = materialize(lookup(shared.drop("size"), routes, "item", "inner"))
+    routed = materialize(lookup(shared, routes, "item", "inner"))
     quiet, busy = routed.where("NOT is_busy"), routed.where("is_busy")
     return _by_combination(quiet).union(_by_neighbours(busy, routed)).distinct()
 
@@ -78,5 +104,5 @@ def pairs_that_meet(pairs: DataFrame, links: DataFrame) -> DataFrame:
         "a", "b", *named(item="IF(of_a < of_b, a, b)", mate="IF(of_a < of_b, b, a)")
     )
     tried = lookup(links, oriented, "item", "inner")
-    met = lookup(tried, links.toDF("mate", "link"), ["mate", "link"], "semi")
+    met = tried.join(links.toDF("mate", "link"), ["mate", "link"], "semi")
     return met.select("a", "b", "link")

@@ -1,62 +1,101 @@
 """Shortest distances in a graph that is given by what its nodes share.
 
-The search goes outwards one layer at a time. Each layer is stored, so Spark knows when it is small
-enough to broadcast, and a late step then costs one scan of the arcs and no shuffle of them.
+Such a graph has a dense core, which a search crosses in a few layers, and many thin chains, which
+would cost a Spark job per hop. So the graph is cut into its components, and each of bounded size is
+searched to its end by one task. In the others the search advances by layers and removes the hubs
+that it has crossed, until what remains falls into small components too.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from veedor.functions.expressions import named
+from veedor.operators.components import connected_components
 from veedor.operators.joins import lookup
 from veedor.operators.rows import union_all
 from veedor.operators.staging import materialize, staging
 
-# Members of a hub up to this size point at each other. Those of a larger one point at the hub,
-# which takes an extra step to cross but never pairs them.
-_SMALL_HUB = 4
+# One task searches a component of up to this many memberships.
+TASK_MEMBERSHIPS = 500_000
+
+# The layers before the graph is first cut again; each time, twice as many follow.
+_FIRST_LAYERS = 3
+
+
+def _search_each(components: DataFrame, hops: int) -> DataFrame:
+    """All nodes beyond those of each component that have an ``origin``, which lie at ``hops``."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        members, hubs, layer = defaultdict(list), defaultdict(list), {}
+        for row in rows.to_pylist():
+            members[row["hub"]].append(row["node"])
+            hubs[row["node"]].append(row["hub"])
+            if row["origin"] is not None:
+                layer[row["node"]] = row["origin"]
+        # The queue stays ordered by hops and origin, so the first visit to a node is the best.
+        queue = [(node, hops, layer[node]) for node in sorted(layer, key=layer.get)]
+        seen = set(layer)
+        for node, distance, origin in queue:
+            for hub in hubs[node]:
+                fresh = set(members.pop(hub, ())) - seen
+                seen |= fresh
+                queue += [(other, distance + 1, origin) for other in fresh]
+        name = rows["node"].type
+        schema = pa.schema({"node": name, "hops": pa.int32(), "origin": name})
+        beyond = [dict(zip(schema.names, visit)) for visit in queue[len(layer) :]]
+        return pa.Table.from_pylist(beyond, schema)
+
+    name = components.schema["node"].dataType.simpleString()
+    visits = f"node {name}, hops int, origin {name}"
+    return components.groupBy("component").applyInArrow(search, visits)
 
 
-def _arcs(small: DataFrame, large: DataFrame) -> DataFrame:
-    """The ways out of each ``start``: to another ``node``, or into a large ``hub``."""
-    direct = small.toDF("start", "hub").join(small, "hub").where("start <> node").drop("hub")
-    return union_all([direct, large.toDF("start", "hub")])
+def _by_component(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The memberships that the frontier can reach, with their ``component`` and its ``weight``."""
+    anchors = links.groupBy("hub").agg(*named(anchor="min(node)"))
+    components = connected_components(lookup(links, anchors, "hub").select("node", "anchor"))
+    placed = links.join(components.drop("size"), "node").join(frontier.drop("hops"), "node", "left")
+    reached = placed.groupBy("component").agg(*named(weight="count(*)", entries="count(origin)"))
+    return lookup(placed, reached.where("entries > 0").drop("entries"), "component", "inner")
 
 
-def _newly_reached(visits: DataFrame, known: list[DataFrame]) -> DataFrame:
-    """The visited nodes and hubs that no known layer holds, each with its smallest origin."""
-    return (
-        union_all([visits.selectExpr("*", "true AS is_new"), *known])
-        .groupBy("node", "hub")
-        .agg(*named(hops="min(hops)", origin="min(origin)", is_new="count(is_new) = count(*)"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _advance(
+    links: DataFrame, frontier: DataFrame, stage: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Cross all hubs of the frontier; returns the other hubs' memberships and the next layer."""
+    best = named(hops="min(hops)", origin="min(origin)")
+    crossed = stage(links.join(frontier, "node").groupBy("hub").agg(*best))
+    visits = links.join(crossed, "hub").selectExpr("node", "hops + 1 AS hops", "origin")
+    layer = visits.groupBy("node").agg(*best).join(frontier, "node", "anti")
+    return stage(links.join(crossed, "hub", "anti")), stage(layer)
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame, sources: DataFrame, task_memberships: int = TASK_MEMBERSHIPS
+) -> DataFrame:
     """For each reachable ``node``, the ``hops`` to the nearest source and that ``origin``.
 
     ``memberships`` has the columns ``node`` and ``hub``, and nodes of one hub are adjacent. Of
-    equally near sources the smallest wins.
+    equally near sources the smallest wins. ``task_memberships`` changes the plan, not the result.
     """
+    listed = memberships.dropna(subset=["node", "hub"])
     with staging() as stage:
-        listed = stage(memberships.select("node", "hub"))
-        sized = stage(lookup(listed, listed.groupBy("hub").count(), "hub"))
-        large = sized.where(f"count > {_SMALL_HUB}").drop("count")
-        arcs = stage(_arcs(sized.where(f"count <= {_SMALL_HUB}").drop("count"), large))
-
-        layers = [stage(sources.selectExpr("node", "0 AS hops", "node AS origin").distinct())]
-        while True:
-            # A neighbour of the last layer is either new or in one of the last two.
-            recent = layers[-2:]
-            leaving = layers[-1].selectExpr("node AS start", "hops + 1 AS hops", "origin")
-            layer = stage(_newly_reached(arcs.join(leaving, "start"), recent))
-            example = layer.orderBy(F.desc("hub")).first()
-            if example is None:
+        links = stage(listed.selectExpr("node", "to_json(struct(hub)) AS hub"))
+        frontier = stage(sources.selectExpr("node", "0 AS hops", "node AS origin").distinct())
+        found, hops, layers = [frontier], 0, _FIRST_LAYERS
+        while not frontier.isEmpty():
+            placed = stage(_by_component(links, frontier))
+            found.append(_search_each(placed.where(f"weight <= {task_memberships}"), hops))
+            links = placed.where(f"weight > {task_memberships}").select("node", "hub")
+            if links.isEmpty():
                 break
-            if example.hub is not None:
-                members = large.join(layer.drop("node"), "hub").drop("hub")
-                layer = stage(_newly_reached(union_all([members, layer]), recent))
-            layers.append(layer)
-        return materialize(union_all(layers).where("node IS NOT NULL").drop("hub"))
+            last = hops + layers
+            while hops < last and not frontier.isEmpty():
+                links, frontier = _advance(links, frontier, stage)
+                found.append(frontier)
+                hops += 1
+            found, layers = [stage(union_all(found))], 2 * layers
+        return materialize(union_all(found))
