@@ -4,11 +4,11 @@ import json
 
 import pytest
 
+from tests.comparison import assert_rows
 from tests.rows import LOW_THRESHOLDS, contract, tender, write_page
 from veedor.cli import main
-from veedor.metrics.thresholds import THRESHOLDS_FILE
-from veedor.plans import metrics
-from veedor.sources import files
+from veedor.metrics.versions import VERSIONS
+from veedor.plans import metrics, sync
 from veedor.sources.datasets import CONTRACTS, TENDERS
 
 
@@ -43,13 +43,25 @@ def test_a_whole_build_and_then_a_stage_and_a_job_alone(spark, store, run, landi
     assert _figures(report["metrics_anchors"])["boyaca_valor_bn_sano"] == 0.2
     assert _figures(report["metrics_anchors"])["boyaca_sb_pct"] == 33.3
 
+    assert run("adopt", thresholds) == {"version_id": 1}
     counts = run("metrics", "--calibrate", "--floors", 1, 1, 1)
     assert {row["tabla"]: row["n_filas"] for row in counts}["entidad_anio"] == 2
-    calibrated = files.read_text(spark, store.path(THRESHOLDS_FILE))
-    assert store.read(metrics.BUILD_RECORD).first().umbrales == calibrated != LOW_THRESHOLDS.text
+    calibrated = store.read(metrics.BUILD_RECORD).first().umbrales
+    assert calibrated != LOW_THRESHOLDS.text
+    saved = store.read(VERSIONS).drop("guardado_en")
+    assert_rows(saved, [(1, LOW_THRESHOLDS.text), (2, calibrated)])
+    run("metrics", "--version", 1)
+    assert store.read(metrics.BUILD_RECORD).first().umbrales == LOW_THRESHOLDS.text
 
     result = run("run", "metrics.tender_metrics")
     assert result["rows"] == spark.read.parquet(*result["folders"]).count() == 3
+    assert run("run", "metrics.threshold_lookup")["rows"] > len(LOW_THRESHOLDS.rows())
+
+    lone = tender(2, 1, socrata_updated_at="2026-07-02T00:00:00.000Z")
+    write_page(tmp_path / "pulls" / "procesos" / "1.csv", TENDERS.columns[::-1], [lone])
+    moved = run("sync", "--landing", tmp_path / "pulls", "--name", "2026-07-02")
+    assert moved == {"banderas_nuevas": 1, "banderas_retiradas": 0}
+    assert_rows(store.read(sync.PULL_LOG).select("dataset", "n_rows"), [("procesos", 1)])
 
 
 def test_a_scoped_load_is_verified_under_its_own_filter(run, landing):

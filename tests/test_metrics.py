@@ -80,7 +80,7 @@ def built(spark, tmp_path_factory):
     transform.build_core(
         store, raw_table(spark, CONTRACTS, contracts), raw_table(spark, TENDERS, tenders)
     )
-    metrics.build_metrics(store, LOW_THRESHOLDS.write(spark, store.path("low.json")))
+    metrics.build_metrics(store, LOW_THRESHOLDS)
     return store
 
 
@@ -196,13 +196,16 @@ def test_calibration_reads_cutoffs_off_the_distributions(built):
     contracts, tenders = built.read(transform.CONTRACTS), built.read(transform.TENDERS)
     indicators = buyer_year_indicators(contracts, tenders, built.read(transform.BUYERS))
     floors = calibration.Floors(group=2, tenders=1, contracts=1)
-    calibrated = calibration.calibrate(indicators, contracts, tenders, floors)
+    calibrated = calibration.calibrate(built, indicators, contracts, tenders, floors)
     assert calibrated.cutoffs["rf01_share_outlier"] == {"Territorial": approx(2 / 3 + 0.9 / 3)}
     assert json.loads(calibrated.text)["rf07_ventana"] == {
         f"{TENDER}|2024": {"p05": approx(16), "p95": approx(277)}
     }
     assert "rf08_preelectoral_p90" not in calibrated.cutoffs
     assert calibration.NORMATIVE.items() <= calibrated.numbers.items()
+    assert calibrated.numbers["rf01_min_procesos"] == floors.tenders
+    assert calibrated.numbers["rf05_min_contratos_12m"] == floors.contracts
+    assert_rows(built.read(calibration.CUTOFFS), calibrated.rows())
 
 
 def test_thresholds_lose_nothing_between_rows_json_and_spark(spark):

@@ -6,6 +6,7 @@ from veedor.flags import queries as flags
 from veedor.metrics import queries as metrics
 from veedor.metrics.thresholds import THRESHOLDS_FILE, Thresholds
 from veedor.network import queries as network
+from veedor.plans import platforms
 
 
 def test_the_split_per_member_adds_up_to_the_monthly_spend(spark, tiny_data_dir, store):
@@ -37,7 +38,7 @@ def test_the_view_of_unique_contracts_hides_the_marked_rows(spark, tiny_data_dir
     unified = core.unified_contracts(spark, tiny_data_dir, store.root)
     marked = unified.select("duplicado_de").dropna()
     assert unified.count() - spark.table("contratos_unicos").count() == marked.count() > 0
-    assert marked.subtract(store.read("core/pares_duplicados").select("duplicado_de")).isEmpty()
+    assert marked.subtract(store.read(platforms.MATCHES).select("duplicado_de")).isEmpty()
 
 
 def test_the_calibrated_file_reads_back_as_the_returned_numbers(spark, tiny_data_dir, store):

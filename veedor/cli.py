@@ -10,8 +10,9 @@ from typing import Any
 
 from veedor.functions.catalog import register_rules
 from veedor.metrics.calibration import Floors
-from veedor.metrics.thresholds import THRESHOLDS_FILE
-from veedor.plans import build, ingest, metrics, transform, verify
+from veedor.metrics.thresholds import Thresholds
+from veedor.metrics.versions import pick_version, save_version, saved_versions
+from veedor.plans import build, ingest, metrics, sync, transform, verify
 from veedor.session import build_session
 from veedor.sources.datasets import DATASETS
 from veedor.sources.reports import records
@@ -19,13 +20,15 @@ from veedor.sources.store import Store
 from veedor.streaming.load import PAGE_SIZE, FilterConflict
 from veedor.streaming.load_log import UnfinishedLoad
 
-_JOB_PACKAGES = "core flags learning metrics network plans quality streaming territory".split()
+JOB_PACKAGES = (
+    "core flags learning metrics network plans quality review streaming territory".split()
+)
 
 
 def _jobs() -> dict[str, Callable]:
     """The public functions of every package's ``queries`` module, as ``package.function``."""
     found = {}
-    for package in _JOB_PACKAGES:
+    for package in JOB_PACKAGES:
         module = import_module(f"veedor.{package}.queries")
         for name, job in inspect.getmembers(module, inspect.isfunction):
             if job.__module__ == module.__name__ and not name.startswith("_"):
@@ -33,17 +36,18 @@ def _jobs() -> dict[str, Callable]:
     return found
 
 
-def _thresholds_path(store: Store, options: argparse.Namespace) -> str:
-    return options.thresholds or store.path(THRESHOLDS_FILE)
+def _thresholds(store: Store, options: argparse.Namespace) -> Thresholds:
+    if options.thresholds:
+        return Thresholds.read(store.spark, options.thresholds)
+    return pick_version(saved_versions(store), options.version)
 
 
 def _load(store: Store, options: argparse.Namespace) -> Any:
     """Load CSV pages into the raw tables; resumes an unfinished load."""
     register_rules(store.spark)
     names = options.dataset or ingest.MAIN_DATASETS
-    state = ingest.load_datasets(
-        store, options.landing, names, options.where, options.page_size, options.restart
-    )
+    settings = (options.where, options.page_size, options.restart, options.pages_per_commit)
+    state = ingest.load_datasets(store, options.landing, names, *settings)
     return records(state)
 
 
@@ -54,10 +58,22 @@ def _transform(store: Store, options: argparse.Namespace) -> Any:
 
 def _metrics(store: Store, options: argparse.Namespace) -> Any:
     """Rebuild the red-flag tables from the clean layer."""
-    path = _thresholds_path(store, options)
     if options.calibrate:
-        return records(metrics.recalibrate(store, path, Floors(*options.floors)))
-    return records(metrics.build_metrics(store, path))
+        return records(metrics.recalibrate(store, Floors(*options.floors)))
+    return records(metrics.build_metrics(store, _thresholds(store, options)))
+
+
+def _adopt(store: Store, options: argparse.Namespace) -> Any:
+    """Save a thresholds file as the store's next version, which builds then use by default."""
+    return {"version_id": save_version(store, Thresholds.read(store.spark, options.file))}
+
+
+def _sync(store: Store, options: argparse.Namespace) -> Any:
+    """Merge a day's pulls, update both layers and count the flags that come or go."""
+    register_rules(store.spark)
+    moved = sync.sync(store, sync.landed_pulls(store, options.landing), options.name)
+    totals = (f"sum(size(banderas_{kind})) AS banderas_{kind}" for kind in ("nuevas", "retiradas"))
+    return records(moved.selectExpr(*totals))[0]
 
 
 def _verify(store: Store, options: argparse.Namespace) -> Any:
@@ -68,7 +84,7 @@ def _verify(store: Store, options: argparse.Namespace) -> Any:
 
 def _build(store: Store, options: argparse.Namespace) -> Any:
     """Run load, transform, metrics and verify in sequence."""
-    build.build_all(store, options.landing, _thresholds_path(store, options), options.page_size)
+    build.build_all(store, options.landing, _thresholds(store, options), options.page_size)
     return store.read_report(verify.REPORT)
 
 
@@ -92,9 +108,13 @@ _OPTIONS = {
     },
     "--where": {"default": "", "help": "SQL condition on the raw columns, such as as_date(...)"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "rows in one page"},
+    "--pages-per-commit": {"type": int, "help": "what a stop can lose; by default one per core"},
+    "--name": {"required": True, "help": "the run's name, such as its day; reuse it after a stop"},
     "--restart": {"action": "store_true", "help": "abandon an unfinished load"},
-    "--thresholds": {"help": f"JSON file; by default {THRESHOLDS_FILE} in the store"},
-    "--calibrate": {"action": "store_true", "help": "first derive and save new thresholds"},
+    "file": {"help": "JSON file of thresholds"},
+    "--thresholds": {"help": "JSON file to use instead of a saved version"},
+    "--version": {"type": int, "help": "saved version of the thresholds; by default the newest"},
+    "--calibrate": {"action": "store_true", "help": "first derive and save the next version"},
     "--floors": {
         "type": int,
         "nargs": 3,
@@ -103,12 +123,15 @@ _OPTIONS = {
         "help": "least evidence for a calibrated cutoff",
     },
 }
+_PAGING = ("--page-size", "--pages-per-commit")
 _COMMANDS = {
-    "load": (_load, "--landing", "--dataset", "--where", "--page-size", "--restart"),
+    "load": (_load, "--landing", "--dataset", "--where", "--restart", *_PAGING),
     "transform": (_transform,),
-    "metrics": (_metrics, "--thresholds", "--calibrate", "--floors"),
+    "adopt": (_adopt, "file"),
+    "metrics": (_metrics, "--thresholds", "--version", "--calibrate", "--floors"),
     "verify": (_verify, "--landing"),
-    "build": (_build, "--landing", "--thresholds", "--page-size"),
+    "build": (_build, "--landing", "--thresholds", "--version", "--page-size"),
+    "sync": (_sync, "--landing", "--name"),
     "run": (_run, "job", "--data"),
 }
 

@@ -16,7 +16,9 @@ from veedor.functions.published import (
 )
 from veedor.sources import datasets
 
+# The view of the contracts that are not marked as another source's copy.
 UNIQUE_CONTRACTS_VIEW = "contratos_unicos"
+IS_UNIQUE = "duplicado_de IS NULL"
 
 _DOCUMENT = canonical_document("tipodocproveedor", "documento_proveedor")
 _AMOUNTS = ("valor_del_contrato", "valor_pagado", "valor_facturado", "valor_pendiente_de_ejecucion")
@@ -86,15 +88,3 @@ def contract_table(contracts: DataFrame, buyers: DataFrame, suppliers: DataFrame
         "nombre_contratista",
         "nombre_contratista_canonico",
     )
-
-
-def unique_contracts(contracts: DataFrame) -> DataFrame:
-    """The contracts that are not marked as another source's copy."""
-    return contracts.where("duplicado_de IS NULL")
-
-
-def expose_unique_contracts(contracts: DataFrame) -> DataFrame:
-    """Make ``unique_contracts`` available to SQL as the view ``contratos_unicos``."""
-    unique = unique_contracts(contracts)
-    unique.createOrReplaceTempView(UNIQUE_CONTRACTS_VIEW)
-    return unique

@@ -1,10 +1,11 @@
 """Contracts of the older platform, and one table for both platforms."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veedor.core.cleaning import Cleaning
 from veedor.functions.expressions import named, one_of
-from veedor.functions.identity import canonical_document, canonical_nit, supplier_key
+from veedor.functions.identity import canonical_document, canonical_nit, is_company, supplier_key
 from veedor.functions.procurement import is_atypical, plausible
 from veedor.functions.published import as_amount, as_date, as_integer, cleaned
 from veedor.operators.joins import lookup
@@ -14,9 +15,6 @@ from veedor.sources import datasets
 # States in which a record of the older platform is a signed contract, not just a tender.
 SIGNED_STATES = ("Celebrado", "Liquidado", "Terminado sin liquidar")
 
-# The columns that both platforms contribute to the unified table, besides source and id.
-SHARED_COLUMNS = ("nit_entidad", "contratista_key", "fecha_de_firma", "valor_del_contrato")
-
 _SUPPLIER = ("tipo_identifi_del_contratista", "identificacion_del_contratista")
 _RULES = {
     "uid": "uid",
@@ -41,7 +39,22 @@ _TERM_RULES = {
     "dias_adicionados": as_integer("tiempo_adiciones_en_dias"),
     "meses_adicionados": as_integer("tiempo_adiciones_en_meses"),
 }
-LEGACY_ROWS = Cleaning(datasets.LEGACY, columns=tuple(_RULES), rules=_RULES | _TERM_RULES)
+
+# Further columns of the current platform's clean table that the older platform can fill.
+_UNIFIED_RULES = {
+    "fuente": "'I'",
+    "id_contrato": "uid",
+    "estado_contrato": "estado_del_proceso",
+    "nombre_entidad": "trim(nombre_entidad)",
+    "departamento": "departamento_entidad",
+    "ciudad": "municipio_entidad",
+    "orden": "orden_entidad",
+    "nombre_contratista": cleaned("nom_razon_social_contratista"),
+    "contratista_resuelto": f"{canonical_document(*_SUPPLIER)} IS NOT NULL",
+    "identificacion_representante_legal": cleaned("identific_representante_legal"),
+    "objeto_del_contrato": "detalle_del_objeto_a_contratar",
+}
+LEGACY_ROWS = Cleaning(datasets.LEGACY, tuple(_RULES), _RULES | _TERM_RULES | _UNIFIED_RULES)
 
 
 def legacy_contracts(raw: DataFrame, *columns: str) -> DataFrame:
@@ -81,10 +94,16 @@ def bridge_matches(raw_bridge: DataFrame, contract_ids: DataFrame) -> DataFrame:
     )
 
 
-def unify_platforms(contracts: DataFrame, legacy: DataFrame, matches: DataFrame) -> DataFrame:
-    """The contracts of both platforms; the older one's duplicates are marked, never removed."""
-    current = contracts.selectExpr("'II' AS fuente", "id_contrato", *SHARED_COLUMNS)
-    older = lookup(legacy, matches, "numero_de_constancia").selectExpr(
-        "'I' AS fuente", "uid AS id_contrato", *SHARED_COLUMNS, "duplicado_de"
-    )
-    return union_all([current, older])
+def unify_platforms(contracts: DataFrame, raw_legacy: DataFrame, matches: DataFrame) -> DataFrame:
+    """Both platforms in the columns of ``contracts``; duplicates are marked, never removed."""
+    shared = [name for name in contracts.columns if name in LEGACY_ROWS.rules]
+    older = legacy_contracts(raw_legacy, "numero_de_constancia", *shared)
+    marked = lookup(older, matches, "numero_de_constancia").drop("numero_de_constancia")
+    return union_all([contracts, marked])
+
+
+def with_common_supplier_key(contracts: DataFrame) -> DataFrame:
+    """Key all companies alike: the platforms name the type of their tax number differently."""
+    company = is_company("tipo_documento_contratista")
+    key = f"IF({company}, 'NIT:' || documento_contratista, contratista_key)"
+    return contracts.withColumn("contratista_key", F.expr(key))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named, total
 from veedor.functions.procurement import sane
-from veedor.operators.joins import lookup
 from veedor.operators.rows import labelled, union_all
 
 # The clean columns that each master reads.
@@ -170,14 +169,14 @@ def buyer_levels(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
 
 
 def with_buyer_name(rows: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Add ``nombre_entidad_canonico``, null for rows without a buyer."""
+    """Add ``nombre_entidad_canonico`` from a stored master, null for rows without a buyer."""
     names = buyers.selectExpr("nit_entidad", "nombre_canonico AS nombre_entidad_canonico")
-    return lookup(rows, names, "nit_entidad")
+    return rows.join(names, "nit_entidad", "left").select(*rows.columns, names.columns[1])
 
 
 def with_supplier_name(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add ``nombre_contratista_canonico``, null for rows with an unresolved supplier."""
+    """Add ``nombre_contratista_canonico`` from a stored master, null for an unresolved supplier."""
     names = suppliers.selectExpr(
         "contratista_key", "nombre_canonico AS nombre_contratista_canonico"
     )
-    return lookup(rows, names, "contratista_key")
+    return rows.join(names, "contratista_key", "left").select(*rows.columns, names.columns[1])

@@ -15,6 +15,10 @@ from veedor.operators.similarity import similar_texts
 
 MIN_SIMILARITY = 0.8
 
+# The clean columns that tell which number goes with a name.
+CONTRACT_INPUTS = ("nombre_entidad", "nit_entidad", "nombre_contratista", "documento_contratista")
+TENDER_INPUTS = ("entidad", "nit_entidad")
+
 # A name identifies a party if at least this share of the records under it carry the same number.
 MIN_AGREEMENT = 0.8
 

@@ -5,13 +5,14 @@ Those that take ``root`` store their table there, or in a new store, and return
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veedor.core import audit, legacy, masters, names, participants
-from veedor.core.contracts import CONTRACT_ROWS, contract_table, expose_unique_contracts
+from veedor.core import audit, masters, names, participants
+from veedor.core.contracts import CONTRACT_ROWS, contract_table
 from veedor.core.purchase_plans import latest_plan_lines
-from veedor.core.versions import latest_rows
+from veedor.core.tenders import TENDER_ROWS
+from veedor.core.versions import merged_with
 from veedor.functions.catalog import register_rules
 from veedor.operators.staging import staging
-from veedor.plans import transform
+from veedor.plans import layers, platforms, transform
 from veedor.session import each_together
 from veedor.snapshot import Snapshot
 from veedor.sources import datasets
@@ -43,7 +44,11 @@ def clean_contracts(spark: SparkSession, data_dir: str, root: str | None = None)
     clean = (data.contracts(), data.tenders(*masters.BUYER_TENDER_INPUTS))
     with staging() as stage:
         contracts, tenders = each_together(stage, clean)
-        parties = transform.write_masters(store, contracts, tenders)
+        canonical_names = (
+            masters.buyer_master(contracts, tenders).select("nit_entidad", "nombre_canonico"),
+            masters.supplier_master(contracts).select("contratista_key", "nombre_canonico"),
+        )
+        parties = each_together(stage, canonical_names)
         return store.write(transform.CONTRACTS, contract_table(contracts, *parties))
 
 
@@ -53,8 +58,8 @@ def clean_tenders(spark: SparkSession, data_dir: str, root: str | None = None) -
     clean = (data.contracts(*masters.BUYER_CONTRACT_INPUTS), data.tenders())
     with staging() as stage:
         contracts, tenders = each_together(stage, clean)
-        master = store.write(transform.BUYERS, masters.buyer_master(contracts, tenders))
-        return store.write(transform.TENDERS, masters.with_buyer_name(tenders, master))
+        master = masters.buyer_master(contracts, tenders).select("nit_entidad", "nombre_canonico")
+        return store.write(transform.TENDERS, masters.with_buyer_name(tenders, stage(master)))
 
 
 def buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -80,18 +85,11 @@ def legacy_contracts(spark: SparkSession, data_dir: str, root: str | None = None
 
 def unified_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Both platforms' contracts with duplicates marked; stores the matches and exposes the view."""
-    data, store = Snapshot(spark, data_dir), Store(spark, root)
-    matches = store.write(
-        "core/pares_duplicados", legacy.bridge_matches(data.raw("integrado"), data.raw("contratos"))
-    )
-    unified = legacy.unify_platforms(
-        data.contracts("id_contrato", *legacy.SHARED_COLUMNS),
-        data.legacy_contracts("uid", "numero_de_constancia", *legacy.SHARED_COLUMNS),
-        matches,
-    )
-    stored = store.write("core/contratos_unificados", unified)
-    expose_unique_contracts(stored)
-    return stored
+    data = Snapshot(spark, data_dir)
+    store = layers.target_store(data, root)
+    unified = platforms.unify(data, layers.clean_layer(data, store), store)
+    parties, terms = ("nit_entidad", "contratista_key"), ("fecha_de_firma", "valor_del_contrato")
+    return unified.select("fuente", "id_contrato", *parties, *terms, "duplicado_de")
 
 
 def bidders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -116,10 +114,21 @@ def latest_plans(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def upserted_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The raw contracts after merging all daily pulls: the newest row of each contract."""
+    """What the raw contracts are once all daily pulls are merged; rows without an id stay."""
+    data, dataset = Snapshot(spark, data_dir), datasets.CONTRACTS
+    with staging() as stage:
+        merged = merged_with(dataset, data.raw(dataset.name), data.pulls(dataset.name), stage)
+        return Store(spark, root).write("raw/contratos_vigentes", dataset.pinned(merged))
+
+
+def linked_orders(spark: SparkSession, data_dir: str, orders: DataFrame | None = None) -> DataFrame:
+    """The online store's orders, by default the dataset ``ordenes``, with both parties linked."""
     data = Snapshot(spark, data_dir)
-    newest = latest_rows(datasets.CONTRACTS, data.raw("contratos"), data.table("delta_contratos"))
-    return Store(spark, root).write("raw/contratos_vigentes", newest)
+    return names.link_orders(
+        data.raw("ordenes") if orders is None else orders,
+        CONTRACT_ROWS.typed(data.raw("contratos"), *names.CONTRACT_INPUTS),
+        TENDER_ROWS.typed(data.raw("procesos"), *names.TENDER_INPUTS),
+    )
 
 
 def supplier_suggestions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,2 +1,2 @@
--- The newest version of each contract.
-SELECT DISTINCT ON (id_contrato) * FROM contract_versions ORDER BY socrata_updated_at DESC
+-- The raw contracts once all pulls are merged.
+FROM merged_contracts

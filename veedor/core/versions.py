@@ -1,5 +1,7 @@
 """Versions of a record. The portal republishes a whole row whenever any part of it changes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from veedor.operators.ordering import first_rows
@@ -19,8 +21,43 @@ def with_arrival_time(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("*", f"CAST(NULL AS TIMESTAMP) AS {RECEIVED}")
 
 
-def latest_rows(dataset: Dataset, *deliveries: DataFrame) -> DataFrame:
-    """The newest raw row of each non-null natural key in a snapshot and any pulls."""
-    versions = union_all(map(with_arrival_time, deliveries)).dropna(subset=dataset.natural_key)
+def _identified(dataset: Dataset, rows: DataFrame) -> DataFrame:
+    """Add ``record``: the natural key, or the portal's row id where that is missing."""
+    record = f"coalesce('key ' || {dataset.natural_key}, 'row ' || {dataset.row_id}) AS record"
+    return with_arrival_time(rows).selectExpr("*", record)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
     newest_first = ", ".join(f"{column} DESC" for column in RECENCY)
-    return dataset.pinned(first_rows(versions, [dataset.natural_key], newest_first, 1, "place"))
+    return first_rows(versions, ["record"], newest_first, 1, "place").drop("place")
+
+
+def latest_rows(dataset: Dataset, *deliveries: DataFrame) -> DataFrame:
+    """The newest raw row of each record in a snapshot and any pulls.
+
+    Rows without a natural key are not lost: each of their row ids is a record of its own.
+    """
+    return dataset.pinned(_newest(union_all(_identified(dataset, rows) for rows in deliveries)))
+
+
+def merged_with(
+    dataset: Dataset, raw: DataFrame, pulls: DataFrame, stage: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like ``latest_rows``, with the time of arrival kept for the next merge.
+
+    The records with rival rows are found on the keys alone, and staged. While they are few, all
+    other rows are copied without a shuffle.
+    """
+    held, pulled = _identified(dataset, raw), _identified(dataset, pulls)
+    repeated = held.groupBy("record").count().where("count > 1")
+    contested = stage(repeated.select("record").union(pulled.select("record")).distinct())
+    winners = _newest(held.join(contested, "record", "semi").unionByName(pulled))
+    return held.join(contested, "record", "anti").unionByName(winners).drop("record")
+
+
+def in_runs(pulls: DataFrame, runs: int) -> list[DataFrame]:
+    """All pulls, cut into equal spans of their arrival time."""
+    arrival = f"unix_micros(timestamp({RECEIVED}))"
+    first, last = pulls.selectExpr(f"min({arrival})", f"max({arrival})").fillna(0).first()
+    run_of_row = f"({arrival} - {first}L) * {runs} DIV {last - first + 1}L"
+    return [pulls.where(f"{run_of_row} = {run}") for run in range(runs)]

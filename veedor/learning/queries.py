@@ -29,6 +29,7 @@ def single_bid_risk(
 ) -> DataFrame:
     """Train on tenders before a day, score the later ones with the saved model, report the fit."""
     tenders = Snapshot(spark, data_dir).latest_tenders(*single_bid_model.INPUTS)
+    tenders = tenders.dropna(subset="id_del_proceso")
     store = Store(spark, root)
     is_recent = f"fecha_de_publicacion >= {literal(scored_from)}"
     with staging() as stage:

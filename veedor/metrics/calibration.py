@@ -8,9 +8,13 @@ from veedor.functions.expressions import literal, named
 from veedor.metrics.contract_flags import EXTENSION
 from veedor.metrics.indicators import BASELINE_MONTHS, RUSH_MONTHS
 from veedor.metrics.tender_flags import DAYS_TO_AWARD, PEER_GROUP
-from veedor.metrics.thresholds import Thresholds
+from veedor.metrics.thresholds import ROW_SCHEMA, Thresholds
 from veedor.operators.ordering import exact_percentiles
 from veedor.operators.rows import labelled
+from veedor.sources.literals import literal_table
+from veedor.sources.store import Store
+
+CUTOFFS = "calibration/cortes"
 
 # The clean columns that the per-row cutoffs read.
 TENDER_INPUTS = ("modalidad_de_contratacion", "fecha_de_publicacion", "fecha_adjudicacion")
@@ -24,7 +28,6 @@ CONTRACT_INPUTS = (
 
 # Thresholds that come from law and published practice, not from the data.
 NORMATIVE = {
-    "rf05_min_contratos_12m": 20,
     "rf05_share_outlier": 0.4,
     "rf06_hhi_alto": 0.25,
     "rf06_min_contratos": 10,
@@ -32,9 +35,6 @@ NORMATIVE = {
     "rf11_min_pct": 0.5,
 }
 
-# A thresholds file is meant to be read by people; more entries mean that the groups are corrupt.
-MAX_FILE_ENTRIES = 1_000_000
-
 # Calibrated cutoffs often equal a data value; differences this small are arithmetic noise.
 NOISE = 1e-9
 
@@ -119,17 +119,33 @@ def row_cutoffs(contracts: DataFrame, tenders: DataFrame, floors: Floors = Floor
     return _cutoffs(_row_samples(contracts, tenders), floors)
 
 
-def calibrate(
+def calibrated_numbers(
     indicators: DataFrame, contracts: DataFrame, tenders: DataFrame, floors: Floors = Floors()
-) -> Thresholds:
-    """A complete thresholds file. Groups under the floor get no entry, so their flags stay null."""
+) -> DataFrame:
+    """Every number of a thresholds file. Groups under the floor get none, and so no flag."""
     buyer_samples = _samples(indicators, **_by_level(floors), rf19_score=("''", "rf19_score"))
     samples = buyer_samples.union(_row_samples(contracts, tenders))
     published = _cutoffs(samples, floors).where("publicado OR umbral = 'rf19_no_evaluable'")
-    measured = published.take(MAX_FILE_ENTRIES + 1)
-    if len(measured) > MAX_FILE_ENTRIES:
-        raise ValueError(f"over {MAX_FILE_ENTRIES} peer groups; check the grouping columns")
-    fixed = {**NORMATIVE, "rf01_min_procesos": floors.tenders, "rf19_no_evaluable": 1.0}
-    values = {(name, ""): value for name, value in fixed.items()}
-    values |= {(row.umbral, row.grupo): row.valor for row in measured}
-    return Thresholds.from_rows((*key, value) for key, value in values.items())
+    numbers = published.select("umbral", "grupo", "valor")
+    fixed = {
+        **NORMATIVE,
+        "rf01_min_procesos": floors.tenders,
+        "rf05_min_contratos_12m": floors.contracts,
+        "rf19_no_evaluable": 1,
+    }
+    rows = [(name, "", float(value)) for name, value in fixed.items()]
+    # No opacity score exceeds 1, so a measured cutoff replaces that default.
+    stacked = numbers.union(literal_table(samples.sparkSession, rows, ROW_SCHEMA))
+    return stacked.groupBy("umbral", "grupo").agg(*named(valor="min(valor)"))
+
+
+def calibrate(
+    store: Store,
+    indicators: DataFrame,
+    contracts: DataFrame,
+    tenders: DataFrame,
+    floors: Floors = Floors(),
+) -> Thresholds:
+    """Store the calibrated numbers as the table ``CUTOFFS``, and nest them into one JSON text."""
+    stored = store.write(CUTOFFS, calibrated_numbers(indicators, contracts, tenders, floors))
+    return Thresholds.from_rows(stored.toLocalIterator())

@@ -20,9 +20,9 @@ from veedor.metrics import (
     tender_flags,
 )
 from veedor.metrics.calibration import Floors
-from veedor.metrics.thresholds import ROW_SCHEMA, THRESHOLDS_FILE, latest_versions, threshold_rows
+from veedor.metrics.thresholds import THRESHOLDS_FILE, latest_versions, threshold_rows
 from veedor.operators.joins import lookup, side_by_side
-from veedor.operators.staging import materialize, staging
+from veedor.operators.staging import staging
 from veedor.plans import metrics as tables
 from veedor.session import each_together
 from veedor.snapshot import Snapshot
@@ -38,7 +38,7 @@ def _with_levels(
         data.contracts("nit_entidad", "orden", *contract_columns),
         data.tenders("nit_entidad", "ordenentidad", *tender_columns),
     )
-    contracts, tenders = each_together(materialize, clean)
+    contracts, tenders = each_together(data.reusable, clean)
     return contracts, tenders, masters.buyer_levels(contracts, tenders)
 
 
@@ -55,7 +55,7 @@ def _indicator_inputs(
 
 def threshold_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number of every thresholds version as a lookup row."""
-    return threshold_rows(Snapshot(spark, data_dir).table("umbrales"))
+    return threshold_rows(Snapshot(spark, data_dir).threshold_versions())
 
 
 def tender_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def contract_metrics(spark: SparkSession, data_dir: str, root: str | None = None
 def supplier_shares(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each supplier's share of a buyer's spend over the trailing twelve months."""
     data = Snapshot(spark, data_dir)
-    contracts = materialize(data.contracts(*supplier_share.INPUTS))
+    contracts = data.reusable(data.contracts(*supplier_share.INPUTS))
     shares = supplier_share.supplier_share_metrics(contracts, data.thresholds())
     return Store(spark, root).write(tables.SUPPLIER_SHARES, shares)
 
@@ -148,7 +148,7 @@ def opacity_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer-year flags that change between the two latest thresholds versions."""
     data = Snapshot(spark, data_dir)
-    versions = latest_versions(data.table("umbrales"), 2)
+    versions = latest_versions(data.threshold_versions(), 2)
     if len(versions) < 2:
         schema = "nit_entidad STRING, anio INT, bandera STRING, antes BOOLEAN, despues BOOLEAN"
         return literal_table(spark, [], schema)
@@ -178,9 +178,10 @@ def calibrated_thresholds(
         Snapshot(spark, data_dir), calibration.CONTRACT_INPUTS, calibration.TENDER_INPUTS
     )
     measured = indicators.buyer_year_indicators(contracts, tenders, levels)
-    thresholds = calibration.calibrate(measured, contracts, tenders, floors)
-    thresholds.write(spark, Store(spark, root).path(THRESHOLDS_FILE))
-    return literal_table(spark, thresholds.rows(), ROW_SCHEMA)
+    store = Store(spark, root)
+    thresholds = calibration.calibrate(store, measured, contracts, tenders, floors)
+    thresholds.write(spark, store.path(THRESHOLDS_FILE))
+    return store.read(calibration.CUTOFFS)
 
 
 def composite_risk(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -14,4 +14,4 @@ WITH merged AS (
 )
 SELECT nit_entidad, anio, nombre_canonico AS nombre_entidad, departamento, orden,
     merged.* EXCLUDE (nit_entidad, anio) REPLACE (rf19_no_evaluable IS TRUE AS rf19_no_evaluable)
-FROM merged JOIN buyers USING (nit_entidad)
+FROM merged LEFT JOIN buyers USING (nit_entidad)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from veedor.metrics.thresholds import Thresholds
 from veedor.plans import metrics
 from veedor.plans.ingest import MAIN_DATASETS, load_datasets
 from veedor.plans.transform import transform
@@ -18,11 +19,11 @@ def landed_pages(store: Store, landing: str) -> Source:
 
 
 def build_all(
-    store: Store, landing: str, thresholds_path: str, page_size: int = PAGE_SIZE
+    store: Store, landing: str, thresholds: Thresholds, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Load, transform, build the metrics and verify; returns the stored buyer-year table."""
     load_datasets(store, landing, page_size=page_size)
     transform(store)
-    metrics.build_metrics(store, thresholds_path)
+    metrics.build_metrics(store, thresholds)
     verify(store, landed_pages(store, landing), MAIN_DATASETS)
     return store.read(metrics.BUYER_YEARS)

@@ -1,12 +1,13 @@
 """Stage three: from the clean layer and a thresholds file to the metrics layer."""
 
+import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from veedor.core.contracts import unique_contracts
 from veedor.functions.expressions import named
 from veedor.metrics.buyer_flags import FLAGS, buyer_year_metrics
 from veedor.metrics.calibration import NOISE, Floors, calibrate
@@ -15,12 +16,15 @@ from veedor.metrics.indicators import BAN_STARTS, buyer_year_indicators
 from veedor.metrics.supplier_share import supplier_share_metrics
 from veedor.metrics.tender_flags import tender_metrics
 from veedor.metrics.thresholds import Thresholds
+from veedor.metrics.versions import VERSIONS, save_version
 from veedor.operators.rows import labelled, union_all
 from veedor.plans import transform
 from veedor.session import run_together
+from veedor.sources import lineage
 from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 
+LAYER = "metrics"
 TENDERS = "metrics/procesos"
 CONTRACTS = "metrics/contratos"
 BUYER_YEARS = "metrics/entidad_anio"
@@ -31,21 +35,41 @@ _RECORD_SCHEMA = """built_at TIMESTAMP, umbrales STRING, tolerancia DOUBLE,
     n_contratos BIGINT, n_procesos BIGINT"""
 
 
+def input_states(
+    core: Store, thresholds: Thresholds, ban_starts: Sequence[date] = BAN_STARTS
+) -> dict[str, str]:
+    """All that a build of the metrics depends on."""
+    return {
+        **{table: core.state(table) for table in transform.TABLES},
+        "thresholds": hashlib.sha256(thresholds.text.encode()).hexdigest(),
+        "ban_starts": " ".join(map(str, ban_starts)),
+    }
+
+
+def build_record(
+    spark: SparkSession, thresholds: Thresholds, n_contracts: int, n_tenders: int
+) -> DataFrame:
+    """The one row that says when a build ran, with which thresholds, and on how many rows."""
+    record = (datetime.now(UTC), thresholds.text, thresholds.tolerance, n_contracts, n_tenders)
+    return literal_table(spark, [record], _RECORD_SCHEMA)
+
+
 def build_metrics(
     store: Store,
-    thresholds_path: str,
-    tolerance: float = 0.0,
+    thresholds: Thresholds,
     ban_starts: Sequence[date] = BAN_STARTS,
+    core: Store | None = None,
 ) -> DataFrame:
     """Replace the four metrics tables, then record the build with the exact thresholds used.
 
-    Returns each table's row count beside the row counts of the clean layer that it stands on.
+    The clean layer is that of ``core``, by default the store's own. Returns each table's row count
+    beside those of the clean layer.
     """
-    spark = store.spark
-    thresholds = Thresholds.read(spark, thresholds_path, tolerance)
-    all_contracts, tenders = store.read(transform.CONTRACTS), store.read(transform.TENDERS)
-    contracts = unique_contracts(all_contracts)
-    indicators = buyer_year_indicators(contracts, tenders, store.read(transform.BUYERS), ban_starts)
+    spark, core = store.spark, core or store
+    inputs = input_states(core, thresholds, ban_starts)
+    all_contracts, tenders = core.read(transform.CONTRACTS), core.read(transform.TENDERS)
+    contracts = core.read(transform.UNIQUE_CONTRACTS)
+    indicators = buyer_year_indicators(contracts, tenders, core.read(transform.BUYERS), ban_starts)
     tables = {
         BUYER_YEARS: buyer_year_metrics(indicators, thresholds),
         SUPPLIER_SHARES: supplier_share_metrics(contracts, thresholds),
@@ -58,25 +82,37 @@ def build_metrics(
         all_contracts.count,
         tenders.count,
     )
-    record = (datetime.now(UTC), thresholds.text, tolerance, n_contracts, n_tenders)
-    store.write(BUILD_RECORD, literal_table(spark, [record], _RECORD_SCHEMA))
+    store.write(BUILD_RECORD, build_record(spark, thresholds, n_contracts, n_tenders))
+    lineage.note_build(store, LAYER, inputs, [*tables, BUILD_RECORD])
     return transform.row_counts(dict(zip(tables, stored, strict=True))).select(
         "*", *named(n_contratos=f"{n_contracts}L", n_procesos=f"{n_tenders}L")
     )
 
 
+def calibrate_version(
+    store: Store,
+    floors: Floors = Floors(),
+    ban_starts: Sequence[date] = BAN_STARTS,
+    core: Store | None = None,
+) -> Thresholds:
+    """Calibrate on the stored clean layer, and save the result as the next version and a file."""
+    core = core or store
+    contracts, tenders = core.read(transform.UNIQUE_CONTRACTS), core.read(transform.TENDERS)
+    indicators = buyer_year_indicators(contracts, tenders, core.read(transform.BUYERS), ban_starts)
+    thresholds = calibrate(store, indicators, contracts, tenders, floors)
+    path = store.path(f"{VERSIONS}/{save_version(store, thresholds)}.json")
+    return Thresholds.read(store.spark, thresholds.write(store.spark, path))
+
+
 def recalibrate(
     store: Store,
-    thresholds_path: str,
     floors: Floors = Floors(),
     ban_starts: Sequence[date] = BAN_STARTS,
+    core: Store | None = None,
 ) -> DataFrame:
-    """Calibrate on the stored clean layer, save the file, and rebuild the metrics from it."""
-    contracts = unique_contracts(store.read(transform.CONTRACTS))
-    tenders = store.read(transform.TENDERS)
-    indicators = buyer_year_indicators(contracts, tenders, store.read(transform.BUYERS), ban_starts)
-    calibrate(indicators, contracts, tenders, floors).write(store.spark, thresholds_path)
-    return build_metrics(store, thresholds_path, NOISE, ban_starts)
+    """Save a new calibration, and rebuild the metrics from it."""
+    thresholds = replace(calibrate_version(store, floors, ban_starts, core), tolerance=NOISE)
+    return build_metrics(store, thresholds, ban_starts, core)
 
 
 def flag_frequencies(store: Store) -> DataFrame:

@@ -1,49 +1,101 @@
-"""Whole stages, run on a snapshot folder. Each builds into ``root``, or into a new store."""
+"""Whole stages, run on a snapshot folder.
+
+Each builds under ``root``; without one, in the store that it reads, or else in a new store. A clean
+layer that is still current is read, not rebuilt.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veedor.metrics import contract_flags, tender_flags
+from veedor.core.versions import in_runs
+from veedor.metrics import contract_flags, tender_flags, versions
 from veedor.metrics.calibration import Floors
-from veedor.metrics.thresholds import THRESHOLDS_FILE
-from veedor.plans import metrics
-from veedor.plans.transform import build_core
+from veedor.metrics.thresholds import Thresholds
+from veedor.plans import layers, metrics, platforms, sync
+from veedor.plans.ingest import MAIN_DATASETS
+from veedor.plans.transform import build_core, transform
 from veedor.plans.verify import report_metrics_anchors
 from veedor.session import run_together
 from veedor.snapshot import Snapshot
+from veedor.sources.datasets import DATASETS
 from veedor.sources.store import Store
 
 
-def _build_core(store: Store, data: Snapshot) -> DataFrame:
-    return build_core(store, data.raw("contratos"), data.raw("procesos"))
+def _opened(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Snapshot, Store]:
+    data = Snapshot(spark, data_dir)
+    return data, layers.target_store(data, root)
 
 
 def rebuild_core(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the clean layer and report its row counts."""
-    return _build_core(Store(spark, root), Snapshot(spark, data_dir))
+    """Rebuild the clean layer, current or not, and report its row counts."""
+    data, store = _opened(spark, data_dir, root)
+    if store is data.store:
+        return transform(store)
+    inputs = data.raw_states(*MAIN_DATASETS)
+    return build_core(store, *map(data.raw, MAIN_DATASETS), inputs)
 
 
-def rebuild_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the clean layer, then the metrics with the current thresholds; report row counts."""
-    data, store = Snapshot(spark, data_dir), Store(spark, root)
-    thresholds_path = data.thresholds().write(spark, store.path(THRESHOLDS_FILE))
-    _build_core(store, data)
-    return metrics.build_metrics(store, thresholds_path)
+def rebuild_metrics(
+    spark: SparkSession, data_dir: str, root: str | None = None, thresholds_path: str | None = None
+) -> DataFrame:
+    """Rebuild the metrics with a thresholds file, or the current version; report row counts."""
+    data, store = _opened(spark, data_dir, root)
+    thresholds = Thresholds.read(spark, thresholds_path) if thresholds_path else data.thresholds()
+    return metrics.build_metrics(store, thresholds, core=layers.clean_layer(data, store))
+
+
+def both_platform_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The buyer-year flags over both platforms, with a contract published on both counted once."""
+    data, store = _opened(spark, data_dir, root)
+    core = layers.clean_layer(data, store)
+    platforms.unify(data, core, store)
+    return platforms.build_metrics(core, store, data.thresholds())
 
 
 def recalibrate_and_rebuild(
     spark: SparkSession, data_dir: str, root: str | None = None, floors: Floors = Floors()
 ) -> DataFrame:
     """Rebuild the metrics with freshly calibrated thresholds; report how often each flag fires."""
-    store = Store(spark, root)
-    _build_core(store, Snapshot(spark, data_dir))
-    metrics.recalibrate(store, store.path(THRESHOLDS_FILE), floors)
+    data, store = _opened(spark, data_dir, root)
+    metrics.recalibrate(store, floors, core=layers.clean_layer(data, store))
     return metrics.flag_frequencies(store)
 
 
+def published_thresholds(
+    spark: SparkSession, data_dir: str, root: str | None = None, floors: Floors = Floors()
+) -> DataFrame:
+    """Save a new calibration as the next version, and show how every cutoff has moved."""
+    data, store = _opened(spark, data_dir, root)
+    versions.start_versions(store, data.threshold_versions())
+    metrics.calibrate_version(store, floors, core=layers.clean_layer(data, store))
+    return versions.cutoff_changes(versions.saved_versions(store))
+
+
+def synced_flags(
+    spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Replay the folder's daily pulls in ``runs`` syncs, and report which flags come or go.
+
+    A store that lacks the raw tables or the thresholds starts with those of the folder.
+    """
+    data, store = _opened(spark, data_dir, root)
+    absent = [DATASETS[name] for name in MAIN_DATASETS if not store.exists(DATASETS[name].table)]
+    run_together(spark, *(partial(store.write, each.table, data.raw(each.name)) for each in absent))
+    versions.start_versions(store, data.threshold_versions())
+    before = sync.current_buyer_years(store)
+    for run, pulls in enumerate(zip(*(in_runs(data.pulls(name), runs) for name in MAIN_DATASETS))):
+        sync.sync(store, dict(zip(MAIN_DATASETS, pulls)), f"replay-{run}")
+    return sync.flag_movements(before, store.read(metrics.BUYER_YEARS))
+
+
 def verify_metrics_anchors(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the per-contract and per-tender metrics and recompute the anchors from them."""
+    """Store the per-contract and per-tender metrics and recompute the anchors from them.
+
+    These two tables are no whole layer, so without ``root`` they always go to a new store.
+    """
     data, store = Snapshot(spark, data_dir), Store(spark, root)
     thresholds = data.thresholds()
     contracts = contract_flags.contract_metrics(data.contracts(*contract_flags.INPUTS), thresholds)

@@ -5,25 +5,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from veedor.core import masters
-from veedor.core.contracts import (
-    CONTRACT_ROWS,
-    UNIQUE_CONTRACTS_VIEW,
-    contract_table,
-    expose_unique_contracts,
-)
+from veedor.core.contracts import CONTRACT_ROWS, IS_UNIQUE, UNIQUE_CONTRACTS_VIEW, contract_table
 from veedor.core.tenders import TENDER_ROWS
 from veedor.functions.expressions import literal, named
 from veedor.operators.rows import union_all
 from veedor.operators.staging import staging
 from veedor.session import each_together, run_together
-from veedor.sources import datasets
+from veedor.sources import datasets, lineage
 from veedor.sources.store import Store
 from veedor.streaming.load_log import require_finished
 
+LAYER = "core"
 CONTRACTS = "core/contratos"
 TENDERS = "core/procesos"
 BUYERS = "core/entidades"
 SUPPLIERS = "core/contratistas"
+TABLES = (CONTRACTS, TENDERS, BUYERS, SUPPLIERS)
+UNIQUE_CONTRACTS = f"core/{UNIQUE_CONTRACTS_VIEW}"
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,10 +44,16 @@ def write_masters(store: Store, contracts: DataFrame, tenders: DataFrame) -> lis
     )
 
 
-def build_core(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame) -> DataFrame:
-    """Replace the four clean tables, expose the view of unique contracts, and count their rows.
+def build_core(
+    store: Store,
+    raw_contracts: DataFrame,
+    raw_tenders: DataFrame,
+    raw_states: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the four clean tables, define the view of unique contracts, and count their rows.
 
-    Each raw table is read and cleaned once, into a staging table that is removed at the end.
+    Each raw table is read and cleaned once, into a staging table that is removed at the end. Other
+    jobs use the layer for as long as the raw tables are in the states ``raw_states``.
     """
     clean = (CONTRACT_ROWS.clean(raw_contracts), TENDER_ROWS.clean(raw_tenders))
     with staging() as stage:
@@ -60,13 +64,15 @@ def build_core(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame) -
             lambda: store.write(CONTRACTS, contract_table(contract_rows, buyers, suppliers)),
             lambda: store.write(TENDERS, masters.with_buyer_name(tender_rows, buyers)),
         )
+    store.define_view(UNIQUE_CONTRACTS, CONTRACTS, IS_UNIQUE)
+    lineage.note_build(store, LAYER, raw_states or {}, TABLES)
     return row_counts(
         {
             CONTRACTS: contracts,
             TENDERS: tenders,
             BUYERS: buyers,
             SUPPLIERS: suppliers,
-            UNIQUE_CONTRACTS_VIEW: expose_unique_contracts(contracts),
+            UNIQUE_CONTRACTS_VIEW: store.expose(UNIQUE_CONTRACTS),
         }
     )
 
@@ -75,4 +81,5 @@ def transform(store: Store) -> DataFrame:
     """Rebuild the clean layer from the store's own raw tables, unless one is half loaded."""
     sources = (datasets.CONTRACTS, datasets.TENDERS)
     require_finished(store, *sources)
-    return build_core(store, *(store.read(dataset.table) for dataset in sources))
+    states = {dataset.name: store.state(dataset.table) for dataset in sources}
+    return build_core(store, *(store.read(dataset.table) for dataset in sources), states)

@@ -1,71 +1,125 @@
-"""A folder of raw tables, with shortcuts to clean rows for jobs that run on their own."""
+"""A folder of data, with shortcuts to clean rows for jobs that run on their own."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.core.legacy import legacy_contracts
 from veedor.core.tenders import TENDER_ROWS
-from veedor.core.versions import latest_rows
+from veedor.core.versions import latest_rows, with_arrival_time
 from veedor.functions.procurement import IS_COMPETITIVE
 from veedor.functions.published import as_boolean
-from veedor.metrics.thresholds import THRESHOLDS_FILE, Thresholds, latest_versions
-from veedor.sources import files
-from veedor.sources.datasets import DATASETS, TENDERS
+from veedor.metrics.thresholds import Thresholds
+from veedor.metrics.versions import VERSIONS, pick_version, saved_versions
+from veedor.operators.staging import materialize
+from veedor.plans import transform
+from veedor.sources import files, lineage
+from veedor.sources.datasets import CONTRACTS, DATASETS, TENDERS
+from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
 
 
 class Snapshot:
-    """Raw data in one folder: a store that a load has filled, or plain Parquet tables.
+    """Data in one folder: a store that a load has filled, or plain Parquet tables.
 
     Plain tables are named ``raw_<dataset>.parquet``, with the daily pulls in
-    ``delta_contratos.parquet`` and the versions of the thresholds in ``umbrales.parquet``. The
-    methods for clean rows take the columns that a job needs, so only those are parsed and shuffled.
+    ``delta_<dataset>.parquet`` and the versions of the thresholds in ``umbrales.parquet``.
+
+    The methods for clean rows take the columns that a job needs. They read just those from the
+    store's clean layer if it was built from the present raw tables, and else clean the raw rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._store = Store(spark, folder)
+        self.store = Store(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._store.path(f"{name}.parquet"))
+        return self.spark.read.parquet(self._plain(name))
 
     def raw(self, name: str) -> DataFrame:
         """A dataset as published; fails if a pinned column is missing."""
         dataset = DATASETS[name]
-        if self._store.exists(dataset.table):
-            return dataset.pinned(self._store.read(dataset.table))
-        return dataset.pinned(self.table(f"raw_{name}"))
+        if self._is_plain(dataset.table, f"raw_{name}"):
+            return dataset.pinned(self.table(f"raw_{name}"))
+        return dataset.pinned(self.store.read(dataset.table))
+
+    def raw_states(self, *names: str) -> dict[str, str]:
+        """For each dataset, a text that changes whenever its raw table does."""
+        return {
+            name: files.signature(self.spark, self._plain(f"raw_{name}"))
+            if self._is_plain(DATASETS[name].table, f"raw_{name}")
+            else self.store.state(DATASETS[name].table)
+            for name in names
+        }
+
+    def pulls(self, name: str) -> DataFrame:
+        """All rows of a dataset that daily pulls have delivered, if any have."""
+        dataset = DATASETS[name]
+        if self._is_plain(dataset.pulls_table, f"delta_{name}"):
+            return self.table(f"delta_{name}")
+        if self.store.exists(dataset.pulls_table):
+            return self.store.read(dataset.pulls_table)
+        return with_arrival_time(literal_table(self.spark, [], dataset.schema))
+
+    @cached_property
+    def is_store(self) -> bool:
+        return self.store.exists(CONTRACTS.table)
+
+    @cached_property
+    def has_clean_layer(self) -> bool:
+        """Whether the folder's clean layer was current when this was first asked."""
+        return self.is_store and lineage.is_current(
+            self.store, transform.LAYER, self.raw_states(CONTRACTS.name, TENDERS.name)
+        )
 
     def contracts(self, *columns: str, where: str = "true") -> DataFrame:
-        """Clean contracts. ``where`` is a condition on the raw columns, applied at the scan."""
+        """Clean contracts. ``where``, on columns that cleaning copies, is applied at the scan."""
+        if self.has_clean_layer:
+            stored = self.store.read(transform.CONTRACTS)
+            return stored.where(where).select(*dict.fromkeys(columns or CONTRACT_ROWS.columns))
         return CONTRACT_ROWS.clean(self.raw("contratos").where(where), *columns)
 
     def tenders(self, *columns: str, where: str = "true") -> DataFrame:
-        """Clean tenders. ``where`` is a condition on the raw columns, applied at the scan."""
+        """Clean tenders. ``where``, on columns that cleaning copies, is applied at the scan."""
+        if self.has_clean_layer:
+            stored = self.store.read(transform.TENDERS)
+            return stored.where(where).select(*dict.fromkeys(columns or TENDER_ROWS.columns))
         return TENDER_ROWS.clean(self.raw("procesos").where(where), *columns)
 
-    def awarded_tenders(self, *columns: str) -> DataFrame:
+    def reusable(self, clean: DataFrame) -> DataFrame:
+        """Clean rows in a form that a job can read many times without cleaning them again."""
+        return clean if self.has_clean_layer else materialize(clean)
+
+    def awarded_tenders(self, *columns: str, where: str = "true") -> DataFrame:
         """Clean tenders that are awarded."""
-        return self.tenders(*columns, where=as_boolean("adjudicado"))
+        awarded = "adjudicado" if self.has_clean_layer else as_boolean("adjudicado")
+        return self.tenders(*columns, where=f"{where} AND {awarded}")
 
     def contested_tenders(self, *columns: str) -> DataFrame:
         """Clean tenders that are competitive and awarded."""
-        return self.tenders(*columns, where=f"{IS_COMPETITIVE} AND {as_boolean('adjudicado')}")
+        return self.awarded_tenders(*columns, where=IS_COMPETITIVE)
 
-    def latest_tenders(self, *columns: str) -> DataFrame:
-        """The newest row of each tender, cleaned."""
-        return TENDER_ROWS.typed(latest_rows(TENDERS, self.raw("procesos")), *columns)
+    def latest_tenders(self, *columns: str, with_pulls: bool = False) -> DataFrame:
+        """The newest row of each tender, cleaned; a row without an id is a tender of its own."""
+        pulls = [self.pulls("procesos")] if with_pulls else []
+        return TENDER_ROWS.typed(latest_rows(TENDERS, self.raw("procesos"), *pulls), *columns)
 
     def legacy_contracts(self, *columns: str) -> DataFrame:
         """Clean contracts of the older platform."""
         return legacy_contracts(self.raw("legado"), *columns)
 
+    def threshold_versions(self) -> DataFrame:
+        if self._is_plain(VERSIONS, "umbrales"):
+            return self.table("umbrales")
+        return saved_versions(self.store)
+
     def thresholds(self) -> Thresholds:
-        """The current thresholds: a store's own file, or the version with the greatest id."""
-        own_file = self._store.path(THRESHOLDS_FILE)
-        if files.matching(self.spark, own_file):
-            return Thresholds.read(self.spark, own_file)
-        newest = latest_versions(self.table("umbrales"), 1)
-        if not newest:
-            raise ValueError(f"{self._store.root} holds no version of the thresholds")
-        return newest[0]
+        """The current thresholds: the version with the greatest id."""
+        return pick_version(self.threshold_versions())
+
+    def _plain(self, name: str) -> str:
+        return self.store.path(f"{name}.parquet")
+
+    def _is_plain(self, table: str, plain: str) -> bool:
+        return not self.store.exists(table) and bool(files.matching(self.spark, self._plain(plain)))

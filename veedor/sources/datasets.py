@@ -53,6 +53,11 @@ class Dataset:
         """The name of the dataset's raw table in a store."""
         return f"raw/{self.name}"
 
+    @property
+    def pulls_table(self) -> str:
+        """The name of the table that keeps the dataset's daily pulls as they were delivered."""
+        return f"pulls/{self.name}"
+
     def pinned(self, rows: DataFrame) -> DataFrame:
         """Exactly the pinned columns of ``rows``, matched by name; fails if one is missing."""
         if tuple(rows.columns) == self.columns:
@@ -210,6 +215,11 @@ PURCHASE_PLANS = Dataset(
     """),
 )
 
+# These three come from other publishers, in several layouts; a page needs at least these columns.
+STORE_ORDERS = Dataset("ordenes", "id_orden", _names("id_orden entidad proveedor"))
+FINES = Dataset("multas", "id_contrato", _names("id_contrato tipo_documento documento fecha valor"))
+BULLETINS = Dataset("boletines", "documento", _names("tipo_documento documento fecha_corte"))
+
 DATASETS = {
     dataset.name: dataset
     for dataset in (
@@ -223,5 +233,8 @@ DATASETS = {
         LEGACY,
         BRIDGE,
         PURCHASE_PLANS,
+        STORE_ORDERS,
+        FINES,
+        BULLETINS,
     )
 }

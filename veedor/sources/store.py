@@ -12,6 +12,7 @@ So a failed job leaves the previous table readable, a job may read the table tha
 nothing depends on an atomic rename. The store never deletes; see ``Store.superseded``.
 """
 
+import hashlib
 import json
 import posixpath
 import re
@@ -31,9 +32,9 @@ class Store:
     """The tables under one root folder. Each table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the store at ``root``, or an empty one in the cluster's shared folder."""
+        """Open the store at ``root``, or a new one in the shared folder for this application."""
         self.spark = apply_job_settings(spark)
-        self.root = str(root).rstrip("/") if root else files.ScratchFolder(spark).path
+        self.root = str(root).rstrip("/") if root else files.ScratchFolder(spark).remove_on_exit()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -47,15 +48,33 @@ class Store:
 
         A batch written again replaces its earlier attempt, so replaying one is harmless.
         """
-        if not re.fullmatch(r"[\w.-]+", str(batch)):
-            raise ValueError(f"a batch name holds only letters, digits and '_.-', not {batch!r}")
-        prefix = f"{self.version(table)}+{batch}+"
+        prefix = f"{self.version(table)}+{self.batch_name(batch)}+"
         return self._save(rows, self._numbered(table, prefix))
 
+    @staticmethod
+    def batch_name(batch: str | int) -> str:
+        if not re.fullmatch(r"[\w-][\w.-]*", str(batch)):
+            raise ValueError(f"a batch name holds only letters, digits and '_.-', not {batch!r}")
+        return str(batch)
+
+    def define_view(self, view: str, table: str, where: str) -> None:
+        """Let ``read`` give, in any session, the rows of a table that then match a condition."""
+        definition = json.dumps({"table": table, "where": where})
+        files.write_text(self.spark, self.path(f"{view}/view.json"), definition)
+
+    def expose(self, table: str) -> DataFrame:
+        """Read a table or view, and let this session's SQL name it by the last part of its name."""
+        rows = self.read(table)
+        rows.createOrReplaceTempView(posixpath.basename(table))
+        return rows
+
     def read(self, table: str) -> DataFrame:
-        """The current rows of the table, in the columns that it was created with."""
+        """The current rows of a table, in the columns that it was created with, or of a view."""
         folders = self.current_folders(table)
         if not folders:
+            for path in files.matching(self.spark, self.path(f"{table}/view.json")):
+                view = json.loads(files.read_text(self.spark, path))
+                return self.read(view["table"]).where(view["where"])
             raise FileNotFoundError(f"the store at {self.root} has no table {table}")
         base = self.spark.read.parquet(folders[0])
         return self.spark.read.schema(base.schema).parquet(*folders) if folders[1:] else base
@@ -67,6 +86,13 @@ class Store:
         """The table's current version, which changes when it is replaced but not on appends."""
         return max((name.split("+")[0] for name in self._committed(table)), default=_NO_VERSION)
 
+    def state(self, table: str) -> str:
+        """A text that changes with every write and append; Spark names each job's files anew."""
+        folders = self.current_folders(table)
+        first_file = files.matching(self.spark, f"{folders[0]}/part-00000*") if folders else []
+        names = map(posixpath.basename, folders + first_file)
+        return hashlib.sha256(" ".join(names).encode()).hexdigest()
+
     def stream_checkpoint(self, table: str) -> str:
         """The checkpoint of the stream that feeds the table; replacing the table resets it."""
         return self.path(f"{table}/checkpoint-{self.version(table)}")
