@@ -12,8 +12,8 @@ from veedor.core.contracts import CONTRACT_ROWS
 from veedor.core.versions import latest_rows
 from veedor.metrics import supplier_share
 from veedor.sources.datasets import CONTRACTS, TENDERS
-from veedor.streaming import alerts, history, totals
-from veedor.streaming.runner import arrivals
+from veedor.streaming import alerts, history, keyed, totals
+from veedor.streaming.runner import arrivals, latest_changes
 
 
 @pytest.fixture
@@ -87,6 +87,7 @@ def test_a_late_version_can_become_the_first(spark, store, land, crash_after_wri
     assert_rows(
         history.track_additions(store, snapshot, pulls), [("a", 3, 80, 120, 0.5, "fuerte", 30)]
     )
+    assert history.unidentified_rows(store).count() == 2
 
 
 def test_a_refresh_moves_a_contract_between_buyers_and_can_be_repeated(spark, store):
@@ -106,4 +107,33 @@ def test_a_refresh_moves_a_contract_between_buyers_and_can_be_repeated(spark, st
     ]
     history.build_supplier_shares(store, snapshot, LOW_THRESHOLDS)
     for _ in range(2):
-        assert_rows(history.refresh_supplier_shares(store, pulls, 1, LOW_THRESHOLDS), rebuilt)
+        assert_rows(history.refresh_supplier_shares(store, pulls, LOW_THRESHOLDS), rebuilt)
+    base, *appended = store.current_folders(history.SUPPLIER_SHARES)
+    assert base.endswith("v000001")
+    named_by_a_version = zip(["1", "2", "800197268"])
+    assert_rows(spark.read.parquet(*appended).select("nit_entidad").distinct(), named_by_a_version)
+
+
+def test_a_batch_reads_only_the_neighbourhood_of_its_keys(spark, store):
+    log = keyed.KeyedLog(store, "log", "id")
+    log.start(spark.range(400_000))
+    found = log.rows_of(spark.range(7, 8))
+    assert_rows(found, [(7,)])
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_many_batches_are_folded_and_a_replay_at_the_fold_counts_once(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BATCHES", 2)
+    plain = keyed.KeyedLog(store, "plain", "id")
+    latest = keyed.KeyedLog(store, "latest", "key", lambda rows: latest_changes(rows, ["key"]))
+    plain.start(spark.range(0))
+    latest.start(spark.range(0).selectExpr("id % 2 AS key", "id"))
+    for batch in (0, 1, 1, 2, 3, 3):
+        plain.append(spark.range(batch, batch + 1), batch)
+        latest.append(spark.range(9 - batch, 10 - batch).selectExpr("id % 2 AS key", "id"))
+        assert len(store.current_folders("plain")) <= 3
+    assert_rows(plain.read(), zip(range(4)))
+    assert_rows(latest.read(), [(0, 6), (1, 7)])
+    assert store.read("latest").count() <= 4

@@ -1,7 +1,7 @@
 """Alerts for contracts whose tender drew a single bid, whichever of the two arrives first.
 
 The stream only drops what it has seen before. Each batch is then joined with the stored mentions
-of earlier ones as a table, because Spark splits a table's join when one notice, such as a framework
+of its notices as a table, because Spark splits a table's join when one notice, such as a framework
 agreement, has a great many contracts, and never splits a join of two streams.
 """
 
@@ -12,8 +12,10 @@ from veedor.core.tenders import TENDER_ROWS
 from veedor.metrics.tender_flags import SINGLE_BID, SINGLE_BID_INPUTS
 from veedor.operators.rows import union_all
 from veedor.sources.datasets import text_schema
+from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
-from veedor.streaming.runner import BATCH, catch_up, create_if_absent, stamped
+from veedor.streaming.keyed import KeyedLog
+from veedor.streaming.runner import BATCH, catch_up
 
 ALERTS = "live/alertas_oferta_unica"
 MENTIONS = "live/menciones_de_avisos"
@@ -43,14 +45,15 @@ def update_alerts(store: Store, raw_contracts: DataFrame, raw_tenders: DataFrame
 
     There is no watermark, because either side may arrive months after the other.
     """
+    seen, raised = (KeyedLog(store, table, "notice_uid") for table in (MENTIONS, ALERTS))
 
     def save(mentions: DataFrame, batch: int) -> None:
-        new = store.append(MENTIONS, stamped(mentions, batch), batch)
-        known = store.read(MENTIONS).where(f"{BATCH} <= {batch}")
-        earlier = known.where(f"{BATCH} < {batch}")
-        store.append(ALERTS, _matched(new, known).union(_matched(earlier, new)), batch)
+        new = seen.append(mentions, batch)
+        earlier = seen.rows_of(new, f"{BATCH} < {batch}")
+        raised.append(_matched(new, earlier.union(new)).union(_matched(earlier, new)), batch)
 
-    create_if_absent(store, ALERTS, text_schema(_ALERT))
+    if not raised.exists():
+        raised.start(literal_table(store.spark, [], text_schema(_ALERT)))
     writer = _mentions(raw_contracts, raw_tenders).writeStream.foreachBatch(save)
-    catch_up(writer, store.stream_checkpoint(ALERTS))
-    return store.read(ALERTS)
+    catch_up(writer, raised.checkpoint)
+    return raised.read()

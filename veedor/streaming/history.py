@@ -1,10 +1,12 @@
 """The version history of contracts, and the tables that follow it through the daily pulls.
 
-The history only grows: the snapshot first, then one batch per run of pulls. A run recomputes just
-the contracts or buyers that it names. Because it recomputes them from the whole history, late and
-repeated deliveries and repeated runs all lead to the same tables.
+The history only grows: the snapshot first, then one batch per run of pulls. A run reads and
+recomputes just the contracts or buyers that it names, and appends their new rows. Because it starts
+from all their versions, late and repeated deliveries and repeated runs lead to the same tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from veedor.core.contracts import CONTRACT_ROWS
@@ -15,12 +17,16 @@ from veedor.metrics import supplier_share
 from veedor.metrics.thresholds import Thresholds
 from veedor.operators.joins import lookup
 from veedor.operators.ordering import greatest_row
+from veedor.operators.rows import union_all
 from veedor.operators.staging import staging
 from veedor.sources.datasets import CONTRACTS
 from veedor.sources.store import Store
-from veedor.streaming.runner import catch_up, latest_changes, stamped
+from veedor.streaming.keyed import KeyedLog
+from veedor.streaming.runner import BATCH, catch_up, latest_changes
 
 HISTORY = "live/versiones_contratos"
+UNIDENTIFIED = "live/contratos_sin_id"
+BY_BUYER = "live/contratos_por_entidad"
 ADDITIONS = "live/adiciones"
 SUPPLIER_SHARES = "live/entidad_contratista_12m"
 
@@ -30,9 +36,9 @@ _ID = CONTRACTS.natural_key
 
 
 def contract_versions(raw: DataFrame) -> DataFrame:
-    """The tracked, cleaned fields of each delivered row that has a contract id."""
+    """The tracked, cleaned fields of each delivered row."""
     return CONTRACT_ROWS.typed(
-        with_arrival_time(raw).dropna(subset=_ID),
+        with_arrival_time(raw),
         _ID,
         "socrata_updated_at",
         "socrata_id",
@@ -42,15 +48,38 @@ def contract_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def _history(store: Store) -> KeyedLog:
+    return KeyedLog(store, HISTORY, _ID)
+
+
+def _set_aside(store: Store) -> KeyedLog:
+    """Rows without a contract id have no history; the newest of each row id is kept apart."""
+    newest = partial(greatest_row, keys=["socrata_id"], by=RECENCY)
+    return KeyedLog(store, UNIDENTIFIED, "socrata_id", newest)
+
+
+def unidentified_rows(store: Store) -> DataFrame:
+    """The rows that the tables of this module leave out for want of a contract id."""
+    return _set_aside(store).read()
+
+
 def start_history(store: Store, raw_contracts: DataFrame) -> DataFrame:
     """The stored history; if there is none yet, it starts with the snapshot."""
-    if store.exists(HISTORY):
-        return store.read(HISTORY)
-    return store.write(HISTORY, contract_versions(raw_contracts))
+    history = _history(store)
+    if not history.exists():
+        with staging() as stage:
+            versions = stage(contract_versions(raw_contracts))
+            _set_aside(store).start(versions.where(f"{_ID} IS NULL"))
+            history.start(versions.dropna(subset=_ID))
+    return history.read()
 
 
-def _of_the_same_contracts(history: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(history, rows.select(_ID).distinct(), _ID, "semi")
+def _extend_history(store: Store, versions: DataFrame) -> DataFrame:
+    """Add delivered rows, and return every version of the contracts that they name."""
+    with staging() as stage:
+        versions = stage(versions)
+        _set_aside(store).append(versions.where(f"{_ID} IS NULL"))
+        return _history(store).rows_of(_history(store).append(versions.dropna(subset=_ID)))
 
 
 def contract_additions(history: DataFrame) -> DataFrame:
@@ -81,42 +110,65 @@ def contract_additions(history: DataFrame) -> DataFrame:
 
 def track_additions(store: Store, raw_contracts: DataFrame, pulls: DataFrame) -> DataFrame:
     """Take in the new rows of the stream ``pulls`` and return the current additions."""
+    additions = KeyedLog(store, ADDITIONS, _ID, partial(latest_changes, keys=[_ID]))
 
     def save(versions: DataFrame, batch: int) -> None:
-        pulled = store.append(HISTORY, versions, f"stream-{batch}")
-        changed = contract_additions(_of_the_same_contracts(store.read(HISTORY), pulled))
-        store.append(ADDITIONS, stamped(changed, batch), batch)
+        additions.append(contract_additions(_extend_history(store, versions)), batch)
+
+    if not additions.exists():
+        additions.start(contract_additions(start_history(store, raw_contracts)))
+    catch_up(contract_versions(pulls).writeStream.foreachBatch(save), additions.checkpoint)
+    return additions.read()
+
 
-    if not store.exists(ADDITIONS):
-        store.write(ADDITIONS, stamped(contract_additions(start_history(store, raw_contracts))))
-    writer = contract_versions(pulls).writeStream.foreachBatch(save)
-    catch_up(writer, store.stream_checkpoint(ADDITIONS))
-    return latest_changes(store.read(ADDITIONS), [_ID])
+def _by_buyer(store: Store) -> KeyedLog:
+    """Each buyer's current contracts; one that has left gets a row that is not ``vigente``."""
+
+    def still_theirs(changes: DataFrame) -> DataFrame:
+        return latest_changes(changes, ["nit_entidad", _ID]).where("vigente")
+
+    return KeyedLog(store, BY_BUYER, "nit_entidad", still_theirs)
+
+
+def _shares(store: Store) -> KeyedLog:
+    """A batch replaces all rows of a buyer, and says so by a row without a month."""
+
+    def unreplaced(changes: DataFrame) -> DataFrame:
+        notes = changes.where("mes IS NULL").groupBy("nit_entidad")
+        replaced = notes.agg(*named(replaced_in=f"max({BATCH})"))
+        rows = lookup(changes.where("mes IS NOT NULL"), replaced, "nit_entidad")
+        return rows.where(f"({BATCH} < replaced_in) IS NOT TRUE").drop("replaced_in")
+
+    return KeyedLog(store, SUPPLIER_SHARES, "nit_entidad", unreplaced)
 
 
 def build_supplier_shares(
     store: Store, raw_contracts: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
     """Store the trailing supplier shares of every contract's newest version."""
-    current = greatest_row(start_history(store, raw_contracts), [_ID], RECENCY)
-    return store.write(SUPPLIER_SHARES, supplier_share.supplier_share_metrics(current, thresholds))
+    with staging() as stage:
+        newest = greatest_row(start_history(store, raw_contracts), [_ID], RECENCY)
+        current = stage(newest.selectExpr(_ID, *supplier_share.INPUTS, "true AS vigente"))
+        _by_buyer(store).start(current)
+        _shares(store).start(supplier_share.supplier_share_metrics(current, thresholds))
+    return _shares(store).read()
 
 
-def refresh_supplier_shares(
-    store: Store, pulls: DataFrame, run: str | int, thresholds: Thresholds
-) -> DataFrame:
-    """Merge a run of pulls and recompute the shares of the buyers that it touches.
+def refresh_supplier_shares(store: Store, pulls: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Merge a run of pulls, and replace the shares of the buyers that it touches.
 
     A buyer is touched if any version of a pulled contract names it, so a contract that moves to
     another buyer leaves the old one's figures.
     """
-    pulled = store.append(HISTORY, contract_versions(pulls), f"run-{run}")
-    history = store.read(HISTORY)
     with staging() as stage:
-        buyers = stage(_of_the_same_contracts(history, pulled).select("nit_entidad").distinct())
-        ever_theirs = history.join(buyers, "nit_entidad", "semi")
-        newest = greatest_row(_of_the_same_contracts(history, ever_theirs), [_ID], RECENCY)
-        theirs = stage(newest.select(*supplier_share.INPUTS).join(buyers, "nit_entidad", "semi"))
-        untouched = store.read(SUPPLIER_SHARES).join(buyers, "nit_entidad", "anti")
+        versions = stage(_extend_history(store, contract_versions(pulls)))
+        newest = greatest_row(versions, [_ID], RECENCY).withColumnRenamed("nit_entidad", "owner")
+        ever_theirs = versions.select(_ID, "nit_entidad").dropna().distinct()
+        moves = lookup(ever_theirs, newest, _ID).selectExpr(
+            _ID, *supplier_share.INPUTS, "nit_entidad <=> owner AS vigente"
+        )
+        touched = _by_buyer(store).append(moves).select("nit_entidad").distinct()
+        theirs = stage(_by_buyer(store).rows_of(touched))
         recomputed = supplier_share.supplier_share_metrics(theirs, thresholds)
-        return store.write(SUPPLIER_SHARES, untouched.unionByName(recomputed))
+        _shares(store).append(union_all([recomputed, touched]))
+    return _shares(store).read()

@@ -2,27 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veedor.core.versions import RECEIVED
+from veedor.core.versions import in_runs
 from veedor.snapshot import Snapshot
 from veedor.sources.store import Store
 from veedor.streaming import history
 
 
-def _in_runs(pulls: DataFrame, runs: int) -> list[DataFrame]:
-    """All pulls, cut into equal spans of their arrival time."""
-    arrival = f"unix_micros(timestamp({RECEIVED}))"
-    first, last = pulls.selectExpr(f"min({arrival})", f"max({arrival})").fillna(0).first()
-    run_of_row = f"({arrival} - {first}L) * {runs} DIV {last - first + 1}L"
-    return [pulls.where(f"{run_of_row} = {run}") for run in range(runs)]
-
-
 def refreshed_supplier_shares(
     spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Store the trailing supplier shares under ``root``; refresh them after each run of pulls."""
+    """Store the trailing supplier shares under ``root``; refresh them after each run of pulls.
+
+    Rows without a contract id are stored apart, and a report counts them.
+    """
     data, store = Snapshot(spark, data_dir), Store(spark, root)
     thresholds = data.thresholds()
     shares = history.build_supplier_shares(store, data.raw("contratos"), thresholds)
-    for run, pulls in enumerate(_in_runs(data.table("delta_contratos"), runs)):
-        shares = history.refresh_supplier_shares(store, pulls, run, thresholds)
+    for pulls in in_runs(data.pulls("contratos"), runs):
+        shares = history.refresh_supplier_shares(store, pulls, thresholds)
+    left_out = history.unidentified_rows(store).count()
+    store.write_report("refresh", {"rows_without_id": left_out, "table": history.UNIDENTIFIED})
     return shares

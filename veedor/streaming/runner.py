@@ -7,8 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from veedor.operators.ordering import greatest_row
-from veedor.sources.literals import literal_table
-from veedor.sources.store import Store
 
 # The column that tells which batch stored a row.
 BATCH = "lote"
@@ -34,12 +32,6 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def create_if_absent(store: Store, table: str, schema: StructType) -> None:
-    """Start a stream's table empty, so that it can be read before anything has arrived."""
-    if not store.exists(table):
-        store.write(table, literal_table(store.spark, [], schema))
-
-
 def stamped(rows: DataFrame, batch: int = -1) -> DataFrame:
     """Add the number of the batch; rows from before the stream have -1."""
     return rows.selectExpr("*", f"{batch}L AS {BATCH}")
@@ -47,4 +39,4 @@ def stamped(rows: DataFrame, batch: int = -1) -> DataFrame:
 
 def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table to which each batch adds only the stamped rows it changed."""
-    return greatest_row(changes, keys, [BATCH]).drop(BATCH)
+    return greatest_row(changes, keys, [BATCH])

@@ -1,3 +1,3 @@
 -- The trailing shares, computed afresh from the newest version of every contract.
--- replace: raw_contratos with upserted_contracts
+-- replace: raw_contratos with tracked_contracts
 FROM supplier_shares

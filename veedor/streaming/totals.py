@@ -1,12 +1,16 @@
 """Each buyer's monthly contract totals, kept current as raw contracts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.functions.expressions import named, total_or_zero
 from veedor.functions.procurement import IS_DIRECT, sane
+from veedor.sources.literals import literal_table
 from veedor.sources.store import Store
-from veedor.streaming.runner import catch_up, create_if_absent, latest_changes, stamped
+from veedor.streaming.keyed import KeyedLog
+from veedor.streaming.runner import catch_up, latest_changes
 
 TOTALS = "live/totales_mensuales"
 _KEYS = ("nit_entidad", "mes")
@@ -37,23 +41,23 @@ def monthly_totals(raw_contracts: DataFrame) -> DataFrame:
     )
 
 
+def _log(store: Store) -> KeyedLog:
+    return KeyedLog(store, TOTALS, "nit_entidad", partial(latest_changes, keys=_KEYS))
+
+
 def update_monthly_totals(store: Store, raw_contracts: DataFrame) -> DataFrame:
     """Take in the stream's new contracts and return the current totals.
 
     A copy may arrive any time after its original, so there is no watermark: the state holds a
     fingerprint of every distinct row. Each batch stores only the totals that it changed.
     """
-    totals = monthly_totals(raw_contracts)
-
-    def save(changed: DataFrame, batch: int) -> None:
-        store.append(TOTALS, stamped(changed, batch), batch)
-
-    create_if_absent(store, TOTALS, stamped(totals).schema)
-    writer = totals.writeStream.outputMode("update").foreachBatch(save)
-    catch_up(writer, store.stream_checkpoint(TOTALS))
+    totals, log = monthly_totals(raw_contracts), _log(store)
+    if not log.exists():
+        log.start(literal_table(store.spark, [], totals.schema))
+    catch_up(totals.writeStream.outputMode("update").foreachBatch(log.append), log.checkpoint)
     return current_monthly_totals(store)
 
 
 def current_monthly_totals(store: Store) -> DataFrame:
     """The stored totals as of the last committed batch."""
-    return latest_changes(store.read(TOTALS), _KEYS)
+    return _log(store).read()
