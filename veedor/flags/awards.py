@@ -24,7 +24,7 @@ BUDGET_COLUMNS = (
 GAP_COLUMNS = ("id_contrato", "notice_uid", "modalidad_de_contratacion", "valor_del_contrato")
 
 
-def award_to_budget(tenders: DataFrame) -> DataFrame:
+def award_to_budget(tenders: DataFrame, *carried: str) -> DataFrame:
     """Competitive awards at, just under or above the budget: competition should lower the price."""
     reported = "precio_base > 0 AND valor_total_adjudicacion > 0"
     band = f"""CASE
@@ -34,6 +34,7 @@ def award_to_budget(tenders: DataFrame) -> DataFrame:
     END"""
     return tenders.where(IS_CONTESTED).select(
         *BUDGET_COLUMNS,
+        *carried,
         *named(
             ratio=f"IF({reported}, {ratio('valor_total_adjudicacion', 'precio_base')}, NULL)",
             banda=f"IF({reported}, {band}, NULL)",
@@ -42,8 +43,8 @@ def award_to_budget(tenders: DataFrame) -> DataFrame:
     )
 
 
-def award_contract_gaps(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
-    """Contracts whose value strays from their award, or that were signed long after it."""
+def with_award_gaps(contracts: DataFrame, tenders: DataFrame, how: str = "left") -> DataFrame:
+    """Add how far each contract lies from its award; an ``inner`` join drops those without one."""
     awards = (
         tenders.where("adjudicado")
         .groupBy("notice_uid")
@@ -56,8 +57,8 @@ def award_contract_gaps(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     comparable = f"{is_priced('valor_del_contrato')} AND valor_adjudicado > 0"
     difference = f"IF({comparable}, valor_del_contrato - valor_adjudicado, NULL)"
     gaps = materialize(
-        lookup(contracts, awards, "notice_uid", "inner").select(
-            *GAP_COLUMNS,
+        lookup(contracts, awards, "notice_uid", how).select(
+            *contracts.columns,
             "valor_adjudicado",
             *named(
                 gap_valor=ratio(difference, "valor_adjudicado"),
@@ -71,6 +72,12 @@ def award_contract_gaps(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     return lookup(gaps, usual, modality).select("*", *named(rf12_flag=flag))
 
 
+def award_contract_gaps(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
+    """Contracts whose value strays from their award, or that were signed long after it."""
+    signed = contracts.select(*GAP_COLUMNS, "fecha_de_firma")
+    return with_award_gaps(signed, tenders, "inner").drop("fecha_de_firma")
+
+
 def sole_bidders(tenders: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """Per buyer, the suppliers that the list of bids confirms as the only bidder, ranked."""
     lone_bids = (

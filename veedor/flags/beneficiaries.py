@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import concentration, literal, named, ratio, total, total_or_zero
 from veedor.functions.procurement import is_priced
-from veedor.metrics.calibration import NOISE, NORMATIVE
+from veedor.metrics.calibration import NOISE, NORMATIVE, Floors
 from veedor.metrics.indicators import KEYS, supplier_concentration
 from veedor.metrics.supplier_share import PERIOD_MONTHS, trailing_sums
 from veedor.operators.joins import lookup
@@ -87,7 +87,7 @@ def trailing_shares(contracts: DataFrame, members: DataFrame) -> DataFrame:
         spend="sum(valor_del_contrato)",
         n_contratos_entidad_12m="count(*)",
     )
-    enough = f"n_contratos_entidad_12m >= {NORMATIVE['rf05_min_contratos_12m']}"
+    enough = f"n_contratos_entidad_12m >= {Floors().contracts}"
     dominant = f"share > {literal(NORMATIVE['rf05_share_outlier'] + NOISE)}"
     return lookup(received, buyers, ["nit_entidad", "mes"]).select(
         *received.columns,

@@ -1,12 +1,13 @@
 """Purchases shaped to stay under the ceiling up to which the lightest procedure is allowed."""
 
-from decimal import Decimal
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import literal, named, ratio, total
 from veedor.functions.procurement import IS_COMPETITIVE, IS_DIRECT, SMALL_PURCHASE, is_priced
 from veedor.metrics.indicators import KEYS
+from veedor.operators.joins import side_by_side
 from veedor.operators.ordering import cumulative_counts, greatest_row, over
 from veedor.operators.rows import derive
 
@@ -19,6 +20,8 @@ _SPLIT_FACTS = ("id_contrato", "nit_entidad", "fecha_de_firma", "valor_del_contr
 SPLIT_INPUTS = (*_SPLIT_FACTS, "contratista_key")
 FAMILY_INPUTS = (*_SPLIT_FACTS, "codigo_de_categoria_principal", "modalidad_de_contratacion")
 
+_PERIOD = ("fecha", "n_contratos", "valor", "primera_firma")
+
 # The legal small-purchase ceilings in monthly minimum wages; a buyer's budget decides which.
 CEILING_STEPS = (28, 45, 65, 85, 100)
 
@@ -45,32 +48,41 @@ IS_SMALL_PURCHASE = f"(modalidad_de_contratacion = {literal(SMALL_PURCHASE)})"
 IS_LIGHT_PROCEDURE = f"({IS_SMALL_PURCHASE} OR {IS_DIRECT})"
 
 
-def _periods_over_ceiling(
-    contracts: DataFrame, purchase: str, ceiling: int, min_contracts: int, days: int
-) -> DataFrame:
-    """Contracts are reduced to days first, so a window holds at most one row per calendar day."""
+def purchase_days(contracts: DataFrame, purchase: str, min_contracts: int, days: int) -> DataFrame:
+    """Each day with small contracts for a purchase, and whether the period up to it ``is_split``.
+
+    A contract's ``techo`` must follow from its buyer and day. Contracts are reduced to days first,
+    so a window holds at most one row per calendar day.
+    """
     keys = ["nit_entidad", purchase]
     period = over(keys, "unix_date(fecha)", f"RANGE BETWEEN {days} PRECEDING AND CURRENT ROW")
     return (
-        contracts.select(purchase, *_SPLIT_FACTS)
+        contracts.select(purchase, "techo", *_SPLIT_FACTS)
         .dropna(subset=[*keys, "fecha_de_firma"])
-        .where(f"valor_del_contrato > 0 AND valor_del_contrato <= {ceiling}")
+        .where("valor_del_contrato > 0 AND valor_del_contrato <= techo")
         .distinct()
         .groupBy(*keys, *named(fecha="fecha_de_firma"))
-        .agg(*named(signed="count(*)", spend=total("valor_del_contrato")))
+        .agg(*named(techo="max(techo)", signed="count(*)", spend=total("valor_del_contrato")))
         .select(
-            *keys,
-            "fecha",
+            "*",
             *named(
                 n_contratos=f"sum(signed) {period}",
                 valor=f"sum(spend) {period}",
                 primera_firma=f"min(fecha) {period}",
             ),
         )
-        .where(f"n_contratos >= {min_contracts} AND valor > {ceiling}")
+        .select("*", *named(is_split=f"n_contratos >= {min_contracts} AND valor > techo"))
     )
 
 
+def _periods_over_ceiling(
+    contracts: DataFrame, purchase: str, ceiling: int, min_contracts: int, days: int
+) -> DataFrame:
+    bounded = contracts.select("*", *named(techo=literal(ceiling)))
+    splits = purchase_days(bounded, purchase, min_contracts, days).where("is_split")
+    return splits.select("nit_entidad", purchase, *_PERIOD)
+
+
 def split_purchases(
     contracts: DataFrame,
     ceiling: int = CEILING,
@@ -96,32 +108,36 @@ def split_purchases_by_family(
     return _periods_over_ceiling(small, "familia", ceiling, min_contracts, days)
 
 
-def bunching(contracts: DataFrame, ceiling: int = CEILING) -> DataFrame:
-    """Per buyer, light-procedure contracts just under the ceiling against the bands beside it."""
-
-    def within(low_tenths: int, high_tenths: int) -> str:
-        low, high = (Decimal(ceiling) * tenths / 10 for tenths in (low_tenths, high_tenths))
-        return f"valor_del_contrato > {low:f} AND valor_del_contrato <= {high:f}"
+def _bands(contracts: DataFrame, keys: Sequence[str], ceiling: str) -> DataFrame:
+    def within(low: str, high: str) -> str:
+        amount = "valor_del_contrato"
+        return f"{amount} > {low} * {ceiling} AND {amount} <= {high} * {ceiling}"
 
+    near = f"{IS_LIGHT_PROCEDURE} AND {within('0.8', '1.1')}"
     return (
-        contracts.where(f"nit_entidad IS NOT NULL AND {IS_LIGHT_PROCEDURE} AND {within(8, 11)}")
-        .groupBy("nit_entidad")
+        contracts.where(f"nit_entidad IS NOT NULL AND {near}")
+        .groupBy(*keys)
         .agg(
             *named(
-                n_inferior=f"count_if({within(8, 9)})",
-                n_justo_debajo=f"count_if({within(9, 10)})",
-                n_superior=f"count_if({within(10, 11)})",
+                n_inferior=f"count_if({within('0.8', '0.9')})",
+                n_justo_debajo=f"count_if({within('0.9', '1.0')})",
+                n_superior=f"count_if({within('1.0', '1.1')})",
             )
         )
         .select("*", *named(exceso=ratio("2 * n_justo_debajo", "n_inferior + n_superior")))
     )
 
 
+def bunching(contracts: DataFrame, ceiling: int = CEILING) -> DataFrame:
+    """Per buyer, light-procedure contracts just under the ceiling against the bands beside it."""
+    return _bands(contracts, ["nit_entidad"], literal(ceiling))
+
+
 def inferred_ceilings(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     """Estimate each buyer-year's small-purchase ceiling, which depends on an unpublished budget.
 
     The evidence is the contract amounts and tender budgets of competitive procedures.
-    ``techo_estimado`` is the small-purchase amount that best divides small purchases from the
+    ``techo`` is the small-purchase amount that best divides small purchases from the
     heavier procedures, so a stray large amount does not drag it up as it would a maximum;
     ``n_discordantes`` counts the amounts on the wrong side. ``techo_legal`` is the lowest legal
     step that allows the estimate, null if none does or the year's minimum wage is unknown.
@@ -143,18 +159,70 @@ def inferred_ceilings(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
         *named(
             n_minima_cuantia="small_total",
             n_otras="heavy_total",
-            techo_estimado="amount",
+            techo="amount",
             n_discordantes="small_total - small_through + heavy_through",
         ),
     )
     wages = ", ".join(f"{year}, {wage}L" for year, wage in MINIMUM_WAGES.items())
     wage = f"try_element_at(map({wages}), anio)"
-    steps = (f"WHEN techo_estimado <= {step} * {wage} THEN {step}" for step in CEILING_STEPS)
-    return greatest_row(cuts, KEYS, ["-n_discordantes", "-techo_estimado"]).select(
+    steps = (f"WHEN techo <= {step} * {wage} THEN {step}" for step in CEILING_STEPS)
+    return greatest_row(cuts, KEYS, ["-n_discordantes", "-techo"]).select(
         "*",
         *named(
             salarios_minimos=f"CASE {' '.join(steps)} END",
             techo_legal=f"CAST(salarios_minimos * {wage} AS DECIMAL(24, 2))",
-            confiable=f"n_minima_cuantia >= {RELIABLE_PURCHASES}",
+            fiable=f"n_minima_cuantia >= {RELIABLE_PURCHASES}",
         ),
     )
+
+
+def ceilings_in_force(contracts: DataFrame, inferred: DataFrame, usual: int = CEILING) -> DataFrame:
+    """The ``techo`` of each buyer and signature year: its reliable estimate, or else ``usual``."""
+    years = contracts.select("nit_entidad", *named(anio="year(fecha_de_firma)")).dropna().distinct()
+    return years.join(inferred.where("fiable"), list(KEYS), "left").select(
+        *KEYS,
+        *named(techo=f"CAST(coalesce(techo, {usual}) AS DECIMAL(24, 2))"),
+        *named(techo_estimado="fiable IS TRUE"),
+    )
+
+
+def with_own_ceiling(contracts: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """The contracts that have a buyer and a signature, with their year and its ceiling."""
+    return contracts.select("*", *named(anio="year(fecha_de_firma)")).join(ceilings, list(KEYS))
+
+
+def own_ceiling_splits(small_days: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """The splits among ``purchase_days``, with the ceiling passed and whether it is an estimate."""
+    splits = small_days.where("is_split").select(
+        "nit_entidad", "contratista_key", *_PERIOD, *named(anio="year(fecha)")
+    )
+    return splits.join(ceilings, list(KEYS))
+
+
+def own_ceiling_screen(
+    contracts: DataFrame, small_days: DataFrame, ceilings: DataFrame, days: int = SPLIT_DAYS
+) -> DataFrame:
+    """Bunching and split purchases of each buyer-year, against its own ceiling.
+
+    A day's small contracts belong to a split if one ends within ``days`` after it. They then count
+    once, in their own year, however many periods hold them.
+    """
+    pair = ["nit_entidad", "contratista_key"]
+    ahead = over(pair, "unix_date(fecha)", f"RANGE BETWEEN CURRENT ROW AND {days} FOLLOWING")
+    counts = {
+        "n_fraccionamientos": "count_if(is_split)",
+        "n_contratistas": "count(DISTINCT IF(is_split, contratista_key, NULL))",
+        "valor_fraccionado": total("spend"),
+    }
+    splits = (
+        small_days.select("*", *named(in_split=f"max(is_split) {ahead}"))
+        .where("in_split")
+        .groupBy("nit_entidad", *named(anio="year(fecha)"))
+        .agg(*named(**counts))
+    )
+    return side_by_side([ceilings, _bands(contracts, KEYS, "techo"), splits], KEYS).select(
+        *ceilings.columns,
+        *named(n_justo_debajo="coalesce(n_justo_debajo, 0)"),
+        "exceso",
+        *named(**{name: f"coalesce({name}, 0)" for name in counts}),
+    )

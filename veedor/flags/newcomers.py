@@ -35,22 +35,25 @@ def founding_days(raw_registrations: DataFrame, as_of: date = AS_OF) -> DataFram
     )
 
 
-def young_company_wins(contracts: DataFrame, founded: DataFrame) -> DataFrame:
-    """Each company's contracts, flagged if large for their market and won within its first year."""
-    aged = lookup(contracts.where(_OF_A_COMPANY), founded, _COMPANY)
-    evaluable = f"edad_dias IS NOT NULL AND {_IS_LARGE} IS NOT NULL"
+def with_company_age(contracts: DataFrame, founded: DataFrame) -> DataFrame:
+    """Flag contracts that are large for their market and won within a company's first year."""
+    evaluable = f"{_OF_A_COMPANY} AND edad_dias IS NOT NULL AND {_IS_LARGE} IS NOT NULL"
+    aged = lookup(contracts, founded, _COMPANY)
     return lookup(aged, large_amounts(contracts), CONTRACT_MARKET).select(
-        "id_contrato",
-        _COMPANY,
-        "fecha_de_firma",
-        "valor_del_contrato",
-        "fecha_constitucion",
+        *aged.columns,
         *named(edad_dias="datediff(fecha_de_firma, fecha_constitucion)"),
         "p90_mercado",
         *named(rf13_flag=f"IF({evaluable}, edad_dias < {YOUNG_DAYS} AND {_IS_LARGE}, NULL)"),
     )
 
 
+def young_company_wins(contracts: DataFrame, founded: DataFrame) -> DataFrame:
+    """Each company's contracts, with the evidence and the flag of ``with_company_age``."""
+    shown = ("id_contrato", _COMPANY, "fecha_de_firma", "valor_del_contrato")
+    aged = with_company_age(contracts, founded).where(_OF_A_COMPANY)
+    return aged.select(*shown, "fecha_constitucion", "edad_dias", "p90_mercado", "rf13_flag")
+
+
 def newcomer_wins(contracts: DataFrame, legacy: DataFrame) -> DataFrame:
     """Companies with large wins within a year of their first contract on either platform."""
     debuts = (

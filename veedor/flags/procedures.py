@@ -59,7 +59,8 @@ def short_bidding_periods(tenders: DataFrame, min_peers: int = MIN_PEERS) -> Dat
     """Competitive tenders that gave bidders less time than 95 percent of their peers.
 
     A short period favours whoever knew beforehand. Peers share procedure type and year. A deadline
-    before the publication is a typing error: it is not judged, and is nobody's peer.
+    before the publication is a typing error: it is not judged, and is nobody's peer. Nor is a
+    tender judged whose ``n_pares`` is under ``min_peers``.
     """
     peers = ("modalidad_de_contratacion", "anio")
     periods = materialize(

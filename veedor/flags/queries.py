@@ -26,7 +26,7 @@ from veedor.flags import (
 from veedor.functions.procurement import AS_OF, IS_COMPETITIVE, IS_DIRECT
 from veedor.metrics import supplier_share
 from veedor.metrics.tender_flags import SINGLE_BID_INPUTS
-from veedor.operators.staging import materialize
+from veedor.operators.staging import materialize, staging
 from veedor.snapshot import Snapshot
 from veedor.sources.store import Store
 
@@ -61,10 +61,12 @@ def direct_award_grounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return procedures.direct_award_grounds(contracts)
 
 
-def short_bidding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Competitive tenders that left unusually little time between publication and deadline."""
+def short_bidding_periods(
+    spark: SparkSession, data_dir: str, min_peers: int = procedures.MIN_PEERS
+) -> DataFrame:
+    """Competitive tenders that left unusually little time, among ``min_peers`` or more alike."""
     tenders = Snapshot(spark, data_dir).latest_tenders(*procedures.PERIOD_INPUTS)
-    return procedures.short_bidding_periods(tenders)
+    return procedures.short_bidding_periods(tenders, min_peers)
 
 
 def low_competition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def estimated_supplier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def beneficiary_spend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly spend per real beneficiary; the split per contract and member is stored."""
     data = Snapshot(spark, data_dir)
-    contracts = materialize(data.contracts("id_contrato", *beneficiaries.INPUTS))
+    contracts = data.reusable(data.contracts("id_contrato", *beneficiaries.INPUTS))
     members = weighted_members(data.raw("grupos"))
     Store(spark, root).write("flags/reparto", beneficiaries.split_contracts(contracts, members))
     return beneficiaries.monthly_spend(contracts, members)
@@ -113,14 +115,14 @@ def beneficiary_spend(spark: SparkSession, data_dir: str, root: str | None = Non
 def beneficiary_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing twelve-month share of a buyer's spend, after splitting consortia into members."""
     data = Snapshot(spark, data_dir)
-    contracts = materialize(data.contracts(*beneficiaries.INPUTS))
+    contracts = data.reusable(data.contracts(*beneficiaries.INPUTS))
     return beneficiaries.trailing_shares(contracts, weighted_members(data.raw("grupos")))
 
 
 def beneficiary_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly concentration per buyer with and without splitting consortia."""
     data = Snapshot(spark, data_dir)
-    contracts = materialize(data.contracts("contratista_key", *beneficiaries.INPUTS))
+    contracts = data.reusable(data.contracts("contratista_key", *beneficiaries.INPUTS))
     return beneficiaries.yearly_concentration(contracts, weighted_members(data.raw("grupos")))
 
 
@@ -155,14 +157,14 @@ def young_company_wins(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """Large contracts won within a year of the company's entry in the business register."""
     data = Snapshot(spark, data_dir)
     founded = newcomers.founding_days(data.raw("matriculas"), as_of)
-    return newcomers.young_company_wins(materialize(data.contracts(*newcomers.INPUTS)), founded)
+    return newcomers.young_company_wins(data.reusable(data.contracts(*newcomers.INPUTS)), founded)
 
 
 def newcomer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that win large contracts within a year of their first public contract."""
     data = Snapshot(spark, data_dir)
     legacy = data.legacy_contracts(*newcomers.SIGNATURE_INPUTS)
-    return newcomers.newcomer_wins(materialize(data.contracts(*newcomers.INPUTS)), legacy)
+    return newcomers.newcomer_wins(data.reusable(data.contracts(*newcomers.INPUTS)), legacy)
 
 
 def sanctioned_parties(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -173,6 +175,22 @@ def sanctioned_parties(spark: SparkSession, data_dir: str, root: str | None = No
     return sanctions.sanctioned_parties(data.raw("contratos"), read)
 
 
+def fines_and_bans(
+    spark: SparkSession,
+    data_dir: str,
+    fines: DataFrame | None = None,
+    bulletins: DataFrame | None = None,
+) -> DataFrame:
+    """Contracts with fined or banned suppliers; the lists default to ``multas``, ``boletines``."""
+    data = Snapshot(spark, data_dir)
+    signed = ("id_contrato", "nit_entidad", "fecha_de_firma", "documento_contratista")
+    return sanctions.fined_or_banned_suppliers(
+        CONTRACT_ROWS.typed(data.raw("contratos"), *signed),
+        data.raw("multas") if fines is None else fines,
+        data.raw("boletines") if bulletins is None else bulletins,
+    )
+
+
 def split_purchases(
     spark: SparkSession,
     data_dir: str,
@@ -187,12 +205,16 @@ def split_purchases(
 
 
 def split_purchases_by_family(
-    spark: SparkSession, data_dir: str, ceiling: int = ceilings.CEILING
+    spark: SparkSession,
+    data_dir: str,
+    ceiling: int = ceilings.CEILING,
+    min_contracts: int = ceilings.SPLIT_CONTRACTS,
+    days: int = ceilings.SPLIT_DAYS,
 ) -> DataFrame:
-    """Small purchases of one product family that together pass the ceiling, across suppliers."""
+    """``min_contracts`` or more small purchases of one product family that pass the ceiling."""
     raw = Snapshot(spark, data_dir).raw("contratos").where(ceilings.IS_SMALL_PURCHASE)
     contracts = CONTRACT_ROWS.typed(raw, *ceilings.FAMILY_INPUTS)
-    return ceilings.split_purchases_by_family(contracts, ceiling)
+    return ceilings.split_purchases_by_family(contracts, ceiling, min_contracts, days)
 
 
 def ceiling_bunching(
@@ -214,10 +236,28 @@ def inferred_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = ("nit_entidad", "modalidad_de_contratacion")
     return ceilings.inferred_ceilings(
         data.contracts(*shared, "fecha_de_firma", "valor_del_contrato", where=IS_COMPETITIVE),
-        data.latest_tenders(*shared, "fecha_de_publicacion", "precio_base"),
+        data.latest_tenders(*shared, "fecha_de_publicacion", "precio_base", with_pulls=True),
     )
 
 
+def own_ceiling_screen(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    usual_ceiling: int = ceilings.CEILING,
+) -> DataFrame:
+    """Splits and bunching per buyer-year against its estimated ceiling; the splits are stored."""
+    data = Snapshot(spark, data_dir)
+    contracts = data.reusable(data.contracts("modalidad_de_contratacion", *ceilings.SPLIT_INPUTS))
+    inferred = inferred_ceilings(spark, data_dir)
+    in_force = materialize(ceilings.ceilings_in_force(contracts, inferred, usual_ceiling))
+    bounded = ceilings.with_own_ceiling(contracts, in_force)
+    rule = (ceilings.SPLIT_CONTRACTS, ceilings.SPLIT_DAYS)
+    days = materialize(ceilings.purchase_days(bounded, "contratista_key", *rule))
+    Store(spark, root).write("flags/fraccionamientos", ceilings.own_ceiling_splits(days, in_force))
+    return ceilings.own_ceiling_screen(bounded, days, in_force)
+
+
 def unplanned_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each buyer's yearly contract value that has no line in its purchase plan."""
     data = Snapshot(spark, data_dir)
@@ -225,6 +265,18 @@ def unplanned_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.unplanned_spend(data.contracts(*planning.INPUTS), lines)
 
 
-def relaunch_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of tenders that a buyer cancelled and launched again for the same purchase."""
-    return relaunches.relaunch_chains(Snapshot(spark, data_dir).latest_tenders(*relaunches.INPUTS))
+def relaunch_chains(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    max_gap_days: int = relaunches.MAX_GAP_DAYS,
+) -> DataFrame:
+    """Chains of tenders, pulled ones too, that were cancelled and launched again for one purchase.
+
+    A chain is told by its tenders' ids, so rows without one are stored apart.
+    """
+    tenders = Snapshot(spark, data_dir).latest_tenders(*relaunches.INPUTS, with_pulls=True)
+    with staging() as stage:
+        tenders = stage(tenders)
+        Store(spark, root).write("flags/procesos_sin_id", tenders.where("id_del_proceso IS NULL"))
+        return relaunches.relaunch_chains(tenders.dropna(subset="id_del_proceso"), max_gap_days)

@@ -4,14 +4,14 @@ WITH evidence AS (
     FROM (
         SELECT nit_entidad, anio, modalidad_de_contratacion, sano AS amount FROM contract_rows
         UNION ALL
-        SELECT buyer, year(published), modalidad_de_contratacion, budget FROM newest_tenders
+        SELECT buyer, year(published), modalidad_de_contratacion, budget FROM pulled_tenders
     )
     WHERE @competitive(modalidad_de_contratacion) AND amount > 0 AND amount <= 500000000000
 ), cuts AS (
     SELECT nit_entidad, anio, count(*) FILTER (small) AS n_minima_cuantia,
-        count(*) FILTER (NOT small) AS n_otras, techo_estimado,
-        count(*) FILTER (small = (amount > techo_estimado)) AS n_discordantes
-    FROM (SELECT DISTINCT nit_entidad, anio, amount AS techo_estimado FROM evidence WHERE small)
+        count(*) FILTER (NOT small) AS n_otras, techo,
+        count(*) FILTER (small = (amount > techo)) AS n_discordantes
+    FROM (SELECT DISTINCT nit_entidad, anio, amount AS techo FROM evidence WHERE small)
     JOIN evidence USING (nit_entidad, anio)
     GROUP BY ALL
 ), legal AS (
@@ -22,6 +22,6 @@ WITH evidence AS (
     )
 )
 SELECT DISTINCT ON (nit_entidad, anio) cuts.*, step AS salarios_minimos,
-    allowed::DECIMAL(24, 2) AS techo_legal, n_minima_cuantia >= 10 AS confiable
-FROM cuts LEFT JOIN legal ON year = anio AND allowed >= techo_estimado
-ORDER BY n_discordantes, techo_estimado, step
+    allowed::DECIMAL(24, 2) AS techo_legal, n_minima_cuantia >= 10 AS fiable
+FROM cuts LEFT JOIN legal ON year = anio AND allowed >= techo
+ORDER BY n_discordantes, techo, step

@@ -1,5 +1,6 @@
 -- The newest row of each tender, with a few typed values.
-SELECT DISTINCT ON (id_del_proceso) *, @canonical_nit(nit_entidad) AS buyer,
+SELECT DISTINCT ON (id_del_proceso, if(id_del_proceso IS NULL, socrata_id, NULL))
+    *, @canonical_nit(nit_entidad) AS buyer,
     @as_date(fecha_de_publicacion_del) AS published, @as_amount(precio_base) AS budget
-FROM raw_procesos WHERE id_del_proceso IS NOT NULL
+FROM raw_procesos
 ORDER BY socrata_updated_at DESC, socrata_id DESC

@@ -12,7 +12,7 @@ WITH RECURSIVE launches AS (
     FROM (
         SELECT *, @cleaned(nombre_del_procedimiento) AS title, @as_boolean(adjudicado) AS awarded,
             @cleaned(descripci_n_del_procedimiento) AS description
-        FROM newest_tenders
+        FROM pulled_tenders WHERE id_del_proceso IS NOT NULL
     )
     WHERE ifnull(estado_del_procedimiento, '') <> 'Borrador' AND wording NOT IN ('', '|')
         AND buyer IS NOT NULL AND published IS NOT NULL
