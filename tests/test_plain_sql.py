@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-import veedor
 from tests.comparison import assert_same_rows, run_sql
+from veedor.cli import JOB_PACKAGES
 from veedor.plain_sql import statement
 from veedor.plans import queries as plans
 
@@ -18,9 +18,9 @@ JOBS = {
     "recalibrated_flag_frequencies": plans.recalibrate_and_rebuild,
     "metrics_anchors": plans.verify_metrics_anchors,
 }
-for module_path in sorted(Path(veedor.__file__).parent.glob("*/queries.py")):
-    module = import_module(f"veedor.{module_path.parent.name}.queries")
-    for sql_path in sorted(module_path.parent.glob("sql/*.sql")):
+for package in JOB_PACKAGES:
+    module = import_module(f"veedor.{package}.queries")
+    for sql_path in sorted(Path(module.__file__).parent.glob("sql/*.sql")):
         if hasattr(module, sql_path.stem):
             JOBS[sql_path.stem] = getattr(module, sql_path.stem)
 
