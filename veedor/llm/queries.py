@@ -54,11 +54,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by ``URL_RULES`` and the aliases that the pages declare."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, redirects: DataFrame | None = None
+) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` and the aliases that the pages declare.
+
+    ``redirects`` adds the ``source`` and ``target`` URLs of those that a crawler met.
+    """
     pages = read_table(spark, data_dir, "pages")
     rules = literal_table(spark, URL_RULES, url_filter.RULE_SCHEMA)
     aliases = url_filter.declared_aliases(pages)
+    if redirects is not None:
+        aliases = aliases.union(redirects.select("source", "target"))
     return url_filter.judge_urls(pages.select("page_id", "url"), rules, aliases).drop("url")
 
 

@@ -125,7 +125,7 @@ def judge_urls(
     ruled = materialize(_fitting_rules(located.select(*place).union(ends.select(*place)), rules))
 
     edges = derive(links, **{end: _parts(end)["address"] for end in ("source", "target")})
-    classes = connected_components(edges).selectExpr("node AS address", "component")
+    classes = connected_components(edges, task_edges=0).selectExpr("node AS address", "component")
     blocked = ends.join(ruled.where("NOT allows"), place).join(classes, "address")
     culprits = blocked.groupBy("component").agg(*named(culprit="min(address)"))
     tainted = lookup(classes, culprits, "component", "inner").select("address", "culprit")
