@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veedor.functions.expressions import literal, named
-from veedor.llm.frames import ROW_KEY, TEXT_BYTES, Stage, by_row, keyed, workspace
+from veedor.llm.frames import ROW_KEY, TEXT_BYTES, Stage, keyed, workspace
 from veedor.llm.shingles import estimated_similarity, lowest_estimate, shingled
 from veedor.operators.components import connected_components
 from veedor.operators.joins import lookup, relabelled
@@ -90,25 +90,20 @@ def _central_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
     return led.groupBy(*named(a="node")).agg(*named(b="min(leader).node"))
 
 
-class _Comparer:
-    """Turns candidate pairs of nodes, ``a`` and ``b``, into links."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Those pairs ``a``, ``b`` that are similar. Full sets travel only to the likely ones."""
 
-    def __init__(self, sets: DataFrame, similarity: Similarity):
-        self._sets, self._similarity = sets, similarity
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        rule, size = self._similarity, self._similarity.sketch_size
-        estimate = estimated_similarity("of_a", "of_b", size)
-        sketched = self._beside(pairs, f"slice(values, 1, {size})")
-        likely = sketched.where(f"{estimate} >= {literal(rule.lowest_estimate)}").select("a", "b")
-        shared = "size(array_intersect(of_a, of_b))"
-        similar = rule.reached(shared, f"size(of_a) + size(of_b) - {shared}")
-        return self._beside(likely, "values").where(similar).select("a", "b")
-
-    def _beside(self, pairs: DataFrame, values: str) -> DataFrame:
+    def beside(some: DataFrame, values: str) -> DataFrame:
         for end in "ab":
-            pairs = pairs.join(self._sets.select(*named(**{end: "node", f"of_{end}": values})), end)
-        return pairs
+            some = some.join(sets.select(*named(**{end: "node", f"of_{end}": values})), end)
+        return some
+
+    estimate = estimated_similarity("of_a", "of_b", rule.sketch_size)
+    sketched = beside(pairs, f"slice(values, 1, {rule.sketch_size})")
+    likely = sketched.where(f"{estimate} >= {literal(rule.lowest_estimate)}").select("a", "b")
+    shared = "size(array_intersect(of_a, of_b))"
+    similar = rule.reached(shared, f"size(of_a) + size(of_b) - {shared}")
+    return beside(likely, "values").where(similar).select("a", "b")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -167,15 +162,16 @@ def _crossing_pairs(lists: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, lists: DataFrame, rule: Similarity, stage: Stage) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another."""
-    comparer = _Comparer(sets, rule)
-    links = groups = stage(comparer.links(_central_pairs(lists, rule)))
+    links = groups = stage(_confirmed(_central_pairs(lists, rule), sets, rule))
     unsettled = stage(sets.join(_unsettled(_grouped(lists, groups)), "node", "left_semi"))
     reach = f"floor(remaining * {literal(1 + 1 / rule.threshold)} + 1e-6) - size AS reach"
     lists = stage(_inverted(unsettled, rule.threshold).selectExpr("value", "node", "size", reach))
     effort, stale = _EFFORT, True
     while not lists.isEmpty():
         marked = stage(_with_pivots(_grouped(lists, groups), effort))
-        found = stage(comparer.links(_crossing_pairs(marked)))
+        if marked.isEmpty():
+            break
+        found = stage(_confirmed(_crossing_pairs(marked), unsettled, rule))
         if not found.isEmpty():
             links = groups = connected_components(links.union(found)).select("node", "component")
             stale = False
@@ -196,7 +192,7 @@ def _judged(docs: DataFrame, rule: Similarity) -> DataFrame:
         lists = stage(_inverted(nodes, rule.lowest_estimate))
         listed = nodes.join(lists.select("node").distinct(), "node", "left_semi")
         wanted = listed.select("node", *(f"first.{name}" for name in ROW_KEY))
-        sources = by_row(_once(texts), wanted, "inner").select("node", "content")
+        sources = _picked(texts, wanted).select("node", "content")
         sets = stage(shingled(sources, rule.width).drop("digest"))
 
         members = nodes.drop("values").join(_components(sets, lists, rule, stage), "node")
@@ -209,10 +205,15 @@ def _judged(docs: DataFrame, rule: Similarity) -> DataFrame:
         return materialize(judged)
 
 
-def _once(rows: DataFrame, order: str = "doc_id") -> DataFrame:
-    """The first row of each row key."""
-    turn = f"row_number() {over(list(ROW_KEY), order)} AS turn"
-    return rows.selectExpr("*", turn).where("turn = 1").drop("turn")
+def _picked(rows: DataFrame, wanted: DataFrame, order: str = "doc_id") -> DataFrame:
+    """The first row of each row key that is ``wanted``.
+
+    Unlike the id, its hash is never null, so the window and the join can share one shuffle.
+    """
+    key = ["id_hash", "text_hash"]
+    rows, wanted = (side.withColumn("id_hash", F.xxhash64("doc_id")) for side in (rows, wanted))
+    firsts = rows.selectExpr("*", f"row_number() {over(key, order)} AS turn").where("turn = 1")
+    return firsts.join(wanted.drop("doc_id"), key)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -229,6 +230,6 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group: that with the smallest id. A hash of the row settles ties."""
     is_first = " AND ".join(f"{name} <=> first.{name}" for name in ROW_KEY)
-    kept = _judged(docs, similarity).where(is_first).select(*ROW_KEY)
+    kept = _judged(docs, similarity).where(is_first).select(*ROW_KEY).distinct()
     rows = keyed(docs, row="struct(*)", draw="xxhash64(CAST(struct(*) AS STRING))")
-    return by_row(_once(rows, "draw"), kept, "left_semi").select("row.*")
+    return _picked(rows, kept, "draw").select("row.*")
