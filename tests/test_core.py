@@ -89,9 +89,10 @@ def test_buyers_come_from_contracts_and_tenders(core):
     }
 
 
-def test_the_store_holds_only_the_four_tables(spark, core):
+def test_the_store_holds_only_the_four_tables_their_view_and_lineage(spark, core):
     names = [path.rpartition("/")[2] for path in files.matching(spark, core.path("*/*"))]
-    assert names == ["contratistas", "contratos", "entidades", "procesos"]
+    tables = ["contratistas", "contratos", "entidades", "procesos"]
+    assert names == sorted([*tables, "contratos_unicos", "lineage.json"])
 
 
 def test_the_bridge_points_to_the_smallest_contract_that_exists(spark):
