@@ -8,6 +8,7 @@ from tests.comparison import assert_rows, assert_same_rows
 from tests.llm.corpus import documents, prose
 from veedor.llm import repeats
 from veedor.llm.suffix_index import SuffixIndex
+from veedor.llm.suffix_sampling import SUFFIXES
 
 
 def brute_force(rows, window):
@@ -33,6 +34,9 @@ def cut(docs, spans):
 
 
 def test_exactly_the_bytes_of_earlier_windows_go(spark):
+    # Small partitions stay apart, so that the contexts of one head meet across tasks.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     passage, line, long = prose(60, "passage"), prose(14, "line")[:80], prose(30_000, "long")
     letters = "".join(random.Random(1).choices("abcdefgh", k=100))
     texts = [
@@ -70,6 +74,12 @@ def test_a_reopened_index_merges_levels_and_judges_only_the_new_batch(spark, tmp
         SuffixIndex(spark, tmp_path, min_length=100)
 
 
+def test_a_merge_scan_shuffles_only_the_new_batch(spark, tmp_path, capsys):
+    entries = spark.read.schema(SUFFIXES).parquet(str(tmp_path))
+    SuffixIndex(spark, tmp_path).merge_scan(entries, ["one", "two"], after=5).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_trimmed_documents_keep_their_columns_and_whole_characters(spark):
     shared, twin = prose(30, "shared"), prose(30, "twin")
     rows = [(1, f"é{shared}é"), (2, f"©{shared}è!"), (3, shared), (4, None), (5, "")]

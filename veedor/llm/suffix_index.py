@@ -11,7 +11,7 @@ reads one bucket of each level per task, and only the new batch is ever shuffled
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -112,7 +112,7 @@ class SuffixIndex:
             levels = self._merged(state.levels)
             runs = stage(texts.mapInArrow(sample, f"{SUFFIXES}, kind string"))
             entries = runs.where("kind = 'entry'").drop("kind")
-            self._write(self._merge_scan(entries, levels), scan, "kind")
+            self._write(self.merge_scan(entries, levels, indexed_to), scan, "kind")
             scanned = self._spark.read.schema(runs.schema).parquet(self._path(scan))
             found = runs.unionByName(scanned).where("kind <> 'entry'")
             head_hash = "IF(kind = 'partial', xxhash64(head), NULL) AS head_hash"
@@ -157,22 +157,27 @@ class SuffixIndex:
                 found = found.where(f"doc_id > {judged_to}")
             return materialize(union_all([new.where("kind = 'whole'"), found]).select(*_SPAN))
 
-    def _merge_scan(self, entries: DataFrame, levels: dict[str, int]) -> DataFrame:
-        """Merge a batch's runs with the levels, and hold each new suffix against its neighbour."""
-        batch = entries.repartition(self._state.buckets, "head").selectExpr("*", "true AS new")
-        held = [self._read(level).selectExpr("*", "false AS new") for level in levels]
-        fields, place = ["fingerprint", *_SPAN], ", ".join(PLACE)
-        own = f"struct({', '.join(fields)})"
-        paired = union_all([*held, batch]).selectExpr(
-            "*", f"lag({own}) {over(['head'], place)} AS before"
+    def merge_scan(self, entries: DataFrame, levels: Iterable[str], after: int | None) -> DataFrame:
+        """Merge a batch's runs with the levels, and hold each new suffix against its neighbour.
+
+        New suffixes are known by an id greater than ``after``. A marker column, like any projection
+        below the union, would make Spark forget the buckets and shuffle the levels.
+        """
+        batch = entries.repartition(self._state.buckets, "head")
+        fields, neighbours = ["fingerprint", *_SPAN], over(["head"], ", ".join(PLACE))
+        paired = union_all([*map(self._read, levels), batch]).select(
+            "*", *named(**{f"{name}_before": f"lag({name}) {neighbours}" for name in fields})
         )
-        same_place = " AND ".join(f"before.{name} = {name}" for name in PLACE)
+        same_place = " AND ".join(f"{name}_before = {name}" for name in PLACE)
         kind = (
-            f"CASE WHEN before IS NULL THEN 'entry' WHEN {same_place} THEN NULL"
-            " WHEN before.fingerprint = fingerprint THEN 'whole' ELSE 'partial' END"
+            f"CASE WHEN start_before IS NULL THEN 'entry' WHEN {same_place} THEN NULL"
+            " WHEN fingerprint_before = fingerprint THEN 'whole' ELSE 'partial' END"
         )
-        judged = paired.where("new").select("*", *named(kind=kind)).where("kind IS NOT NULL")
-        reported = f"inline(IF(kind = 'partial', array({own}, before), array({own})))"
+        new = paired if after is None else paired.where(f"doc_id > {after}")
+        judged = new.select("*", *named(kind=kind)).where("kind IS NOT NULL")
+        earlier = ", ".join(f"{name}_before AS {name}" for name in fields)
+        own, before = f"struct({', '.join(fields)})", f"struct({earlier})"
+        reported = f"inline(IF(kind = 'partial', array({own}, {before}), array({own})))"
         return judged.selectExpr("head", reported, "kind")
 
     def _merged(self, levels: dict[str, int]) -> dict[str, int]:
