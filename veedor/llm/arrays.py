@@ -55,7 +55,7 @@ def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches as a binary column, which Spark moves without looking at each element."""
     values = np.ascontiguousarray(values)
     width = values.itemsize * int(np.prod(values.shape[1:]))
-    buffers = [None, pa.py_buffer(bounds * width), pa.py_buffer(values.ravel())]
+    buffers = [None, pa.py_buffer(bounds * width), pa.py_buffer(values.ravel().view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

@@ -19,9 +19,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from veedor.functions.expressions import literal, named
-from veedor.llm import suffix_sampling
 from veedor.llm.frames import ROW_KEY, TEXT_BYTES, shuffle_partitions, workspace
-from veedor.llm.suffix_sampling import PLACE, SUFFIXES, TEXT
+from veedor.llm.suffix_sampling import (
+    PLACE,
+    SUFFIXES,
+    TEXT,
+    compare_across,
+    compare_windows,
+    cut_contexts,
+    sorted_runs,
+)
 from veedor.operators.ordering import over
 from veedor.operators.rows import union_all
 from veedor.operators.staging import materialize
@@ -40,9 +47,9 @@ _BY_BUCKET = {
 }
 
 _SPAN = (*PLACE, "length")
-_MATCHES = "kind string, head_hash long, doc_id long, checksum int, start long, length long"
+_SPANS = "doc_id long, checksum int, start long, length long"
+_MATCHES = f"kind string, head_hash long, {_SPANS}"
 _CONTEXTS = "head_hash long, doc_id long, checksum int, start long, content binary"
-_WINDOWS = "head_hash long, fingerprint long, doc_id long, checksum int, start long, length long"
 
 
 @dataclass(frozen=True)
@@ -103,7 +110,7 @@ class SuffixIndex:
         if None not in (first_id, indexed_to) and first_id <= indexed_to:
             raise ValueError(f"the ids of a new batch must be greater than {indexed_to}")
         sample = partial(
-            suffix_sampling.sorted_runs,
+            sorted_runs,
             window=state.min_length,
             head=min(_HEAD_BYTES, (state.min_length + 1) // 2),
         )
@@ -142,17 +149,21 @@ class SuffixIndex:
         wanted = contexts.groupBy(*TEXT).agg(
             *named(wanted="collect_set(struct(head_hash, start, length))")
         )
-        compare = partial(suffix_sampling.compare_windows, window=self._state.min_length)
+        window, buckets = self._state.min_length, shuffle_partitions(self._spark)
+        compare = partial(compare_windows, window=window, buckets=buckets)
         with workspace(self._spark) as stage:
             sources = _texts(corpus).dropDuplicates(list(TEXT)).join(wanted, list(TEXT))
-            cut = stage(sources.mapInArrow(suffix_sampling.cut_contexts, _CONTEXTS))
+            cut = stage(sources.mapInArrow(cut_contexts, _CONTEXTS))
             # Ranges, unlike hashes, spread the contexts of one very common head over many tasks.
             spread = cut.repartitionByRange("head_hash", *PLACE)
             ordered = spread.sortWithinPartitions("head_hash", *PLACE)
-            windows = stage(ordered.mapInArrow(compare, _WINDOWS))
-            turn = f"row_number() {over(['head_hash', 'fingerprint'], ', '.join(PLACE))} AS turn"
-            across = windows.where("head_hash IS NOT NULL").selectExpr("*", turn).where("turn > 1")
-            found = union_all([windows.where("head_hash IS NULL"), across])
+            compared = stage(ordered.mapInArrow(compare, f"{_SPANS}, bucket long, windows binary"))
+            across = (
+                compared.where("bucket IS NOT NULL")
+                .groupBy("bucket")
+                .applyInArrow(lambda rows: compare_across(rows, window), _SPANS)
+            )
+            found = union_all([compared.where("bucket IS NULL"), across])
             if judged_to is not None:
                 found = found.where(f"doc_id > {judged_to}")
             return materialize(union_all([new.where("kind = 'whole'"), found]).select(*_SPAN))

@@ -26,6 +26,8 @@ PLACE = (*TEXT, "start")
 
 SUFFIXES = "head binary, fingerprint long, doc_id long, checksum int, start long, length long"
 
+_WINDOW = np.dtype(list(zip(("head_hash", "fingerprint", *PLACE), ("i8", "i8", "i8", "i4", "i8"))))
+
 # Texts are hashed in blocks that fit a processor's cache, and sorted in runs of bounded size.
 _BLOCK_BYTES = 1 << 15
 _RUN_SUFFIXES = 250_000
@@ -187,32 +189,52 @@ def cut_contexts(texts: Batches) -> Batches:
         )
 
 
-def compare_windows(contexts: Batches, window: int) -> Batches:
-    """The repeated windows of contexts that arrive ordered by ``head_hash`` and place.
+def _are_new(windows: np.ndarray) -> np.ndarray:
+    """Which windows have no equal one before them."""
+    order = np.argsort(windows["fingerprint"], kind="stable")
+    new = np.empty(len(order), bool)
+    new[order] = arrays.run_starts(windows["fingerprint"][order], windows["head_hash"][order])
+    return new
+
+
+def _spans_of(windows: np.ndarray, window: int) -> pa.RecordBatch:
+    places = {name: np.ascontiguousarray(windows[name]) for name in PLACE}
+    return _joined(pa.record_batch({**places, "length": np.full(len(windows), window)}))
+
+
+def compare_windows(contexts: Batches, window: int, buckets: int) -> Batches:
+    """The repeated spans of contexts that arrive ordered by ``head_hash`` and place.
 
     Contexts are compared a chunk at a time. The first and the last head of a chunk may go on in
-    another, so their windows that are new here are passed on, with ``head_hash`` and
-    ``fingerprint``. Those two are null in the rows that are repeated spans.
+    another. Their ``windows`` that are new here are therefore passed on to ``compare_across``,
+    packed by a ``bucket`` of their own hash, which no common head can make large.
     """
     hasher = SpanHasher()
     for chunk in arrays.chunks(contexts):
         data, bounds = arrays.flat(chunk["content"])
-        sizes = np.maximum(np.diff(bounds) - window + 1, 0)
-        owners, offsets = arrays.places(arrays.bounds_of(sizes))
+        owners, offsets = arrays.places(arrays.bounds_of(np.diff(bounds) - window + 1))
         hasher.load(data)
-        heads = chunk["head_hash"].to_numpy()[owners]
-        hashes = hasher.sliding(window).view(np.int64)[bounds[owners] + offsets]
-        order = np.argsort(hashes, kind="stable")
-        new = np.empty(len(order), bool)
-        new[order] = arrays.run_starts(hashes[order], heads[order])
-        windows = pa.record_batch(
-            {
-                "head_hash": heads,
-                "fingerprint": hashes,
-                **{name: chunk[name].take(owners) for name in TEXT},
-                "start": chunk["start"].to_numpy()[owners] + offsets,
-                "length": np.full(len(owners), window),
-            }
+        windows = np.empty(len(owners), _WINDOW)
+        for name in ("head_hash", *PLACE):
+            windows[name] = chunk[name].to_numpy()[owners]
+        windows["start"] += offsets
+        windows["fingerprint"] = hasher.sliding(window).view(np.int64)[bounds[owners] + offsets]
+        new, heads = _are_new(windows), windows["head_hash"]
+        spans = _spans_of(windows[~new], window)
+
+        undecided = windows[new & ((heads == heads[0]) | (heads == heads[-1]))]
+        undecided = undecided[np.argsort(undecided["fingerprint"] % buckets)]
+        homes = undecided["fingerprint"] % buckets
+        cuts = arrays.run_bounds(homes)
+        packed = pa.record_batch(
+            {"bucket": homes[cuts[:-1]], "windows": arrays.as_blobs(undecided, cuts)}
         )
-        yield _widened(_joined(windows.filter(~new)), windows.schema)
-        yield windows.filter(new & ((heads == heads[:1]) | (heads == heads[-1:])))
+        both = pa.unify_schemas([spans.schema, packed.schema])
+        yield from (_widened(spans, both), _widened(packed, both))
+
+
+def compare_across(bucket: pa.Table, window: int) -> pa.Table:
+    """The repeated spans among the windows that ``compare_windows`` passed on to one bucket."""
+    windows = arrays.flat(bucket["windows"], _WINDOW)[0]
+    windows = windows[np.lexsort([windows[name] for name in reversed(PLACE)])]
+    return pa.Table.from_batches([_spans_of(windows[~_are_new(windows)], window)])
