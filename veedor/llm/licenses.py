@@ -4,9 +4,10 @@ A text is read as its words: runs of ASCII letters, digits and characters beyond
 lower-cased. A phrase is found wherever its words follow each other, whatever lies between them.
 """
 
+import math
 import re
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Iterator, Mapping
+from typing import Any, NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -71,6 +72,19 @@ _FINDINGS = (
 )
 
 
+class _Hit(NamedTuple):
+    first: int
+    last: int
+    label: str | None
+    is_base: bool
+
+
+class _Statement(NamedTuple):
+    terms: Terms
+    families: set[str]
+    doubt: float = 0.5
+
+
 def _spaced(words: list[bytes]) -> str:
     """Words between single spaces, so that a match is always one of whole words."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
@@ -86,64 +100,62 @@ def _automaton(base: Mapping[str, str], notices: Mapping[str, str]) -> ahocorasi
     return automaton
 
 
-def _word_ends(blanked: bytes) -> np.ndarray:
-    inside = np.frombuffer(blanked + b" ", np.uint8) != ord(" ")
-    return np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+def _hits(words: list[bytes], automaton: ahocorasick.Automaton) -> list[_Hit]:
+    """All matches by their first word, the longer of two first."""
+    spaced, hits, last, counted_to = _spaced(words), [], -1, 0
+    for end, (size, label, is_base) in automaton.iter(spaced):
+        last, counted_to = last + spaced.count(" ", counted_to, end), end
+        hits.append(_Hit(last - size + 1, last, label, is_base))
+    return sorted(hits, key=lambda hit: (hit.first, -hit.last))
+
+
+def _statements(lowered: bytes, hits: list[_Hit]) -> Iterator[_Statement]:
+    """What the hits say. Inside a longer phrase or an expression, one says nothing of its own."""
+    inside = np.frombuffer(lowered.translate(BLANK_PUNCTUATION) + b" ", np.uint8) != ord(" ")
+    word_ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    text, read_to = lowered.decode("latin-1"), 0
+    for hit in hits:
+        if word_ends[hit.last] <= read_to:
+            continue
+        read_to = word_ends[hit.last]
+        if hit.label:
+            yield _Statement(FAMILIES.get(hit.label, Terms.UNKNOWN), {hit.label})
+        else:
+            statement, read_to = _read_tag(text, read_to)
+            yield statement
+
+
+def _read_tag(text: str, tag_end: int) -> tuple[_Statement, int]:
+    """What the expression after a tag says, and where it ends."""
+    try:
+        expression = parse(text, _TAG_COLON.match(text, tag_end).end())
+        return _Statement(*evaluate(expression.postfix), doubt=0.0), expression.end
+    except ValueError:
+        return _Statement(Terms.UNKNOWN, {MALFORMED_TAG}), tag_end
 
 
 def _scan(content: bytes, automaton: ahocorasick.Automaton, limit: Terms) -> dict[str, Any]:
     lowered = content.lower()
-    blanked = lowered.translate(BLANK_PUNCTUATION)
-    words = blanked.split()
-    spaced = _spaced(words)
-    matches = list(automaton.iter(spaced))
-    base_places, base_labels, labels, stated = [], set(), set(), []
-    doubt = 1.0
-    if matches:
-        text, ends = lowered.decode("latin-1"), _word_ends(blanked)
-        lasts = np.searchsorted(_word_ends(spaced.encode("latin-1")), [end for end, _ in matches])
-        hits = [(last - hit[0] + 1, last, *hit[1:]) for last, (_, hit) in zip(lasts, matches)]
-        read_to = 0
-        for first, last, label, is_base in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
-            if is_base:
-                base_places.append(first)
-                base_labels.add(label)
-            # Within a longer phrase or an expression, a phrase says nothing of its own.
-            if ends[last] <= read_to:
-                continue
-            read_to = ends[last]
-            if label:
-                terms, families, sure = FAMILIES.get(label, Terms.UNKNOWN), {label}, False
-            else:
-                terms, families, read_to = _read_tag(text, read_to)
-                sure = MALFORMED_TAG not in families
-            stated.append(terms)
-            labels |= families
-            doubt = 0.0 if sure else doubt / 2
-    granted = [terms for terms in stated if terms != Terms.RESERVED]
-    strictest = max(granted or stated, default=None)
+    words = lowered.translate(BLANK_PUNCTUATION).split()
+    hits = _hits(words, automaton)
+    base = [hit for hit in hits if hit.is_base]
+    base_labels = {hit.label for hit in base}
+    stated = list(_statements(lowered, hits)) if hits else []
+    terms = {statement.terms for statement in stated}
+    strictest = max(terms - {Terms.RESERVED} or terms, default=None)
     return {
         "n_words": len(words),
-        "n_base": len(base_places),
-        "first_word": min(base_places, default=None),
-        "last_word": max(base_places, default=None),
+        "n_base": len(base),
+        "first_word": base[0].first if base else None,
+        "last_word": base[-1].first if base else None,
         "base_labels": ",".join(sorted(base_labels)),
-        "labels": ",".join(sorted(labels | base_labels)),
-        "score": 1 - doubt,
+        "labels": ",".join(sorted(base_labels.union(*(each.families for each in stated)))),
+        "score": 1.0 - math.prod(statement.doubt for statement in stated),
         "terms": None if strictest is None else strictest.name.lower(),
         "allowed": None if strictest is None else strictest <= limit,
     }
 
 
-def _read_tag(text: str, tag_end: int) -> tuple[Terms, set[str], int]:
-    """The terms and families of the expression after a tag, and where it ends."""
-    try:
-        expression = parse(text, _TAG_COLON.match(text, tag_end).end())
-        return *evaluate(expression.postfix), expression.end
-    except ValueError:
-        return Terms.UNKNOWN, {MALFORMED_TAG}, tag_end
-
-
 def scan_licenses(
     docs: DataFrame,
     strictest_allowed: Terms = Terms.PERMISSIVE,
