@@ -34,4 +34,5 @@ def test_the_territory_report_states_its_parameters(spark, tiny_data_dir, store)
     compared = department_comparison(spark, tiny_data_dir, store.root, date(2025, 1, 1), cap=1)
     report = store.read_report("territories")
     assert (report["since"], report["cap"]) == ("2025-01-01", 1)
-    assert spark.read.json(report["rows_folder"]).count() == compared.where("valor <= 0").count() > 0
+    reported = spark.read.json(report["rows_folder"])
+    assert reported.count() == compared.where("valor <= 0").count() > 0

@@ -26,6 +26,7 @@ from veedor.sources import files
 from veedor.sources.csv import write_csv
 
 _NO_VERSION = "v000000"
+_NUMBER = "[0-9]" * 6
 
 
 class Store:
@@ -80,11 +81,11 @@ class Store:
         return self.spark.read.schema(base.schema).parquet(*folders) if folders[1:] else base
 
     def exists(self, table: str) -> bool:
-        return bool(self._committed(table))
+        return bool(self.current_folders(table))
 
     def version(self, table: str) -> str:
         """The table's current version, which changes when it is replaced but not on appends."""
-        return max((name.split("+")[0] for name in self._committed(table)), default=_NO_VERSION)
+        return max(self._committed(table, f"v{_NUMBER}"), default=_NO_VERSION)
 
     def state(self, table: str) -> str:
         """A text that changes with every write and append; Spark names each job's files anew."""
@@ -119,10 +120,9 @@ class Store:
 
     def current_folders(self, table: str) -> list[str]:
         """The folders that make up the table now, for tools that read Parquet directly."""
-        committed = [name.split("+") for name in self._committed(table)]
-        newest = max((parts[0] for parts in committed), default=None)
-        last_attempts = {tuple(parts[:2]): parts for parts in committed if parts[0] == newest}
-        return [self.path(f"{table}/{'+'.join(parts)}") for parts in last_attempts.values()]
+        names = self._committed(table, f"{self.version(table)}*")
+        last_attempts = {tuple(name.split("+")[:2]): name for name in names}
+        return [self.path(f"{table}/{name}") for name in last_attempts.values()]
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced versions and attempts, which a retention policy may expire."""
@@ -130,12 +130,12 @@ class Store:
         folders = (self.path(f"{table}/{name}") for name in self._committed(table))
         return [folder for folder in folders if folder not in current]
 
-    def _committed(self, table: str) -> list[str]:
-        markers = files.matching(self.spark, self.path(f"{table}/v*/_SUCCESS"))
+    def _committed(self, table: str, pattern: str = "v*") -> list[str]:
+        markers = files.matching(self.spark, self.path(f"{table}/{pattern}/_SUCCESS"))
         return sorted(posixpath.basename(posixpath.dirname(marker)) for marker in markers)
 
     def _numbered(self, table: str, prefix: str) -> str:
-        taken = files.matching(self.spark, self.path(f"{table}/{prefix}" + "[0-9]" * 6))
+        taken = files.matching(self.spark, self.path(f"{table}/{prefix}{_NUMBER}"))
         number = int(taken[-1][-6:]) + 1 if taken else 1
         return self.path(f"{table}/{prefix}{number:06d}")
 
