@@ -28,6 +28,7 @@ def test_ids_are_those_of_the_tokenizer_on_awkward_text(file):
     parts = [*"   \n\t\r\x1c\x85\xa0\u2003\u3000\0'.é©—世😀1", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(6000)]
     texts += ["a" * 3000, " " * 500, "".join(f"a{chr(code)}'s " for code in range(1, 0xD800, 7))]
+    texts.append("a flood" + " " * 1_200_000 + "of blanks")
     ids, bounds = Vocabulary(path).encode(pa.array(["skipped", *texts]).slice(1))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, path)
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,9 @@ _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 _WORDS_AT_ONCE = 20_000
 
+# Longer words, such as a flood of white space, can overflow the stack of tiktoken's splitter.
+_LONGEST_QUICK_WORD = 10_000
+
 
 def _byte_alphabet() -> dict[str, int]:
     """Byte-level vocabularies spell a printable byte as itself and the others from U+0100 on."""
@@ -93,22 +97,25 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a column of UTF-8 texts, end to end, and their bounds."""
         if self._ranks is None:
-            return self._encode_texts(texts.cast(pa.large_binary()))
+            ids = _id_lists(self._plain_encoder(), texts.cast(pa.large_binary()), 1)
+            return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
         data, bounds = flat(texts)
         cuts = _word_bounds(data, bounds)
         words = as_blobs(data, cuts).dictionary_encode()
-        merger = tiktoken.Encoding(
-            "ranks", pat_str=_PRE_TOKENS, mergeable_ranks=self._ranks, special_tokens={}
-        )
-        distinct = _id_lists(merger.encode_ordinary, words.dictionary, _WORDS_AT_ONCE)
-        ids = distinct.take(words.indices)
+        ids = _id_lists(self._word_encoder(), words.dictionary, _WORDS_AT_ONCE).take(words.indices)
         id_bounds = bounds_of(ids.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), id_bounds[np.searchsorted(cuts, bounds)]
 
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _plain_encoder(self) -> Callable[[str], list[int]]:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        ids = _id_lists(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, texts, 1)
-        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        plain = cache(self._plain_encoder)
+        quick = tiktoken.Encoding(
+            "ranks", pat_str=_PRE_TOKENS, mergeable_ranks=self._ranks, special_tokens={}
+        ).encode_ordinary
+        return lambda word: quick(word) if len(word) <= _LONGEST_QUICK_WORD else plain()(word)
