@@ -28,7 +28,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages seen earlier, drop documents that leaves empty, and recount ``n_chars``.
+    """Cut out passages seen earlier, drop documents with nothing left, and recount ``n_chars``.
 
     Rows without an id or a text pass uncut.
     """
