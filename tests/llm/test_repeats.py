@@ -64,6 +64,7 @@ def test_a_reopened_index_merges_levels_and_judges_only_the_new_batch(spark, tmp
         number = index.add(documents(spark, rows[first : first + 20], partitions=2))
         sizes.append(index.level_sizes)
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
+    assert [len(list(level.glob("*.parquet"))) for level in tmp_path.glob("level-*")] == [2, 2]
 
     spans = index.repeated_spans(documents(spark, rows), first_batch=number)
     assert spans.where("doc_id < 80").isEmpty()

@@ -200,7 +200,8 @@ class SuffixIndex:
         if len(joining) < 2:
             return levels
         name = self._new_name("level")
-        self._write(union_all(map(self._read, joining)), name)
+        # Every suffix passes the filter. Bare scans would be stacked, not merged bucket by bucket.
+        self._write(union_all(map(self._read, joining)).where("length > 0"), name)
         return {**older, name: sum(joining.values())}
 
     def _matches(self, names: list[str]) -> DataFrame:
