@@ -73,6 +73,17 @@ class QualityRules:
         return f"(n_words < {self.min_words} OR {repetitive})"
 
 
+def _window_hashes(words: str) -> str:
+    """A hash of each window. Every word is hashed once, and each step doubles the width."""
+    hashes, width = f"transform({words}, word -> xxhash64(word))", 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        later = f"slice(narrow, {step + 1}, size(narrow))"
+        wider = f"transform({later}, (h, i) -> narrow[i] ^ shiftleft(h, {width}))"
+        hashes, width = f"transform(array({hashes}), narrow -> {wider})[0]", width + step
+    return hashes
+
+
 def _repeated_starts(words: str, hashes: str) -> str:
     """The ascending starts of the windows that occur twice or more.
 
@@ -105,7 +116,6 @@ def measure(docs: DataFrame) -> DataFrame:
         lines=f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})",
     )
     kept += ["n_symbols", "n_capitals"]
-    starts = f"array_repeat(0, size(words) - {REPEAT_WINDOW - 1})"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -114,8 +124,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "length(concat_ws('', lines)) - length(concat_ws('', array_distinct(lines)))"
         ),
     }
-    hashes = f"transform({starts}, (zero, i) -> xxhash64(slice(words, i + 1, {REPEAT_WINDOW})))"
-    hashed = derive(split, *kept, "words", **counts, hashes=hashes)
+    hashed = derive(split, *kept, "words", **counts, hashes=_window_hashes("words"))
     repeated = derive(hashed, *kept, *counts, starts=_repeated_starts("words", "hashes"))
     added = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, start - get(starts, i - 1)))"
     widened = {name: f"CAST({name} AS BIGINT)" for name in (*counts, "n_symbols", "n_capitals")}
