@@ -71,6 +71,8 @@ def test_a_reopened_index_merges_levels_and_judges_only_the_new_batch(spark, tmp
     assert_same_rows(cut(documents(spark, rows[80:]), spans), brute_force(rows, 13)[80:])
     with pytest.raises(ValueError, match="greater than 99"):
         index.add(documents(spark, rows[99:]))
+    (tmp_path / "manifest-000005.json").write_text('{"cut off')
+    assert SuffixIndex(spark, tmp_path, min_length=13).level_sizes == [4, 1]
     with pytest.raises(ValueError, match="13 bytes"):
         SuffixIndex(spark, tmp_path, min_length=100)
 
@@ -92,6 +94,12 @@ def test_trimmed_documents_keep_their_columns_and_whole_characters(spark):
     assert sorted(len(text) for doc_id, text in left if doc_id == 6) == [1, len(twin) + 1]
 
 
+def test_batches_without_a_long_enough_text_leave_empty_levels(spark):
+    rows = list(enumerate([None, "", "a", "b", *[prose(30, "twice")] * 2]))
+    docs = documents(spark, rows)
+    assert_same_rows(cut(docs, repeats.find_repeats(docs, batches=3)), brute_force(rows, 100))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, [])
     assert_rows(repeats.cut_spans(docs, repeats.find_repeats(docs)), [])

@@ -12,7 +12,7 @@ reads one bucket of each level per task, and only the new batch is ever shuffled
 import json
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -84,11 +84,8 @@ class SuffixIndex:
         if min_length < 1:
             raise ValueError("a repeat has at least one byte")
         self._spark, self._folder = spark, files.qualified(spark, str(folder))
-        saved = files.matching(spark, f"{self._folder}/manifest-*.json")
-        if saved:
-            self._state = _Manifest(**json.loads(files.read_text(spark, saved[-1])))
-        else:
-            self._state = _Manifest(min_length, buckets or shuffle_partitions(spark))
+        empty = _Manifest(min_length, buckets or shuffle_partitions(spark))
+        self._state = self._last_manifest() or empty
         if self._state.min_length != min_length:
             raise ValueError(f"this index finds repeats of {self._state.min_length} bytes")
 
@@ -204,6 +201,13 @@ class SuffixIndex:
         self._write(union_all(map(self._read, joining)).where("length > 0"), name)
         return {**older, name: sum(joining.values())}
 
+    def _last_manifest(self) -> _Manifest | None:
+        """The newest manifest that was written to its end."""
+        for path in reversed(files.matching(self._spark, self._path("manifest-*.json"))):
+            with suppress(json.JSONDecodeError):
+                return _Manifest(**json.loads(files.read_text(self._spark, path)))
+        return None
+
     def _matches(self, names: list[str]) -> DataFrame:
         return self._spark.read.schema(_MATCHES).parquet(*map(self._path, names))
 
