@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import literal, named
-from veedor.operators.joins import lookup
+from veedor.operators.rows import union_all
 
 # The machine runs over this many turn numbers at a time.
 _BLOCK_TURNS = 1024
@@ -183,12 +183,18 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     Conversations in an illegal order are formatted too, with every turn, repeated ones included.
     """
-    placed = "struct(turn IS NULL AS late, turn, role, segments)"
+    placed = named(placed="struct(turn IS NULL AS late, turn, role, segments)")
     beginning = _segment(literal(template.beginning), False)
-    segments = f"concat(array({beginning}), flatten(sort_array(collect_list({placed})).segments))"
-    chats = turn_segments(turns, template).groupBy("conv_id").agg(*named(segments=segments))
-    written = chats.select("conv_id", *named(text="concat_ws('', segments.text)"), "segments")
-    return lookup(written, check_order(turns, template), "conv_id", null_safe=True)
+    gathered = {
+        "segments": f"array({beginning}) || flatten(sort_array(collect_list(placed)).segments)",
+        "valid": "max(valid)",
+        "bad_turn": "max(bad_turn)",
+    }
+    # The verdicts are stacked with the turns, because a join would shuffle the texts again.
+    written = turn_segments(turns, template).select("conv_id", *placed)
+    stacked = union_all([written, check_order(turns, template)])
+    chats = stacked.groupBy("conv_id").agg(*named(**gathered))
+    return chats.select("conv_id", *named(text="concat_ws('', segments.text)"), *gathered)
 
 
 def parsed_turns(text: str, template: ChatTemplate = INSTRUCT) -> str:
