@@ -80,3 +80,11 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select(*docs.columns[:5]), [row for row in rows if row[-1]])
+
+
+@pytest.mark.parametrize("own_words", [0, 3])
+def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(spark, own_words):
+    junk = "######## ".join(words(200, "junk"))
+    rows = [(n, prose(200, n) if n < 60 else f"{junk} {prose(own_words, n)}") for n in range(400)]
+    kept = quality.drop_low_quality(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))

@@ -3,7 +3,8 @@
 What is too many symbols, or too long a word, differs between German news and English forums. Each
 signal is therefore sketched per language and source, and a document is rejected if it lies far
 outside its peers' quartiles. Unlike a cut at a percentile, that rejects nothing in a clean source.
-Only Spark's built-in functions are used.
+Copies and near copies count as one peer, so a flood of them cannot make itself the norm. Only
+Spark's built-in functions are used.
 """
 
 from collections.abc import Mapping
@@ -24,6 +25,7 @@ CAPITAL = r"\p{Lu}"
 REPEAT_WINDOW = 8
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = (*BASE_MEASURES, "n_capitals", "dup_line_chars")
 _PEERS = {"lang": "CAST(lang AS STRING)", "source": "CAST(source AS STRING)"}
 
 
@@ -56,7 +58,7 @@ class QualityRules:
     Under ``min_words`` words, or with over ``max_repeat_percent`` of them repeated, a text fails
     outright and is nobody's peer. The others may lie ``reach`` interquartile ranges beyond their
     peers' quartiles; under ``steady_words`` words that margin widens, as the noise of a rate does.
-    A source with fewer than ``min_peers`` documents in a language is held against the whole
+    A source with fewer than ``min_peers`` families in a language is held against the whole
     language, and a language with fewer against the whole corpus.
     """
 
@@ -105,6 +107,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_capitals``;
     ``n_dup_lines`` and ``dup_line_chars``, for lines with a word that equal an earlier line; and
     ``n_repeat_words``, the words in 8-word windows that occur twice or more.
+
+    ``family`` is the smallest hash of those windows, which copies share, and most near copies too.
     """
     kept = [*ROW_KEY, *_PEERS]
     split = derive(
@@ -125,17 +129,22 @@ def measure(docs: DataFrame) -> DataFrame:
         ),
     }
     hashed = derive(split, *kept, "words", **counts, hashes=_window_hashes("words"))
-    repeated = derive(hashed, *kept, *counts, starts=_repeated_starts("words", "hashes"))
+    family, starts = "coalesce(array_min(hashes), text_hash)", _repeated_starts("words", "hashes")
+    repeated = derive(hashed, *kept, *counts, family=family, starts=starts)
     added = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, start - get(starts, i - 1)))"
     widened = {name: f"CAST({name} AS BIGINT)" for name in (*counts, "n_symbols", "n_capitals")}
     covered = f"aggregate({added}, 0L, (total, more) -> total + more)"
-    return repeated.select(*ROW_KEY, *_PEERS, *named(**widened, n_repeat_words=covered))
+    return repeated.select(*ROW_KEY, *_PEERS, "family", *named(**widened, n_repeat_words=covered))
 
 
 def signal_sketches(measures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """A sketch per ``lang``, ``source`` and ``signal``; those of several runs may be stacked."""
+    """A sketch per ``lang``, ``source`` and ``signal``; those of several runs may be stacked.
+
+    Each family is one observation, made from the mean counts of all its members.
+    """
     values = {name: signal.expression for name, signal in rules.signals.items()}
-    peers = measures.where(f"NOT {rules.base_failed}")
+    means = named(**{name: f"avg({name})" for name in _MEASURES})
+    peers = measures.where(f"NOT {rules.base_failed}").groupBy(*_PEERS, "family").agg(*means)
     observed = peers.selectExpr(*_PEERS, labelled(values, "signal", "value"))
     return quantile_sketch.sketch(observed, [*_PEERS, "signal"], "value")
 
@@ -144,7 +153,7 @@ def peer_quartiles(sketches: DataFrame, rules: QualityRules = QualityRules()) ->
     """For each ``lang`` and ``source``, ``quartiles``: a map from signal to ``q1`` and ``q3``.
 
     Each sketch is also merged into that of its language and that of the corpus, and a group takes
-    the narrowest of the three that holds enough documents.
+    the narrowest of the three that holds enough peers.
     """
     scopes = (
         "inline(array(struct(0 AS breadth, lang AS scope_lang, source AS scope_source),"
