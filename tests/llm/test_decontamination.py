@@ -38,7 +38,11 @@ def substituted(passage, places):
     return " ".join("other" if at in places else word for at, word in enumerate(passage))
 
 
-def test_every_window_with_two_substitutions_is_found_and_none_with_three(spark):
+@pytest.mark.parametrize("crowded", [0, 1, decontamination._CROWDED])
+def test_every_window_with_two_substitutions_is_found_and_none_with_three(
+    spark, monkeypatch, crowded
+):
+    monkeypatch.setattr(decontamination, "_CROWDED", crowded)
     item, short, tiny = words(200, "item"), words(9, "short"), prose(4, "tiny")
     items = [(1, " ".join(item)), (2, " ".join(short)), (3, tiny), (4, None), (5, "")]
     items.append((None, " ".join(item[:20])))
@@ -57,6 +61,26 @@ def test_every_window_with_two_substitutions_is_found_and_none_with_three(spark)
     assert_rows(found.drop("text_hash"), expected)
 
 
+def test_a_phrase_of_many_items_and_documents_does_not_pair_them_all(spark, monkeypatch):
+    phrase, compared, verified = prose(9, "phrase"), [], decontamination._verified
+
+    def counted(aligned, seeds):
+        compared.append(aligned.count())
+        return verified(aligned, seeds)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    items = [(n, f"{phrase} {prose(2 + n % 9, n)}") for n in range(300)]
+    texts = [f"{prose(n % 5, -n)} {phrase} {prose(n % 7, ('own', n))}" for n in range(60)]
+    texts += [f"{prose(3, 'lead')} {items[n][1]}" for n in (0, 1, 2, 8)]
+    texts += [substituted(items[7][1].split(), at) for at in ([1, 11], [9, 10], [9, 10, 11])]
+    rows = list(enumerate(texts))
+    found = decontamination.find_overlaps(documents(spark, rows), benchmark(spark, items))
+    expected = list(brute_force(rows, items))
+    assert {row[0] for row in expected} == set(range(60, 66))
+    assert_rows(found.drop("text_hash"), expected)
+    assert compared[0] < len(rows)
+
+
 def test_rows_are_flagged_and_dropped_by_their_own_text(spark):
     leak, clean = prose(13, "leak"), prose(40, "clean")
     docs = documents(spark, [(1, leak), (1, clean), (None, leak), (None, None)])

@@ -5,6 +5,9 @@ a few places. A seed is the hash of the words under a mask's ``#`` marks. The ma
 that, wherever the substitutions fall, some placement of some mask avoids them all, so joining the
 seeds of both sides misses no overlap. The words around each hit are then compared one by one.
 
+A seed of very many items, such as their common instruction, would pair them all with every document
+that has the phrase. Around such seeds both sides use masks so long that only true overlaps hit.
+
 Words are compared without case, and punctuation counts as white space.
 """
 
@@ -39,6 +42,9 @@ _PRESENT = range(1, 2)
 # Hits within this many words of a document share one copy of their surroundings.
 _REGION_WORDS = 64
 
+# A hit on a seed with more places than this in the benchmark costs more than the full masks do.
+_CROWDED = 100
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -64,6 +70,17 @@ class SpacedSeeds:
     def offsets(self) -> list[list[int]]:
         return [[at for at, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
 
+    @property
+    def shortest(self) -> int:
+        return min(map(len, self.masks))
+
+    @property
+    def full_masks(self) -> list[tuple[int, tuple[int, ...]]]:
+        """The width and offsets of each way in which a window, or a shorter item, can overlap."""
+        agreeing = combinations(range(self.window), self.window - self.substitutions)
+        whole = [(width, tuple(range(width))) for width in range(self.shortest, self.window)]
+        return whole + [(self.window, offsets) for offsets in agreeing]
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = arrays.flat(texts)
@@ -127,11 +144,38 @@ def _regions(texts: DataFrame, seeds: SpacedSeeds, known: Broadcast | None = Non
     return texts.mapInArrow(cut, schema).selectExpr("*", "monotonically_increasing_id() AS region")
 
 
-def _alignments(regions: DataFrame, items: DataFrame) -> DataFrame:
-    """Each region beside an item's region that shares a seed, once per ``shift`` between them."""
-    ours, theirs = (
-        side.selectExpr("region", "inline(arrays_zip(hashes, starts))") for side in (regions, items)
+def _listed(regions: DataFrame) -> DataFrame:
+    return regions.selectExpr("region", "inline(arrays_zip(hashes, starts))")
+
+
+def _lengthened(
+    regions: DataFrame, crowded: DataFrame, seeds: SpacedSeeds, suits: str = "true"
+) -> DataFrame:
+    """Like ``_listed``, but each ``mask`` that ``suits`` stands in around the crowded seeds."""
+    listed = _listed(regions)
+    reach = f"sequence(greatest(start - {seeds.window - seeds.shortest}, 0), start)"
+    around = f"array_distinct(flatten(transform(collect_set(starts), start -> {reach})))"
+    met = listed.join(crowded, "hashes", "left_semi").groupBy("region").agg(*named(around=around))
+    windows = met.join(regions, "region").selectExpr("*", "explode(around) AS start")
+    masks = ", ".join(
+        f"struct({width} AS width, array({', '.join(map(str, offsets))}) AS offsets)"
+        for width, offsets in seeds.full_masks
     )
+    fitting = f"filter(array({masks}), mask -> start + mask.width <= size(words) AND {suits})"
+    hashed = "mask -> xxhash64(mask, transform(mask.offsets, place -> words[INT(start) + place]))"
+    longer = windows.selectExpr("region", f"explode(transform({fitting}, {hashed}))", "start")
+    return listed.join(crowded, "hashes", "left_anti").select(*listed.columns).union(longer)
+
+
+def _alignments(
+    regions: DataFrame, items: DataFrame, crowded: DataFrame, seeds: SpacedSeeds
+) -> DataFrame:
+    """Each region beside an item's region that shares a seed, once per ``shift`` between them."""
+    if crowded.isEmpty():
+        ours, theirs = _listed(regions), _listed(items)
+    else:
+        ours = _lengthened(regions, crowded, seeds)
+        theirs = _lengthened(items, crowded, seeds, f"mask.width = least(n_words, {seeds.window})")
     hits = ours.join(theirs.toDF("item_region", "hashes", "item_starts"), "hashes")
     shifts = hits.select("region", "item_region", *named(shift="INT(item_starts - starts)"))
     item_words = named(item_region="region", item_id="doc_id", item="words", item_size="n_words")
@@ -173,9 +217,10 @@ def find_overlaps(
     tests = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
     with workspace(docs.sparkSession) as stage:
         items = stage(_regions(keyed(tests, content=_FOLDED), seeds))
-        entries = items.selectExpr("explode(hashes) AS key", "1 AS level")
+        places = stage(_listed(items).groupBy("hashes").agg(*named(n="count(*)")))
+        entries = places.selectExpr("hashes AS key", "1 AS level")
         size = min(entries.count() * _FILTER_BYTES_PER_SEED, _MAX_FILTER_BYTES)
-        seen = build_filter(entries.distinct(), _PRESENT, size, stage)
+        seen = build_filter(entries, _PRESENT, size, stage)
         with seen.broadcast(_MAX_FILTER_BYTES) as known:
             regions = stage(_regions(keyed(docs, content=_FOLDED), seeds, known))
         extent = named(
@@ -183,7 +228,8 @@ def find_overlaps(
             last_word="max(origin + start + width - 1)",
             substitutions="min(substitutions)",
         )
-        windows = _verified(_alignments(regions, items), seeds)
+        crowded = places.where(f"n > {_CROWDED}").select("hashes")
+        windows = _verified(_alignments(regions, items, crowded, seeds), seeds)
         return materialize(windows.groupBy(*ROW_KEY, "item_id").agg(*extent))
 
 
