@@ -1,13 +1,14 @@
 """A description of how a raw dataset becomes clean rows, of which a job takes what it needs."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named
-from veedor.operators.rows import derive, distinct_by_content
+from veedor.operators.positions import has_positions, one_row_per_key
+from veedor.operators.rows import derive, distinct_by_content, fingerprint
 from veedor.sources.datasets import Dataset
 
 
@@ -43,5 +44,23 @@ class Cleaning:
         distinct = distinct_by_content(self.dataset.pinned(raw), published, needed)
         return self.typed(distinct, *columns)
 
+    def without_repeats(
+        self, raw: DataFrame, stage: Callable[[DataFrame], DataFrame], merged: bool = False
+    ) -> DataFrame:
+        """The raw rows that ``clean`` keeps, for a job that needs them whole or more than once.
+
+        Of a Parquet table, only fingerprints are shuffled and only the repeats' positions staged.
+        A ``merged`` table has no natural key twice, so only its rows without one are compared.
+        """
+        rows, published = self.dataset.pinned(raw), self.dataset.published
+        if merged:
+            keyless = f"{self.dataset.natural_key} IS NULL"
+            compared = stage(distinct_by_content(rows.where(keyless), published, published))
+            return rows.where(f"NOT {keyless}").select(*published).union(compared)
+        if not has_positions(rows):
+            return stage(distinct_by_content(rows, published, published))
+        content = list(fingerprint(published).values())
+        return one_row_per_key([rows], content, stage).select(*published)
+
     def _expressions(self, columns: tuple[str, ...]) -> dict[str, str]:
         return {name: self.rules.get(name, name) for name in columns or self.columns}

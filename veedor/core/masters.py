@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named, total
 from veedor.functions.procurement import sane
+from veedor.operators.joins import broadcast_if_fits
 from veedor.operators.rows import labelled, union_all
 
 # The clean columns that each master reads.
@@ -168,15 +169,34 @@ def buyer_levels(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     )
 
 
+def respelled_suppliers(contracts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Key and canonical name of the suppliers that some contract names otherwise, or not at all."""
+    nameless = contracts.where("nombre_contratista IS NULL").select("contratista_key").distinct()
+    spelled_once = suppliers.where("size(nombres_vistos) = 1")
+    return (
+        suppliers.where("size(nombres_vistos) > 1")
+        .unionByName(spelled_once.join(nameless, "contratista_key", "semi"))
+        .select("contratista_key", "nombre_canonico")
+    )
+
+
+def _with_canonical_name(rows: DataFrame, master: DataFrame, key: str, **name: str) -> DataFrame:
+    size = f"octet_length(concat_ws('', {key}, nombre_canonico))"
+    names = broadcast_if_fits(master.select(key, "nombre_canonico"), size)
+    return rows.join(names, key, "left").select(*rows.columns, *named(**name))
+
+
 def with_buyer_name(rows: DataFrame, buyers: DataFrame) -> DataFrame:
     """Add ``nombre_entidad_canonico`` from a stored master, null for rows without a buyer."""
-    names = buyers.selectExpr("nit_entidad", "nombre_canonico AS nombre_entidad_canonico")
-    return rows.join(names, "nit_entidad", "left").select(*rows.columns, names.columns[1])
+    name = "nombre_canonico"
+    return _with_canonical_name(rows, buyers, "nit_entidad", nombre_entidad_canonico=name)
 
 
 def with_supplier_name(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add ``nombre_contratista_canonico`` from a stored master, null for an unresolved supplier."""
-    names = suppliers.selectExpr(
-        "contratista_key", "nombre_canonico AS nombre_contratista_canonico"
-    )
-    return rows.join(names, "contratista_key", "left").select(*rows.columns, names.columns[1])
+    """Add ``nombre_contratista_canonico`` from a stored master, null for an unresolved supplier.
+
+    The master's ``respelled_suppliers`` are enough: all others bear that name on every contract.
+    """
+    key = "contratista_key"
+    name = f"nvl2({key}, coalesce(nombre_canonico, nombre_contratista), NULL)"
+    return _with_canonical_name(rows, suppliers, key, nombre_contratista_canonico=name)

@@ -41,8 +41,8 @@ def supplier_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_contracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Contracts without exact repeats, typed, with both parties identified and named."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
-    clean = (data.contracts(), data.tenders(*masters.BUYER_TENDER_INPUTS))
     with staging() as stage:
+        clean = (data.whole_contracts(stage), data.tenders(*masters.BUYER_TENDER_INPUTS))
         contracts, tenders = each_together(stage, clean)
         canonical_names = (
             masters.buyer_master(contracts, tenders).select("nit_entidad", "nombre_canonico"),
@@ -55,8 +55,8 @@ def clean_contracts(spark: SparkSession, data_dir: str, root: str | None = None)
 def clean_tenders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Tenders without exact repeats, typed, with the buyer identified and named."""
     data, store = Snapshot(spark, data_dir), Store(spark, root)
-    clean = (data.contracts(*masters.BUYER_CONTRACT_INPUTS), data.tenders())
     with staging() as stage:
+        clean = (data.contracts(*masters.BUYER_CONTRACT_INPUTS), data.whole_tenders(stage))
         contracts, tenders = each_together(stage, clean)
         master = masters.buyer_master(contracts, tenders).select("nit_entidad", "nombre_canonico")
         return store.write(transform.TENDERS, masters.with_buyer_name(tenders, stage(master)))

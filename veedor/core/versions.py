@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from veedor.operators.ordering import first_rows
+from veedor.operators.positions import has_positions, one_row_per_key
 from veedor.operators.rows import union_all
+from veedor.sources import lineage
 from veedor.sources.datasets import Dataset
+from veedor.sources.store import Store
 
 RECEIVED = "recibido_en"
 
@@ -21,10 +24,13 @@ def with_arrival_time(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("*", f"CAST(NULL AS TIMESTAMP) AS {RECEIVED}")
 
 
+def _record(dataset: Dataset) -> str:
+    """What a row is a version of: its natural key, or the portal's row id where that is missing."""
+    return f"coalesce('key ' || {dataset.natural_key}, 'row ' || {dataset.row_id})"
+
+
 def _identified(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """Add ``record``: the natural key, or the portal's row id where that is missing."""
-    record = f"coalesce('key ' || {dataset.natural_key}, 'row ' || {dataset.row_id}) AS record"
-    return with_arrival_time(rows).selectExpr("*", record)
+    return with_arrival_time(rows).selectExpr("*", f"{_record(dataset)} AS record")
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -45,14 +51,24 @@ def merged_with(
 ) -> DataFrame:
     """Like ``latest_rows``, with the time of arrival kept for the next merge.
 
-    The records with rival rows are found on the keys alone, and staged. While they are few, all
-    other rows are copied without a shuffle.
+    Between Parquet tables, the newest rows are chosen on keys and times alone, and then copied
+    without a shuffle.
     """
-    held, pulled = _identified(dataset, raw), _identified(dataset, pulls)
-    repeated = held.groupBy("record").count().where("count > 1")
-    contested = stage(repeated.select("record").union(pulled.select("record")).distinct())
-    winners = _newest(held.join(contested, "record", "semi").unionByName(pulled))
-    return held.join(contested, "record", "anti").unionByName(winners).drop("record")
+    tables = [with_arrival_time(rows) for rows in (raw, pulls)]
+    if all(map(has_positions, tables)):
+        return one_row_per_key(tables, [_record(dataset)], stage, RECENCY)
+    return _newest(union_all(_identified(dataset, rows) for rows in tables)).drop("record")
+
+
+def note_merged(store: Store, dataset: Dataset) -> None:
+    """Note that the raw table, as it is now, came out of a merge."""
+    lineage.note_build(store, dataset.table, {"merged_on": dataset.natural_key}, [dataset.table])
+
+
+def is_merged(store: Store, dataset: Dataset, state: str | None) -> bool:
+    """Whether the raw table is in the given state and nothing was written to it since a merge."""
+    noted = lineage.is_current(store, dataset.table, {"merged_on": dataset.natural_key})
+    return noted and store.state(dataset.table) == state
 
 
 def in_runs(pulls: DataFrame, runs: int) -> list[DataFrame]:

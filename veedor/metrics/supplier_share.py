@@ -36,7 +36,9 @@ def supplier_share_metrics(contracts: DataFrame, thresholds: Thresholds) -> Data
     """
     counted = contracts.where(f"{sane('valor_del_contrato')} IS NOT NULL")
     spend = "sum(valor_del_contrato)"
-    pairs = trailing_sums(counted, ["nit_entidad", "contratista_key"], valor_12m=spend)
+    pair = ["nit_entidad", "contratista_key"]
+    # A pair seldom signs twice in a month, so summing before the shuffle would only add another.
+    pairs = trailing_sums(counted.dropna(subset=pair).repartition(*pair), pair, valor_12m=spend)
     buyers = trailing_sums(
         counted, ["nit_entidad"], valor_entidad_12m=spend, n_contratos_entidad_12m="count(*)"
     )

@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 from veedor.functions.expressions import named
 from veedor.operators.rows import union_all
+from veedor.session import broadcast_budget
+
+# What a row of a broadcast table takes beside its values.
+_ROW_OVERHEAD = 64
+
+
+def broadcast_if_fits(stored: DataFrame, row_bytes: str) -> DataFrame:
+    """A stored table, marked for a broadcast if it fits in memory and else for a shuffle.
+
+    Spark weighs only the small side of a join, but against wide rows a far larger broadcast than
+    its default pays. The expression ``row_bytes`` gives the size of a row's values.
+    """
+    (size,) = stored.selectExpr(f"nvl(sum({row_bytes}), 0) + count(*) * {_ROW_OVERHEAD}").first()
+    return stored.hint("broadcast" if size <= broadcast_budget(stored.sparkSession) else "merge")
 
 
 def lookup(

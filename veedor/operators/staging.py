@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from veedor.sources.files import ScratchFolder
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -26,7 +26,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(compression: str | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function like ``materialize`` whose files are removed when the block ends."""
     with ExitStack() as folders:
-        yield lambda rows: _written(rows, folders.enter_context(ScratchFolder(rows.sparkSession)))
+        yield lambda rows: _written(
+            rows, folders.enter_context(ScratchFolder(rows.sparkSession)), compression
+        )

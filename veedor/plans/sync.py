@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from veedor.core.versions import RECEIVED, merged_with
+from veedor.core.versions import RECEIVED, merged_with, note_merged
 from veedor.functions.expressions import literal, named
 from veedor.metrics.buyer_flags import FLAGS
 from veedor.metrics.indicators import KEYS
@@ -80,6 +80,7 @@ def _merge(store: Store, dataset: Dataset, pulled: DataFrame, run: str, scope: s
     with staging() as stage:
         merged = merged_with(dataset, store.read(dataset.table), kept, stage)
         store.write(dataset.table, merged.where(scope or "true"))
+    note_merged(store, dataset)
     entry = named(
         run=literal(run),
         dataset=literal(dataset.name),

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from veedor.core import masters
 from veedor.core.contracts import CONTRACT_ROWS, IS_UNIQUE, UNIQUE_CONTRACTS_VIEW, contract_table
 from veedor.core.tenders import TENDER_ROWS
+from veedor.core.versions import is_merged
 from veedor.functions.expressions import literal, named
 from veedor.operators.rows import union_all
 from veedor.operators.staging import staging
-from veedor.session import each_together, run_together
+from veedor.session import run_together
 from veedor.sources import datasets, lineage
-from veedor.sources.store import Store
+from veedor.sources.store import COMPRESSION, Store
 from veedor.streaming.load_log import require_finished
 
 LAYER = "core"
@@ -23,6 +24,8 @@ SUPPLIERS = "core/contratistas"
 TABLES = (CONTRACTS, TENDERS, BUYERS, SUPPLIERS)
 UNIQUE_CONTRACTS = f"core/{UNIQUE_CONTRACTS_VIEW}"
 
+_PARTY_COLUMNS = (*masters.SUPPLIER_INPUTS, *masters.BUYER_CONTRACT_INPUTS)
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, under the last part of its name."""
@@ -33,10 +36,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_masters(store: Store, contracts: DataFrame, tenders: DataFrame) -> list[DataFrame]:
-    """Store the buyer master and the supplier master of clean rows, and return them as stored.
-
-    Spark then knows their size, and broadcasts one that is small instead of shuffling wide rows.
-    """
+    """Store the buyer master and the supplier master of clean rows, and return them as stored."""
     return run_together(
         store.spark,
         lambda: store.write(BUYERS, masters.buyer_master(contracts, tenders)),
@@ -52,20 +52,34 @@ def build_core(
 ) -> DataFrame:
     """Replace the four clean tables, define the view of unique contracts, and count their rows.
 
-    Each raw table is read and cleaned once, into a staging table that is removed at the end. Other
-    jobs use the layer for as long as the raw tables are in the states ``raw_states``.
+    Repeats and names are settled on a few columns, staged until the end, so that whole rows go
+    straight from the raw table to the clean one. Other jobs use the layer for as long as the raw
+    tables are in the states ``raw_states``.
     """
-    clean = (CONTRACT_ROWS.clean(raw_contracts), TENDER_ROWS.clean(raw_tenders))
-    with staging() as stage:
-        contract_rows, tender_rows = each_together(stage, clean)
-        buyers, suppliers = write_masters(store, contract_rows, tender_rows)
+    states = raw_states or {}
+
+    def merged(dataset: datasets.Dataset) -> bool:
+        return is_merged(store, dataset, states.get(dataset.name))
+
+    with staging(COMPRESSION) as stage:
+        kept_contracts, kept_tenders = run_together(
+            store.spark,
+            lambda: CONTRACT_ROWS.without_repeats(raw_contracts, stage, merged(datasets.CONTRACTS)),
+            lambda: TENDER_ROWS.without_repeats(raw_tenders, stage, merged(datasets.TENDERS)),
+        )
+        contract_rows = CONTRACT_ROWS.typed(kept_contracts)
+        tender_rows = TENDER_ROWS.typed(kept_tenders)
+        parties = stage(CONTRACT_ROWS.typed(kept_contracts, *_PARTY_COLUMNS))
+        tendering = TENDER_ROWS.typed(kept_tenders, *masters.BUYER_TENDER_INPUTS)
+        buyers, suppliers = write_masters(store, parties, tendering)
+        respelled = stage(masters.respelled_suppliers(parties, suppliers))
         contracts, tenders = run_together(
             store.spark,
-            lambda: store.write(CONTRACTS, contract_table(contract_rows, buyers, suppliers)),
+            lambda: store.write(CONTRACTS, contract_table(contract_rows, buyers, respelled)),
             lambda: store.write(TENDERS, masters.with_buyer_name(tender_rows, buyers)),
         )
     store.define_view(UNIQUE_CONTRACTS, CONTRACTS, IS_UNIQUE)
-    lineage.note_build(store, LAYER, raw_states or {}, TABLES)
+    lineage.note_build(store, LAYER, states, TABLES)
     return row_counts(
         {
             CONTRACTS: contracts,

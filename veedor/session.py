@@ -1,5 +1,6 @@
 """Spark session set-up and the settings that the jobs rely on."""
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -18,6 +19,10 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A broadcast may take this share of the smallest heap, and never more than this many bytes.
+_BROADCAST_SHARE = 1 / 8
+_BROADCAST_LIMIT = 512 * 2**20
+
 
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     """Fill in those of ``JOB_SETTINGS`` that the cluster and the caller have left unset."""
@@ -39,6 +44,18 @@ def build_session(
     return apply_job_settings(builder.getOrCreate())
 
 
+def _heap_bytes(spark: SparkSession, role: str) -> int:
+    setting = spark.conf.get(f"spark.{role}.memory", "1g")
+    amount, unit = re.match(r"(\d+)([bkmgtp]?)", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** "bkmgtp".index(unit or "m")
+
+
+def broadcast_budget(spark: SparkSession) -> float:
+    """The bytes of a table that every process of the application can safely hold."""
+    smallest = min(_heap_bytes(spark, role) for role in ("driver", "executor"))
+    return min(smallest * _BROADCAST_SHARE, _BROADCAST_LIMIT)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle.
 

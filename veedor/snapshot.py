@@ -1,5 +1,6 @@
 """A folder of data, with shortcuts to clean rows for jobs that run on their own."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,18 @@ class Snapshot:
             return stored.where(where).select(*dict.fromkeys(columns or TENDER_ROWS.columns))
         return TENDER_ROWS.clean(self.raw("procesos").where(where), *columns)
 
+    def whole_contracts(self, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Clean contracts in all columns, without shuffling them; ``stage`` lists the repeats."""
+        if self.has_clean_layer:
+            return self.contracts()
+        return CONTRACT_ROWS.typed(CONTRACT_ROWS.without_repeats(self.raw("contratos"), stage))
+
+    def whole_tenders(self, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Likewise for tenders."""
+        if self.has_clean_layer:
+            return self.tenders()
+        return TENDER_ROWS.typed(TENDER_ROWS.without_repeats(self.raw("procesos"), stage))
+
     def reusable(self, clean: DataFrame) -> DataFrame:
         """Clean rows in a form that a job can read many times without cleaning them again."""
         return clean if self.has_clean_layer else materialize(clean)

@@ -25,6 +25,8 @@ from veedor.session import apply_job_settings
 from veedor.sources import files
 from veedor.sources.csv import write_csv
 
+COMPRESSION = "zstd"
+
 _NO_VERSION = "v000000"
 _NUMBER = "[0-9]" * 6
 
@@ -140,5 +142,6 @@ class Store:
         return self.path(f"{table}/{prefix}{number:06d}")
 
     def _save(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(folder)
