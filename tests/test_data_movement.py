@@ -1,6 +1,7 @@
 """What the jobs that build a store shuffle, broadcast and write. All rows are made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,8 +15,10 @@ from veedor.operators import joins
 from veedor.operators.positions import BLOCK_ROWS, one_row_per_key
 from veedor.operators.staging import materialize
 from veedor.plans import sync, transform
+from veedor.sources.csv import write_csv
 from veedor.sources.datasets import CONTRACTS, TENDERS
 from veedor.sources.store import Store
+from veedor.streaming.load import load_dataset
 
 LONG_TEXTS = {"descripcion_del_proceso", "nombre_del_procedimiento"}
 LATER = {"socrata_updated_at": "2026-07-02T00:00:00.000Z"}
@@ -113,3 +116,17 @@ def test_a_merged_table_may_repeat_keyless_rows_and_any_row_after_an_append(spar
     assert_rows(kept.select("id_contrato"), [(None,), ("1",)])
     store.append(CONTRACTS.table, rows, "again")
     assert not versions.is_merged(store, CONTRACTS, store.state(CONTRACTS.table))
+
+
+def test_gzipped_pages_load_whole_or_not_at_all(spark, store, tmp_path):
+    rows = [contract(n, objeto_del_contrato=f'línea {n}\n"otra"') for n in range(5)]
+    raw, pages = raw_table(spark, CONTRACTS, rows), str(tmp_path / "pages")
+    write_csv(raw.coalesce(1), pages, page_size=3, compression="gzip")
+    load_dataset(store, CONTRACTS, pages)
+    assert_rows(store.read(CONTRACTS.table), raw.collect())
+
+    # A download that broke off, made up by cutting a page short.
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut/page.csv.gz").write_bytes(min(Path(pages).glob("*.gz")).read_bytes()[:-30])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Unexpected end of input"):
+        load_dataset(store, CONTRACTS, str(tmp_path / "cut"))

@@ -33,11 +33,15 @@ _GLOB_MARK = re.compile(r"[\\*?{}\[\]]")
 
 
 def write_csv(
-    rows: DataFrame, folder: str, page_size: int = 0, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    page_size: int = 0,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> None:
     """Write rows to a new folder as CSV files of at most ``page_size`` rows (0: any number)."""
     writer = rows.write.options(**_DIALECT, header=True, quoteAll=True, maxRecordsPerFile=page_size)
-    writer.partitionBy(*partition_by).csv(folder)
+    writer.partitionBy(*partition_by).csv(folder, compression=compression)
 
 
 def page_header(spark: SparkSession, dataset: Dataset, pages: str) -> list[str]:
