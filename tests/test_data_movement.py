@@ -15,6 +15,7 @@ from veedor.operators import joins
 from veedor.operators.positions import BLOCK_ROWS, one_row_per_key
 from veedor.operators.staging import materialize
 from veedor.plans import sync, transform
+from veedor.review import queries as review
 from veedor.sources.csv import write_csv
 from veedor.sources.datasets import CONTRACTS, TENDERS
 from veedor.sources.store import Store
@@ -130,3 +131,9 @@ def test_gzipped_pages_load_whole_or_not_at_all(spark, store, tmp_path):
     (tmp_path / "cut/page.csv.gz").write_bytes(min(Path(pages).glob("*.gz")).read_bytes()[:-30])
     with pytest.raises(Exception, match="FAILED_READ_FILE|Unexpected end of input"):
         load_dataset(store, CONTRACTS, str(tmp_path / "cut"))
+
+
+def test_the_review_queue_shuffles_contracts_once_per_large_source(session, written, folder):
+    assert review.contract_queue(session, folder).count() == 1
+    assert shuffles_of(written, LONG_TEXTS) == 0
+    assert shuffles_of(written, {"urlproceso"}) == 4

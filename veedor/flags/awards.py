@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from veedor.functions.expressions import named, ratio
 from veedor.functions.procurement import is_priced
 from veedor.metrics.tender_flags import IS_CONTESTED, SINGLE_BID
-from veedor.operators.joins import lookup
+from veedor.operators.joins import broadcast_if_fits, lookup
 from veedor.operators.ordering import exact_percentiles, rank_descending
 from veedor.operators.staging import materialize
 
@@ -67,7 +67,8 @@ def with_award_gaps(contracts: DataFrame, tenders: DataFrame, how: str = "left")
         )
     )
     modality = ["modalidad_de_contratacion"]
-    usual = exact_percentiles(gaps, modality, "gap_dias", p95_dias=0.95).drop("n")
+    cutoffs = materialize(exact_percentiles(gaps, modality, "gap_dias", p95_dias=0.95).drop("n"))
+    usual = broadcast_if_fits(cutoffs, "octet_length(modalidad_de_contratacion)")
     flag = f"abs({difference}) > {VALUE_GAP} * valor_adjudicado OR gap_dias > p95_dias"
     return lookup(gaps, usual, modality).select("*", *named(rf12_flag=flag))
 

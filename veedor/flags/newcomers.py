@@ -9,8 +9,9 @@ from veedor.functions.expressions import literal, named, total
 from veedor.functions.identity import is_company
 from veedor.functions.procurement import AS_OF, EARLIEST_DAY, sane
 from veedor.functions.published import as_compact_date
-from veedor.operators.joins import lookup
+from veedor.operators.joins import broadcast_if_fits, lookup
 from veedor.operators.rows import derive, union_all
+from veedor.operators.staging import materialize
 
 # The clean columns that tell when a company signed, and all contract columns that the flags read.
 SIGNATURE_INPUTS = ("tipo_documento_contratista", "documento_contratista", "fecha_de_firma")
@@ -39,7 +40,9 @@ def with_company_age(contracts: DataFrame, founded: DataFrame) -> DataFrame:
     """Flag contracts that are large for their market and won within a company's first year."""
     evaluable = f"{_OF_A_COMPANY} AND edad_dias IS NOT NULL AND {_IS_LARGE} IS NOT NULL"
     aged = lookup(contracts, founded, _COMPANY)
-    return lookup(aged, large_amounts(contracts), CONTRACT_MARKET).select(
+    size = f"octet_length(concat_ws('', {', '.join(CONTRACT_MARKET)}))"
+    markets = broadcast_if_fits(materialize(large_amounts(contracts)), size)
+    return lookup(aged, markets, CONTRACT_MARKET).select(
         *aged.columns,
         *named(edad_dias="datediff(fecha_de_firma, fecha_constitucion)"),
         "p90_mercado",

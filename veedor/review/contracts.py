@@ -6,7 +6,8 @@ from veedor.flags import awards, newcomers
 from veedor.functions.expressions import named
 from veedor.metrics.contract_flags import EXTENSION
 from veedor.metrics.indicators import KEYS
-from veedor.operators.joins import lookup, side_by_side
+from veedor.operators.joins import broadcast_if_fits, lookup, side_by_side
+from veedor.operators.staging import materialize
 from veedor.plans import metrics, transform
 from veedor.sources.store import Store
 
@@ -23,19 +24,26 @@ _SHOWN = (
 )
 
 
-def _with_stored_flags(contracts: DataFrame, tenders: DataFrame, built: Store) -> DataFrame:
-    """Each source is first reduced to one row per join key, so no contract is multiplied."""
+def _with_tender_flags(contracts: DataFrame, tenders: DataFrame, built: Store) -> DataFrame:
+    """The flags and the award of each notice, joined in turn so that one shuffle serves both."""
     of_notice = [
         built.read(metrics.TENDERS).selectExpr("notice_uid", "rf01_single_bid AS rf01_flag"),
         awards.award_to_budget(tenders, "notice_uid").select("notice_uid", "rf03_flag"),
     ]
+    evaluated = side_by_side([flags.dropna() for flags in of_notice], ["notice_uid"])
+    flagged = lookup(contracts, evaluated, "notice_uid")
+    return awards.with_award_gaps(flagged, tenders)
+
+
+def _with_stored_flags(contracts: DataFrame, built: Store) -> DataFrame:
+    """Each source is first reduced to one row per join key, so no contract is multiplied."""
     extension = ["tipo_de_contrato", "rf11_pct_prorroga"]
-    extensions = built.read(metrics.CONTRACTS).select(*extension, "rf11_flag").distinct()
+    verdicts = built.read(metrics.CONTRACTS).select(*extension, "rf11_flag").distinct()
+    extensions = broadcast_if_fits(materialize(verdicts), "octet_length(tipo_de_contrato)")
     month = ["nit_entidad", "contratista_key", "mes"]
     shares = built.read(metrics.SUPPLIER_SHARES).select(*month, "rf05_flag").dropna()
     opacity = built.read(metrics.BUYER_YEARS).select(*KEYS, "rf19_no_evaluable")
-    flagged = lookup(contracts, side_by_side(of_notice, ["notice_uid"]), "notice_uid")
-    flagged = lookup(flagged, extensions, extension).join(shares, month, "left")
+    flagged = lookup(contracts, extensions, extension).join(shares, month, "left")
     return lookup(flagged, opacity, KEYS, null_safe=True)
 
 
@@ -58,7 +66,7 @@ def review_queue(
         ),
     )
     aged = newcomers.with_company_age(contracts, newcomers.founding_days(raw_registrations))
-    flagged = _with_stored_flags(awards.with_award_gaps(aged, tenders), tenders, built)
+    flagged = _with_stored_flags(_with_tender_flags(aged, tenders, built), built)
     cleared = f"NOT entidad_opaca AND n_evaluadas >= {min_flags}"
     return flagged.select(
         *_SHOWN,
