@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_rows
 from tests.rows import LOW_THRESHOLDS, contract, raw_table, tender, write_snapshot
+from veedor.core import queries as core
 from veedor.core import versions
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.metrics.versions import save_version
@@ -137,3 +138,9 @@ def test_the_review_queue_shuffles_contracts_once_per_large_source(session, writ
     assert review.contract_queue(session, folder).count() == 1
     assert shuffles_of(written, LONG_TEXTS) == 0
     assert shuffles_of(written, {"urlproceso"}) == 4
+
+
+def test_the_bidder_list_loads_no_whole_table_into_a_task(spark, written, folder):
+    core.bidders(spark, folder)
+    (plan,) = written
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

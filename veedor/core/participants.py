@@ -35,7 +35,8 @@ def bidder_list(
         .groupBy("codigo_proveedor")
         .agg(*named(registered="min(nit)", is_group="bool_or(is_group)"))
     )
-    identified = lookup(bids, suppliers, "codigo_proveedor").select(
+    # The register grows with the bids, and looks far smaller on disk than it is in a task.
+    identified = lookup(bids, suppliers.hint("merge"), "codigo_proveedor").select(
         *BID_KEYS,
         *named(
             nit="coalesce(registered, offered)",

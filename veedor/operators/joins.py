@@ -46,8 +46,13 @@ def lookup(
 
 
 def mark_present(rows: DataFrame, known: DataFrame, mark: str) -> DataFrame:
-    """Add the boolean column ``mark``: whether some row of ``known`` agrees in all its columns."""
-    marked = lookup(rows, known.distinct().withColumn(mark, F.lit(True)), known.columns)
+    """Add the boolean column ``mark``: whether some row of ``known`` agrees in all its columns.
+
+    ``known`` is never broadcast. Spark guesses the size of a key column as its share of a wide,
+    compressed table, and so would load millions of keys into every task.
+    """
+    keys = known.distinct().withColumn(mark, F.lit(True))
+    marked = lookup(rows, keys.hint("merge"), known.columns)
     return marked.withColumn(mark, F.expr(f"{mark} IS NOT NULL"))
 
 
