@@ -144,3 +144,8 @@ def test_the_bidder_list_loads_no_whole_table_into_a_task(spark, written, folder
     core.bidders(spark, folder)
     (plan,) = written
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_supplier_profiles_shuffle_no_whole_rows(session, written, folder):
+    assert review.supplier_profiles(session, folder).count() == 1
+    assert shuffles_of(written, LONG_TEXTS) == 0
