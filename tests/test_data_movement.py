@@ -15,6 +15,7 @@ from veedor.metrics.versions import save_version
 from veedor.operators import joins
 from veedor.operators.positions import BLOCK_ROWS, one_row_per_key
 from veedor.operators.staging import materialize
+from veedor.plans import queries as plans
 from veedor.plans import sync, transform
 from veedor.review import queries as review
 from veedor.sources.csv import write_csv
@@ -149,3 +150,8 @@ def test_the_bidder_list_loads_no_whole_table_into_a_task(spark, written, folder
 def test_supplier_profiles_shuffle_no_whole_rows(session, written, folder):
     assert review.supplier_profiles(session, folder).count() == 1
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_metrics_of_both_platforms_shuffle_no_whole_rows(session, written, folder):
+    assert plans.both_platform_metrics(session, folder).count() == 1
+    assert shuffles_of(written, LONG_TEXTS) == 0
