@@ -160,3 +160,8 @@ def test_metrics_of_both_platforms_shuffle_no_whole_rows(session, written, folde
 def test_unifying_shuffles_no_whole_rows_of_the_current_platform(session, written, folder):
     assert core.unified_contracts(session, folder).count() == 1
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_recalibrating_shuffles_no_whole_rows(session, written, folder):
+    assert plans.recalibrate_and_rebuild(session, folder).count() == 9
+    assert shuffles_of(written, LONG_TEXTS) == 0
