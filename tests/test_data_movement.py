@@ -165,3 +165,8 @@ def test_unifying_shuffles_no_whole_rows_of_the_current_platform(session, writte
 def test_recalibrating_shuffles_no_whole_rows(session, written, folder):
     assert plans.recalibrate_and_rebuild(session, folder).count() == 9
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_rebuilding_the_metrics_shuffles_no_whole_rows(session, written, folder):
+    assert_rows(plans.rebuild_metrics(session, folder).select("n_filas"), [(1,)] * 4)
+    assert shuffles_of(written, LONG_TEXTS) == 0
