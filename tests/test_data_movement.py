@@ -170,3 +170,9 @@ def test_recalibrating_shuffles_no_whole_rows(session, written, folder):
 def test_rebuilding_the_metrics_shuffles_no_whole_rows(session, written, folder):
     assert_rows(plans.rebuild_metrics(session, folder).select("n_filas"), [(1,)] * 4)
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_publishing_thresholds_shuffles_no_whole_rows(session, written, folder):
+    changes = plans.published_thresholds(session, folder)
+    assert_rows(changes.select("version_id", "vigente").distinct(), [(1, False), (2, True)])
+    assert shuffles_of(written, LONG_TEXTS) == 0
