@@ -176,3 +176,11 @@ def test_publishing_thresholds_shuffles_no_whole_rows(session, written, folder):
     changes = plans.published_thresholds(session, folder)
     assert_rows(changes.select("version_id", "vigente").distinct(), [(1, False), (2, True)])
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_rebuilding_the_clean_layer_drops_repeats_in_place(session, written, tmp_path):
+    contracts = [contract(1), contract(1), contract(1, saldo_cdp=5), contract(None), contract(None)]
+    folder = write_snapshot(tmp_path, contratos=contracts, procesos=[tender(1), tender(1)])
+    counts = dict(plans.rebuild_core(session, folder).collect())
+    assert (counts["contratos"], counts["procesos"]) == (3, 1)
+    assert shuffles_of(written, LONG_TEXTS) == 0
