@@ -184,3 +184,15 @@ def test_rebuilding_the_clean_layer_drops_repeats_in_place(session, written, tmp
     counts = dict(plans.rebuild_core(session, folder).collect())
     assert (counts["contratos"], counts["procesos"]) == (3, 1)
     assert shuffles_of(written, LONG_TEXTS) == 0
+
+
+def test_profiles_count_bids_by_any_code_and_shuffle_no_contract_ids(session, written, tmp_path):
+    contracts = [contract(n, documento_proveedor=7, codigo_proveedor=f"c{n}") for n in (1, 2)]
+    tenders = [tender(n, adjudicado="Si", codigoproveedor="c2") for n in (1, 2, 3)]
+    offers = [("1", "c1"), ("1", "c1"), ("2", "c1"), ("2", "c2"), ("4", "c1")]
+    bids = [{"id_procedimiento": number, "codigo_proveedor": code} for number, code in offers]
+    folder = write_snapshot(tmp_path, contratos=contracts, procesos=tenders, proponentes=bids)
+    profiles = review.supplier_profiles(session, folder)
+    assert_rows(profiles.select("n_ofertas", "n_ganadas", "n_sin_rival"), [(3, 2, 1)])
+    (plan,) = (plan for plan in written if "n_con_sancion" in plan)
+    assert shuffles_of([plan], {"id_contrato"}) == 0

@@ -5,44 +5,43 @@ from pyspark.sql import DataFrame
 from veedor.functions.expressions import named
 from veedor.functions.published import is_placeholder
 from veedor.network.contracting import edge_list
-from veedor.operators.joins import lookup, side_by_side
+from veedor.operators.joins import broadcast_if_fits
+from veedor.operators.rows import union_all
 from veedor.operators.staging import materialize
 from veedor.plans import metrics, transform
 from veedor.sources.store import Store
 
 _KEY = "contratista_key"
-_COUNTS = (
-    "n_entidades_dominadas",
-    "n_ofertas",
-    "n_ganadas",
-    "n_sin_rival",
-    "n_grupos",
-    "n_con_sancion",
-)
-
-
-def _per_supplier(rows: DataFrame, **aggregates: str) -> DataFrame:
-    return rows.groupBy(_KEY).agg(*named(**aggregates))
+_TENDER = "id_procedimiento"
 
 
 def _bidding(codes: DataFrame, bids: DataFrame, tenders: DataFrame) -> DataFrame:
-    """Tenders bid in, won, and won alone; one may bid under one code and win under another."""
-    tender = "id_procedimiento"
-    fields = bids.groupBy(tender).agg(*named(alone="count(*) = 1"))
-    offers = lookup(bids, fields, tender).join(codes, "codigo_proveedor")
+    """One row per supplier and tender bid in; one may bid under one code and win under another."""
+    code = "codigo_proveedor"
+    # The join would add this filter to one use of the bids only, and so shuffle them twice.
+    bids = bids.where(f"{code} IS NOT NULL")
+    fields = bids.groupBy(_TENDER).agg(
+        *named(codigo_proveedor=f"min({code})", alone="count(*) = 1")
+    )
     awards = tenders.where("adjudicado").select(
         *named(id_procedimiento="id_del_proceso", codigo_proveedor="codigoproveedor", won="true")
     )
-    wins = awards.join(codes, "codigo_proveedor")
-    both = side_by_side([side.drop("codigo_proveedor") for side in (offers, wins)], [_KEY, tender])
-    return _per_supplier(
-        both.where("alone IS NOT NULL"),
-        n_ofertas="count(*)",
-        n_ganadas="count_if(won)",
-        n_sin_rival="count_if(won AND alone)",
+    return (
+        union_all([bids.select("*", *named(offered="true")), fields.where("alone"), awards])
+        .join(codes, code)
+        .groupBy(_KEY, _TENDER)
+        .agg(*named(offered="bool_or(offered)", won="bool_or(won)", alone="bool_or(alone)"))
+        .where("offered")
     )
 
 
+def _signed_under_sanction(contracts: DataFrame, sanctioned: DataFrame) -> DataFrame:
+    signature = ["id_contrato", "fecha_de_firma"]
+    barred = sanctioned.where("vigente AND rol IN ('contratista', 'representante')")
+    listed = materialize(barred.select(*signature))
+    return contracts.join(broadcast_if_fits(listed, "octet_length(id_contrato)"), signature, "semi")
+
+
 def supplier_profiles(
     core: Store, built: Store, bids: DataFrame, members: DataFrame, sanctioned: DataFrame
 ) -> DataFrame:
@@ -56,20 +55,25 @@ def supplier_profiles(
     coded = contracts.where(f"NOT {is_placeholder('codigo_proveedor')}")
     codes = materialize(coded.select(_KEY, "codigo_proveedor").distinct())
     groups = members.join(codes.toDF(_KEY, "codigo_participante"), "codigo_participante")
-    signature = ["id_contrato", "fecha_de_firma"]
-    barred = sanctioned.where("vigente AND rol IN ('contratista', 'representante')")
-    largest = "min(struct(valor_sano IS NULL, -valor_sano, nit_entidad)).nit_entidad"
     dominated = built.read(metrics.SUPPLIER_SHARES).where("rf05_flag")
-    master = core.read(transform.SUPPLIERS).select(
-        _KEY, "nombre_canonico", "n_contratos", "valor_total_sano"
-    )
-    parts = [
-        master,
-        _per_supplier(edge_list(contracts), entidad_principal=largest),
-        _per_supplier(dominated, n_entidades_dominadas="count(DISTINCT nit_entidad)"),
+    copied = ("nombre_canonico", "n_contratos", "valor_total_sano")
+    sources = [
+        core.read(transform.SUPPLIERS).select(_KEY, *copied),
+        edge_list(contracts).select(_KEY, "nit_entidad", "valor_sano"),
+        dominated.select(_KEY, *named(dominated_buyer="nit_entidad")).distinct(),
         _bidding(codes, bids, core.read(transform.TENDERS)),
-        _per_supplier(groups, n_grupos="count(DISTINCT codigo_grupo)"),
-        _per_supplier(contracts.join(barred, signature, "semi"), n_con_sancion="count(*)"),
+        groups.select(_KEY, "codigo_grupo").distinct(),
+        _signed_under_sanction(contracts, sanctioned).select(_KEY, *named(barred="true")),
     ]
-    counts = named(**{name: f"coalesce({name}, 0)" for name in _COUNTS})
-    return side_by_side(parts, [_KEY]).select(*master.columns, "entidad_principal", *counts)
+    largest = "min(struct(valor_sano IS NULL, -valor_sano, nit_entidad))"
+    profile = named(
+        **{name: f"max({name})" for name in copied},
+        entidad_principal=f"({largest} FILTER (WHERE nit_entidad IS NOT NULL)).nit_entidad",
+        n_entidades_dominadas="count(dominated_buyer)",
+        n_ofertas="count_if(offered)",
+        n_ganadas="count_if(won)",
+        n_sin_rival="count_if(won AND alone)",
+        n_grupos="count(codigo_grupo)",
+        n_con_sancion="count_if(barred)",
+    )
+    return union_all(sources).groupBy(_KEY).agg(*profile)
