@@ -196,3 +196,14 @@ def test_profiles_count_bids_by_any_code_and_shuffle_no_contract_ids(session, wr
     assert_rows(profiles.select("n_ofertas", "n_ganadas", "n_sin_rival"), [(3, 2, 1)])
     (plan,) = (plan for plan in written if "n_con_sancion" in plan)
     assert shuffles_of([plan], {"id_contrato"}) == 0
+
+
+def test_older_contracts_lose_their_repeats_without_being_shuffled(session, written, tmp_path):
+    def older(uid, state="Celebrado"):
+        return {"uid": uid, "estado_del_proceso": state, "nit_de_la_entidad": "555"}
+
+    rows = [older("a", "Convocado"), older("b"), older("b"), older("b", "Liquidado"), older("c")]
+    folder = write_snapshot(tmp_path, contratos=[contract(1)], procesos=[tender(1)], legado=rows)
+    years = plans.both_platform_metrics(session, folder)
+    assert_rows(years.select("n_contratos", "n_legado"), [(1, 0), (3, 3)])
+    assert shuffles_of(written, {"detalle_del_objeto_a_contratar", "objeto_del_contrato"}) == 0

@@ -1,5 +1,7 @@
 """Contracts of the older platform, and one table for both platforms."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,14 @@ from veedor.functions.expressions import named, one_of
 from veedor.functions.identity import canonical_document, canonical_nit, is_company, supplier_key
 from veedor.functions.procurement import is_atypical, plausible
 from veedor.functions.published import as_amount, as_date, as_integer, cleaned
-from veedor.operators.joins import lookup
+from veedor.operators.joins import broadcast_if_fits, lookup
 from veedor.operators.rows import derive, union_all
+from veedor.operators.staging import materialize
 from veedor.sources import datasets
 
 # States in which a record of the older platform is a signed contract, not just a tender.
 SIGNED_STATES = ("Celebrado", "Liquidado", "Terminado sin liquidar")
+_IS_SIGNED = one_of("estado_del_proceso", SIGNED_STATES)
 
 _SUPPLIER = ("tipo_identifi_del_contratista", "identificacion_del_contratista")
 _RULES = {
@@ -59,7 +63,7 @@ LEGACY_ROWS = Cleaning(datasets.LEGACY, tuple(_RULES), _RULES | _TERM_RULES | _U
 
 def legacy_contracts(raw: DataFrame, *columns: str) -> DataFrame:
     """The given clean columns, or all, of the older platform's signed contracts."""
-    return LEGACY_ROWS.clean(raw.where(one_of("estado_del_proceso", SIGNED_STATES)), *columns)
+    return LEGACY_ROWS.clean(raw.where(_IS_SIGNED), *columns)
 
 
 def bridge_matches(raw_bridge: DataFrame, contract_ids: DataFrame) -> DataFrame:
@@ -94,12 +98,23 @@ def bridge_matches(raw_bridge: DataFrame, contract_ids: DataFrame) -> DataFrame:
     )
 
 
-def unify_platforms(contracts: DataFrame, raw_legacy: DataFrame, matches: DataFrame) -> DataFrame:
-    """Both platforms in the columns of ``contracts``; duplicates are marked, never removed."""
+def unify_platforms(
+    contracts: DataFrame,
+    raw_legacy: DataFrame,
+    matches: DataFrame,
+    stage: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Both platforms in the columns of ``contracts``; duplicates are marked, never removed.
+
+    ``stage`` lists the older platform's repeats, so that its rows are copied without a shuffle as
+    long as the stored ``matches`` fit in memory.
+    """
+    number = "numero_de_constancia"
     shared = [name for name in contracts.columns if name in LEGACY_ROWS.rules]
-    older = legacy_contracts(raw_legacy, "numero_de_constancia", *shared)
-    marked = lookup(older, matches, "numero_de_constancia").drop("numero_de_constancia")
-    return union_all([contracts, marked])
+    kept = LEGACY_ROWS.without_repeats(raw_legacy.where(_IS_SIGNED), stage)
+    marks = broadcast_if_fits(matches, f"octet_length({number} || duplicado_de)")
+    marked = LEGACY_ROWS.typed(kept, number, *shared).join(marks, number, "left")
+    return union_all([contracts, marked.drop(number)])
 
 
 def with_common_supplier_key(contracts: DataFrame) -> DataFrame:

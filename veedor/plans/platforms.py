@@ -10,6 +10,7 @@ from veedor.metrics.indicators import KEYS, buyer_year_indicators
 from veedor.metrics.supplier_share import supplier_share_metrics
 from veedor.metrics.thresholds import Thresholds
 from veedor.operators.joins import lookup
+from veedor.operators.staging import staging
 from veedor.plans import metrics, transform
 from veedor.session import run_together
 from veedor.snapshot import Snapshot
@@ -34,7 +35,9 @@ def unify(data: Snapshot, core: Store, store: Store) -> DataFrame:
     if not lineage.is_current(store, LAYER, inputs):
         current = core.read(transform.CONTRACTS)
         matches = store.write(MATCHES, legacy.bridge_matches(data.raw("integrado"), current))
-        store.write(CONTRACTS, legacy.unify_platforms(current, data.raw("legado"), matches))
+        with staging() as stage:
+            unified = legacy.unify_platforms(current, data.raw("legado"), matches, stage)
+            store.write(CONTRACTS, unified)
         store.define_view(UNIQUE_CONTRACTS, CONTRACTS, IS_UNIQUE)
         lineage.note_build(store, LAYER, inputs, [MATCHES, CONTRACTS])
     store.expose(UNIQUE_CONTRACTS)
