@@ -8,8 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_rows
 from tests.rows import LOW_THRESHOLDS, contract, raw_table, tender, write_snapshot
+from veedor.core import legacy, versions
 from veedor.core import queries as core
-from veedor.core import versions
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.metrics.versions import save_version
 from veedor.operators import joins
@@ -207,3 +207,26 @@ def test_older_contracts_lose_their_repeats_without_being_shuffled(session, writ
     years = plans.both_platform_metrics(session, folder)
     assert_rows(years.select("n_contratos", "n_legado"), [(1, 0), (3, 3)])
     assert shuffles_of(written, {"detalle_del_objeto_a_contratar", "objeto_del_contrato"}) == 0
+
+
+def shuffles_run(rows):
+    """How many shuffles it takes to compute the rows; one that is read twice counts once."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0].count("- Exchange ")
+
+
+def test_the_bridge_shuffles_ids_and_originals_once(session, tmp_path):
+    terms = {
+        "nit_de_la_entidad": "555",
+        "documento_proveedor": "7",
+        "fecha_de_firma_del_contrato": "2024-03-01",
+        "valor_contrato": "10",
+    }
+    listed = [("I", "old"), ("I", "old"), ("II", "1"), ("II", "2"), ("II", "3")]
+    rows = [{"origen": origin, "numero_del_contrato": number, **terms} for origin, number in listed]
+    folder = write_snapshot(tmp_path, contratos=[contract(n) for n in (2, 2, 3)], integrado=rows)
+    tables = (f"{folder}/raw_{name}.parquet" for name in ("integrado", "contratos"))
+    matches = legacy.bridge_matches(*map(session.read.parquet, tables))
+    assert_rows(matches, [("old", "2")])
+    assert shuffles_run(matches) == 5

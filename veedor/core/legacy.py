@@ -10,7 +10,7 @@ from veedor.functions.expressions import named, one_of
 from veedor.functions.identity import canonical_document, canonical_nit, is_company, supplier_key
 from veedor.functions.procurement import is_atypical, plausible
 from veedor.functions.published import as_amount, as_date, as_integer, cleaned
-from veedor.operators.joins import broadcast_if_fits, lookup
+from veedor.operators.joins import broadcast_if_fits
 from veedor.operators.rows import derive, union_all
 from veedor.operators.staging import materialize
 from veedor.sources import datasets
@@ -85,14 +85,17 @@ def bridge_matches(raw_bridge: DataFrame, contract_ids: DataFrame) -> DataFrame:
         described = derive(listed, **{number: "numero_del_contrato"}, **description)
         return described.dropna().where("amount > 0")
 
-    known_ids = contract_ids.select("id_contrato").distinct()
+    # The ids look far smaller on disk than they are in a task, so they are never broadcast.
+    known_ids = contract_ids.select("id_contrato").hint("merge")
     originals = (
-        lookup(platform("II", "id_contrato"), known_ids, "id_contrato", "inner")
+        platform("II", "id_contrato")
+        .join(known_ids, "id_contrato", "semi")
         .groupBy(*description)
         .agg(*named(duplicado_de="min(id_contrato)"))
     )
     return (
-        lookup(platform("I", "numero_de_constancia"), originals, list(description), "inner")
+        platform("I", "numero_de_constancia")
+        .join(originals.hint("merge"), list(description))
         .groupBy("numero_de_constancia")
         .agg(*named(duplicado_de="min(duplicado_de)"))
     )
