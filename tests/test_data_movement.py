@@ -230,3 +230,8 @@ def test_the_bridge_shuffles_ids_and_originals_once(session, tmp_path):
     matches = legacy.bridge_matches(*map(session.read.parquet, tables))
     assert_rows(matches, [("old", "2")])
     assert shuffles_run(matches) == 5
+
+
+def test_recalibrating_measures_the_indicators_once(session, written, folder):
+    assert plans.recalibrate_and_rebuild(session, folder).count() == 9
+    assert sum("AS rf08_pct_diciembre#" in plan for plan in written) == 1

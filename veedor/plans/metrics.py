@@ -18,6 +18,7 @@ from veedor.metrics.tender_flags import tender_metrics
 from veedor.metrics.thresholds import Thresholds
 from veedor.metrics.versions import VERSIONS, save_version
 from veedor.operators.rows import labelled, union_all
+from veedor.operators.staging import staging
 from veedor.plans import transform
 from veedor.session import run_together
 from veedor.sources import lineage
@@ -54,22 +55,30 @@ def build_record(
     return literal_table(spark, [record], _RECORD_SCHEMA)
 
 
+def _indicators(core: Store, ban_starts: Sequence[date]) -> DataFrame:
+    contracts, tenders = core.read(transform.UNIQUE_CONTRACTS), core.read(transform.TENDERS)
+    buyers = core.read(transform.BUYERS).drop("nombres_vistos")
+    return buyer_year_indicators(contracts, tenders, buyers, ban_starts)
+
+
 def build_metrics(
     store: Store,
     thresholds: Thresholds,
     ban_starts: Sequence[date] = BAN_STARTS,
     core: Store | None = None,
+    indicators: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the four metrics tables, then record the build with the exact thresholds used.
 
-    The clean layer is that of ``core``, by default the store's own. Returns each table's row count
-    beside those of the clean layer.
+    The clean layer is that of ``core``, by default the store's own; its buyer-year ``indicators``
+    are measured unless given. Returns each table's row count beside those of the clean layer.
     """
     spark, core = store.spark, core or store
     inputs = input_states(core, thresholds, ban_starts)
     all_contracts, tenders = core.read(transform.CONTRACTS), core.read(transform.TENDERS)
     contracts = core.read(transform.UNIQUE_CONTRACTS)
-    indicators = buyer_year_indicators(contracts, tenders, core.read(transform.BUYERS), ban_starts)
+    if indicators is None:
+        indicators = _indicators(core, ban_starts)
     tables = {
         BUYER_YEARS: buyer_year_metrics(indicators, thresholds),
         SUPPLIER_SHARES: supplier_share_metrics(contracts, thresholds),
@@ -94,11 +103,13 @@ def calibrate_version(
     floors: Floors = Floors(),
     ban_starts: Sequence[date] = BAN_STARTS,
     core: Store | None = None,
+    indicators: DataFrame | None = None,
 ) -> Thresholds:
     """Calibrate on the stored clean layer, and save the result as the next version and a file."""
     core = core or store
     contracts, tenders = core.read(transform.UNIQUE_CONTRACTS), core.read(transform.TENDERS)
-    indicators = buyer_year_indicators(contracts, tenders, core.read(transform.BUYERS), ban_starts)
+    if indicators is None:
+        indicators = _indicators(core, ban_starts)
     thresholds = calibrate(store, indicators, contracts, tenders, floors)
     path = store.path(f"{VERSIONS}/{save_version(store, thresholds)}.json")
     return Thresholds.read(store.spark, thresholds.write(store.spark, path))
@@ -110,9 +121,12 @@ def recalibrate(
     ban_starts: Sequence[date] = BAN_STARTS,
     core: Store | None = None,
 ) -> DataFrame:
-    """Save a new calibration, and rebuild the metrics from it."""
-    thresholds = replace(calibrate_version(store, floors, ban_starts, core), tolerance=NOISE)
-    return build_metrics(store, thresholds, ban_starts, core)
+    """Save a new calibration, and rebuild the metrics from it; both use the same indicators."""
+    with staging() as stage:
+        indicators = stage(_indicators(core or store, ban_starts))
+        calibrated = calibrate_version(store, floors, ban_starts, core, indicators)
+        thresholds = replace(calibrated, tolerance=NOISE)
+        return build_metrics(store, thresholds, ban_starts, core, indicators)
 
 
 def flag_frequencies(store: Store) -> DataFrame:
