@@ -11,6 +11,7 @@ from tests.rows import LOW_THRESHOLDS, contract, raw_table, tender, write_snapsh
 from veedor.core import legacy, versions
 from veedor.core import queries as core
 from veedor.core.contracts import CONTRACT_ROWS
+from veedor.metrics.supplier_share import supplier_share_metrics
 from veedor.metrics.versions import save_version
 from veedor.operators import joins
 from veedor.operators.positions import BLOCK_ROWS, one_row_per_key
@@ -235,3 +236,14 @@ def test_the_bridge_shuffles_ids_and_originals_once(session, tmp_path):
 def test_recalibrating_measures_the_indicators_once(session, written, folder):
     assert plans.recalibrate_and_rebuild(session, folder).count() == 9
     assert sum("AS rf08_pct_diciembre#" in plan for plan in written) == 1
+
+
+def stored_contracts(session, rows):
+    return materialize(CONTRACT_ROWS.typed(raw_table(session, CONTRACTS, rows)))
+
+
+def test_supplier_shares_meet_the_totals_of_buyers_without_a_rebalance(session):
+    rows = [contract(n, documento_proveedor=n, valor_del_contrato=n) for n in (1, 3)]
+    shares = supplier_share_metrics(stored_contracts(session, rows), LOW_THRESHOLDS)
+    assert_rows(shares.select("rf05_share"), [(0.25,), (0.75,)])
+    assert shuffles_run(shares) == 5

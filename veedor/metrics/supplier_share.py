@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from veedor.functions.expressions import named, ratio
 from veedor.functions.procurement import sane
 from veedor.metrics.thresholds import Thresholds
-from veedor.operators.joins import lookup
 from veedor.operators.ordering import trailing_months
 
 # The clean contract columns that the share reads.
@@ -45,6 +44,10 @@ def supplier_share_metrics(contracts: DataFrame, thresholds: Thresholds) -> Data
     share = ratio("valor_12m", "valor_entidad_12m")
     enough = f"n_contratos_entidad_12m >= {thresholds.number('rf05_min_contratos_12m')}"
     dominant = thresholds.exceeds(share, thresholds.number("rf05_share_outlier"))
-    return lookup(pairs, buyers, ["nit_entidad", "mes"]).select(
-        "*", *named(rf05_share=share, rf05_flag=f"IF({enough}, {dominant}, NULL)")
+    # Neither side is grouped by buyer and month, so Spark can split this join just as it is.
+    return pairs.join(buyers, ["nit_entidad", "mes"], "left").select(
+        *pairs.columns,
+        "valor_entidad_12m",
+        "n_contratos_entidad_12m",
+        *named(rf05_share=share, rf05_flag=f"IF({enough}, {dominant}, NULL)"),
     )
