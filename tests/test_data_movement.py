@@ -8,12 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_rows
 from tests.rows import LOW_THRESHOLDS, contract, raw_table, tender, write_snapshot
-from veedor.core import legacy, versions
+from veedor.core import legacy, masters, versions
 from veedor.core import queries as core
 from veedor.core.contracts import CONTRACT_ROWS
 from veedor.metrics.supplier_share import supplier_share_metrics
 from veedor.metrics.versions import save_version
-from veedor.operators import joins
+from veedor.operators import grouping, joins
 from veedor.operators.positions import BLOCK_ROWS, one_row_per_key
 from veedor.operators.staging import materialize
 from veedor.plans import queries as plans
@@ -247,3 +247,21 @@ def test_supplier_shares_meet_the_totals_of_buyers_without_a_rebalance(session):
     shares = supplier_share_metrics(stored_contracts(session, rows), LOW_THRESHOLDS)
     assert_rows(shares.select("rf05_share"), [(0.25,), (0.75,)])
     assert shuffles_run(shares) == 5
+
+
+def test_suppliers_take_one_shuffle_and_a_dominant_one_is_reduced_first(session, monkeypatch):
+    parties = [(7, "Uno", 1), (7, "UNO", 2), (7, "Uno", 2), (8, None, 1), (0, "X", 1)]
+    rows = [
+        contract(n, documento_proveedor=document, proveedor_adjudicado=name, nit_entidad=buyer)
+        for n, (document, name, buyer) in enumerate(parties)
+    ]
+    contracts = stored_contracts(session, rows)
+    master = masters.supplier_master(contracts)
+    summary = master.select("documento", "nombre_canonico", "n_contratos", "n_entidades")
+    assert_rows(summary, [("7", "Uno", 3, 2), ("8", None, 1, 1)])
+    assert shuffles_run(master) == 1
+
+    monkeypatch.setattr(grouping, "DOMINANT_ROWS", 2)
+    with_dominant = masters.supplier_master(contracts)
+    assert shuffles_run(with_dominant) > 1
+    assert with_dominant.sort("documento").collect() == master.sort("documento").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from veedor.functions.expressions import named, total
 from veedor.functions.procurement import sane
+from veedor.operators.grouping import summarized_per_key
 from veedor.operators.joins import broadcast_if_fits
 from veedor.operators.rows import labelled, union_all
 
@@ -55,8 +56,11 @@ def _names(ballot: str = "true") -> dict[str, str]:
 
 
 def supplier_master(contracts: DataFrame) -> DataFrame:
-    """One row per resolved supplier: its document, names and activity."""
-    resolved = contracts.where("contratista_key IS NOT NULL")
+    """One row per resolved supplier of stored contracts: its document, names and activity."""
+    return summarized_per_key(contracts.select(*SUPPLIER_INPUTS), "contratista_key", _suppliers)
+
+
+def _suppliers(resolved: DataFrame) -> DataFrame:
     spellings = resolved.groupBy("contratista_key", *named(choice="nombre_contratista")).agg(
         *named(
             votes="count(*)",
