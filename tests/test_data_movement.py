@@ -11,6 +11,7 @@ from tests.rows import LOW_THRESHOLDS, contract, raw_table, tender, write_snapsh
 from veedor.core import legacy, masters, versions
 from veedor.core import queries as core
 from veedor.core.contracts import CONTRACT_ROWS
+from veedor.core.tenders import TENDER_ROWS
 from veedor.metrics.supplier_share import supplier_share_metrics
 from veedor.metrics.versions import save_version
 from veedor.operators import grouping, joins
@@ -265,3 +266,17 @@ def test_suppliers_take_one_shuffle_and_a_dominant_one_is_reduced_first(session,
     with_dominant = masters.supplier_master(contracts)
     assert shuffles_run(with_dominant) > 1
     assert with_dominant.sort("documento").collect() == master.sort("documento").collect()
+
+
+def test_rows_of_a_buyer_are_counted_before_the_ballots_multiply_them(session):
+    votes = [("A", "x"), ("A", "y"), ("A", "z"), ("B", "z"), ("B", "z")]
+    rows = [
+        contract(n, nombre_entidad=name, sector=sector, valor_del_contrato=10)
+        for n, (name, sector) in enumerate(votes)
+    ]
+    tenders = materialize(TENDER_ROWS.typed(raw_table(session, TENDERS, [])))
+    master = masters.buyer_master(stored_contracts(session, rows), tenders)
+    columns = ("nombre_canonico", "sector", "n_contratos", "int(valor_contratado_sano)")
+    assert_rows(master.selectExpr(*columns), [("A", "z", 5, 50)])
+    plan = master._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")

@@ -132,17 +132,29 @@ def buyer_master(contracts: DataFrame, tenders: DataFrame) -> DataFrame:
     ).where("nit_entidad IS NOT NULL")
     traits = ("departamento", "orden", "sector")
     ballots = labelled({name: name for name in ("nombre", *traits)}, "ballot", "choice")
+    # Rows that vote alike are counted together before the ballots multiply them.
+    alike = mentions.groupBy("nit_entidad", "nombre", *traits).agg(
+        *named(
+            votes="count(*)",
+            last_seen="max(seen)",
+            contracts="count_if(is_contract)",
+            amount="sum(amount)",
+            first_signed="min(IF(is_contract, seen, NULL))",
+            last_signed="max(IF(is_contract, seen, NULL))",
+        )
+    )
     tallies = (
-        mentions.selectExpr("nit_entidad", "seen", "is_contract", "amount", ballots)
+        alike.repartition("nit_entidad")
+        .selectExpr("*", ballots)
         .groupBy("nit_entidad", "ballot", "choice")
         .agg(
             *named(
-                votes="count(*)",
-                last_seen="max(seen)",
-                contracts="count_if(is_contract)",
+                votes="sum(votes)",
+                last_seen="max(last_seen)",
+                contracts="sum(contracts)",
                 amount="sum(IF(ballot = 'nombre', amount, NULL))",
-                first_signed="min(IF(is_contract, seen, NULL))",
-                last_signed="max(IF(is_contract, seen, NULL))",
+                first_signed="min(first_signed)",
+                last_signed="max(last_signed)",
             )
         )
     )
